@@ -1,8 +1,9 @@
 """Flat CSV and nested JSON Lines exports: writers and readers.
 
 The CSV dialect quotes with ``"`` and escapes a quote by doubling it, keeps
-leading and trailing spaces, writes empty text as ``""`` and reads every
-column back as text, so a write-then-read returns the cells unchanged.
+leading and trailing spaces, writes empty text as ``""`` and null as an empty
+cell, and reads every column back as text, so a write-then-read returns the
+cells unchanged, empty strings and nulls included.
 Records may span lines, because quoted values may hold line breaks.
 """
 
@@ -18,7 +19,17 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 _CSV_WRITE = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_CSV_READ = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "inferSchema": "false"}
+# Spark reads a cell equal to ``nullValue`` as null, and by default that is the
+# empty string, which would turn written ``""`` cells into nulls.  A NUL
+# character never occurs in event text, so only unquoted empty cells (how
+# nulls are written) read back as null.
+_CSV_READ = {
+    **CSV_OPTIONS,
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+    "inferSchema": "false",
+    "nullValue": "\u0000",
+}
 
 
 def write_events_csv(flat: DataFrame, path: str, mode: str = "errorifexists") -> None:
