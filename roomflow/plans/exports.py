@@ -76,20 +76,22 @@ def replay_publish(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) ->
     return spark.read.parquet(path)
 
 
-_FLAT_ORDER = [F.col("timestamp").asc_nulls_last()] + [
-    F.col(c).asc() for c in ["session_id", "event_type"] + [f for f in EVENT_FIELDS if f not in ("timestamp", "session_id", "event_type")]
-]
+def flat_order():
+    """Export order: event time (nulls last), session, type, then the other
+    columns in file order, text by code point."""
+    rest = [f for f in EVENT_FIELDS if f not in ("timestamp", "session_id", "event_type")]
+    return [F.col("timestamp").asc_nulls_last()] + [F.col(c).asc() for c in ["session_id", "event_type"] + rest]
 
 
 def in_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every export row numbered in ascending event-time order."""
-    numbered = number_in_order(flat_events(spark, base_dir), _FLAT_ORDER)
+    numbered = number_in_order(flat_events(spark, base_dir), flat_order())
     return numbered.select("seq", *EVENT_FIELDS)
 
 
 def first_events(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The earliest ``n`` export events, numbered."""
-    return first_in_order(flat_events(spark, base_dir), _FLAT_ORDER, n).select("seq", *EVENT_FIELDS)
+    return first_in_order(flat_events(spark, base_dir), flat_order(), n).select("seq", *EVENT_FIELDS)
 
 
 def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
