@@ -6,7 +6,7 @@ from roomflow.operators.normalize import normalize_event_types
 from roomflow.operators.replay import typed_flat_events
 from roomflow.session import use_utc
 from roomflow.sources.messages import parse_messages
-from roomflow.sources.tables import as_session_time, read_table
+from roomflow.sources.tables import as_session_time, read_table, spread
 
 # Report range: one whole day, both ends included.
 DEFAULT_START = "2026-03-05 00:00:00"
@@ -22,7 +22,7 @@ NESTED = "clickstream_nested"
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return as_session_time(read_table(spark, base_dir, MESSAGES), ["timestamp"])
+    return spread(as_session_time(read_table(spark, base_dir, MESSAGES), ["timestamp"]))
 
 
 def events(spark: SparkSession, base_dir: str, keep=("partition", "offset")) -> DataFrame:

@@ -68,9 +68,12 @@ counted AS (
 """
 
 # Counted rows judged against the watermark of their 10-minute send batch.
-JUDGED_CTE = PARSED_MESSAGES_CTE + r""",
+def judged_cte(batch_expr: str) -> str:
+    """Counted rows judged per batch, the changelog and its latest rows, for
+    batches given by ``batch_expr`` over the parsed messages."""
+    return PARSED_MESSAGES_CTE + r""",
 batched AS (
-    SELECT *, CAST(floor(epoch_us(sent_at) / 600000000) AS BIGINT) AS batch_id,
+    SELECT *, CAST(""" + batch_expr + r""" AS BIGINT) AS batch_id,
            coalesce(event_type IN ('search', 'booking') AND location IS NOT NULL AND "timestamp" IS NOT NULL, false) AS is_counted
     FROM e
 ),
@@ -113,6 +116,10 @@ latest AS (
 )
 """
 
+
+# Batches of the 10-minute processing-time trigger, by send time.
+JUDGED_CTE = judged_cte("floor(epoch_us(sent_at) / 600000000)")
+
 # Session events in session order (event time, then partition, then offset).
 ORDERED_CTE = PARSED_MESSAGES_CTE + r""",
 ordered AS (

@@ -18,6 +18,7 @@ from roomflow.schema import EVENT_FIELDS
 _CORRUPT = "_corrupt_record"
 _PAYLOAD = "_payload"
 _USABLE = "_usable"
+_TEXT = "_text"
 
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
@@ -42,56 +43,62 @@ def typed_field(name: str, text: Column) -> Column:
     return text
 
 
-def decode_text(df: DataFrame, text: Column) -> DataFrame:
-    """Add the parsed payload struct and a usable flag for a JSON text column."""
+def _decode(df: DataFrame, text: Column, keep) -> DataFrame:
+    """``keep`` columns, the payload text, its parsed text fields and a usable flag.
+
+    The payload is parsed once per message.  Its fields come out of a
+    generator (``inline`` of a one-element array), which filters on them
+    cannot be pushed below; otherwise Catalyst would inline the JSON parse
+    into every pushed-down predicate and parse each message many times.
+    """
     payload = F.from_json(
         text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
+    kept = [F.col(k[0]).alias(k[1]) if isinstance(k, tuple) else F.col(k) for k in keep]
+    decoded = df.select(*kept, text.alias(_TEXT), F.inline(F.array(payload)))
     usable = (
-        text.isNotNull()
-        & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & payload.isNotNull()
-        & payload[_CORRUPT].isNull()
+        F.col(_TEXT).isNotNull()
+        & F.coalesce(F.is_valid_utf8(F.col(_TEXT)), F.lit(False))
+        & F.col(_CORRUPT).isNull()
     )
-    return df.withColumn(_PAYLOAD, payload).withColumn(_USABLE, usable)
+    names = [k[1] if isinstance(k, tuple) else k for k in keep]
+    return decoded.select(*names, *EVENT_FIELDS, usable.alias(_USABLE))
 
 
 def _typed_columns() -> list[Column]:
-    return [
-        typed_field(f, F.when(F.col(_USABLE), F.col(_PAYLOAD)[f])).alias(f)
-        for f in EVENT_FIELDS
-    ]
+    return [typed_field(f, F.when(F.col(_USABLE), F.col(f))).alias(f) for f in EVENT_FIELDS]
 
 
 def parse_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """One typed event per message, in the columns ``keep`` then the sixteen fields.
 
     ``keep`` names message columns to carry along, e.g. the position
-    (``partition``, ``offset``) or the send time; pass ``(("timestamp",
-    "sent_at"),)`` style pairs to rename.
+    (``partition``, ``offset``); a ``(column, alias)`` pair renames, as in
+    ``("timestamp", "sent_at")`` for the send time.
     """
-    kept = [F.col(k[0]).alias(k[1]) if isinstance(k, tuple) else F.col(k) for k in keep]
-    decoded = decode_text(messages, F.col("value").cast("string"))
-    return decoded.select(*kept, *_typed_columns())
+    decoded = _decode(messages, F.col("value").cast("string"), keep)
+    names = [k[1] if isinstance(k, tuple) else k for k in keep]
+    return decoded.select(*names, *_typed_columns())
 
 
 def parse_json_events(df: DataFrame, column: str = "value", keep=()) -> DataFrame:
     """Parse a column of JSON event text with the same rules as messages."""
-    decoded = decode_text(df, F.col(column).cast("string"))
-    return decoded.select(*[F.col(k) for k in keep], *_typed_columns())
+    decoded = _decode(df, F.col(column).cast("string"), keep)
+    return decoded.select(*keep, *_typed_columns())
 
 
-def with_outcome(messages: DataFrame) -> DataFrame:
-    """Add ``outcome``: null_value, not_json, bad_timestamp or ok."""
-    decoded = decode_text(messages, F.col("value").cast("string"))
-    ts = event_time(F.col(_PAYLOAD)["timestamp"])
+def with_outcome(messages: DataFrame, keep=("partition", "offset", "timestamp", "value")) -> DataFrame:
+    """The message columns ``keep`` plus ``outcome``: null_value, not_json,
+    bad_timestamp or ok, tested in that order."""
+    carried = [(k, f"_m_{k}") for k in dict.fromkeys(tuple(keep) + ("value",))]
+    decoded = _decode(messages, F.col("value").cast("string"), carried)
     outcome = (
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
+        F.when(F.col("_m_value").isNull(), F.lit(NULL_VALUE))
         .when(~F.col(_USABLE), F.lit(NOT_JSON))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(event_time(F.col("timestamp")).isNull(), F.lit(BAD_TIMESTAMP))
         .otherwise(F.lit(OK))
     )
-    return decoded.withColumn("outcome", outcome).drop(_PAYLOAD, _USABLE)
+    return decoded.select(*[F.col(f"_m_{k}").alias(k) for k in keep], outcome.alias("outcome"))
 
 
 def encode_events(df: DataFrame, columns, name: str = "value") -> DataFrame:

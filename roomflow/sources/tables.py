@@ -22,3 +22,15 @@ def as_session_time(df: DataFrame, columns) -> DataFrame:
         if isinstance(df.schema[c].dataType, T.TimestampNTZType):
             df = df.withColumn(c, F.col(c).cast("timestamp"))
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its files yield fewer splits, as a small table
+    stored in one or two row groups does, so the CPU-heavy parsing that follows
+    uses every core.  A large input already splits into many scan tasks and
+    passes through unchanged, without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -130,7 +130,7 @@ def start_message_count(messages: DataFrame, counts_path: str, checkpoint: str,
     """Count consumed messages per trigger, in one read: the counts are
     observed on the stream (see ``lastProgress['observedMetrics']``) and the
     same batch's totals are stored per ``batch_id``."""
-    flagged = with_outcome(messages).select(
+    flagged = with_outcome(messages, keep=()).select(
         (~F.col("outcome").isin(NULL_VALUE, NOT_JSON)).alias("parsed")
     )
     observed = flagged.observe(
