@@ -20,6 +20,7 @@ from roomflow.functions.parsing import money
 from roomflow.functions.time import parse_duration_micros
 from roomflow.operators.metrics import counted_events
 from roomflow.schema import BOOKING, SEARCH, TRIGGER, WATERMARK, WINDOW
+from roomflow.session import materialize
 
 
 def with_batch_id(events: DataFrame, trigger: str = TRIGGER, sent: str = "sent_at") -> DataFrame:
@@ -35,52 +36,46 @@ def with_window(events: DataFrame, window: str = WINDOW) -> DataFrame:
     return events.withColumn("time", w.start).withColumn("window_end", w.end)
 
 
-def batch_watermarks(batched: DataFrame, delay: str = WATERMARK) -> DataFrame:
-    """Per batch holding messages: message count, counted rows, and the
-    watermark in force (null until a batch with counted rows has run)."""
-    is_counted = F.col("_counted")
-    per_batch = batched.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(is_counted).alias("counted"),
-        F.max(F.when(is_counted, F.col("timestamp"))).alias("_max_event"),
-    )
+def batch_watermarks(counted: DataFrame, delay: str = WATERMARK) -> DataFrame:
+    """Per batch with counted rows: the watermark in force, i.e. the greatest
+    counted event time of earlier batches less ``delay`` (null for the first)."""
+    per_batch = counted.groupBy("batch_id").agg(F.max("timestamp").alias("_max_event"))
+    return per_batch.select("batch_id", _watermark_before("_max_event", delay).alias("watermark"))
+
+
+def _watermark_before(max_event: str, delay: str):
+    # One row per trigger interval: a global ordered window over it is small.
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    delay_micros = parse_duration_micros(delay)
-    watermark = F.timestamp_micros(F.unix_micros(F.max("_max_event").over(earlier)) - F.lit(delay_micros))
-    return per_batch.select("batch_id", "messages", "counted", watermark.alias("watermark"))
-
-
-def mark_counted(events: DataFrame) -> DataFrame:
-    """Add ``_counted``: the row is a search or booking with a destination and
-    an event time, so the windowed aggregate sees it."""
-    counted = (
-        F.col("event_type").isin(SEARCH, BOOKING)
-        & F.col("location").isNotNull()
-        & F.col("timestamp").isNotNull()
-    )
-    return events.withColumn("_counted", F.coalesce(counted, F.lit(False)))
+    running = F.max(max_event).over(earlier)
+    return F.timestamp_micros(F.unix_micros(running) - F.lit(parse_duration_micros(delay)))
+
+
+_JUDGED_COLUMNS = ("partition", "offset", "batch_id", "timestamp", "event_type", "location", "total_price")
 
 
 def judged_rows(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK):
-    """Counted rows with batch, window, watermark and ``accepted``, plus the
-    per-batch table.  ``events`` are parsed, renamed events with ``sent_at``,
-    or with a ``batch_id`` already assigned (e.g. for a replayed schedule)."""
+    """Counted rows with batch, window, watermark and ``accepted``.
+
+    ``events`` are parsed, renamed events with ``sent_at``, or with a
+    ``batch_id`` already assigned (e.g. for a replayed schedule).  The counted
+    rows are narrowed and written once to the shared checkpoint folder, since
+    both the per-batch watermarks and the judged rows read them.
+    """
     if "batch_id" not in events.columns:
         events = with_batch_id(events, trigger)
-    batched = mark_counted(events)
-    batches = batch_watermarks(batched, delay)
-    counted = with_window(batched.where(F.col("_counted")), window)
-    judged = counted.join(batches.select("batch_id", "watermark"), "batch_id").withColumn(
+    keep = [c for c in _JUDGED_COLUMNS if c in events.columns]
+    counted = materialize(with_window(counted_events(events).select(*keep), window))
+    marks = batch_watermarks(counted, delay)
+    return counted.join(marks, "batch_id").withColumn(
         "accepted",
         F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")),
     )
-    return judged, batches
 
 
 def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK) -> DataFrame:
     """For each batch, the running totals of every (window, destination) key
     that received an accepted row in it."""
-    judged, _ = judged_rows(events, trigger, window, delay)
+    judged = judged_rows(events, trigger, window, delay)
     is_booking = F.col("event_type") == BOOKING
     per_batch = (
         judged.where("accepted")
@@ -106,27 +101,40 @@ def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WAT
 
 def late_dropped_events(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK) -> DataFrame:
     """Counted rows the aggregate leaves out because their window had closed."""
-    judged, _ = judged_rows(events, trigger, window, delay)
+    judged = judged_rows(events, trigger, window, delay)
     return judged.where(~F.col("accepted")).select(
         "partition", "offset", "batch_id", "timestamp", "time", "location", "event_type", "watermark"
     )
 
 
-def watermark_progress(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK) -> DataFrame:
-    """Per batch: messages, counted rows, rows dropped as late, changelog rows
-    emitted, and the watermark in force."""
-    judged, batches = judged_rows(events, trigger, window, delay)
+def watermark_progress(
+    events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK, sent: DataFrame | None = None
+) -> DataFrame:
+    """Per batch holding messages: messages, counted rows, rows dropped as
+    late, changelog rows emitted, and the watermark in force.
+
+    ``sent`` may give every message's send time (column ``sent_at``) so that
+    batch sizes are counted without parsing; by default they come from
+    ``events``.
+    """
+    if "batch_id" not in events.columns:
+        events = with_batch_id(events, trigger)
+    sizes_from = events if sent is None else with_batch_id(sent, trigger)
+    sizes = sizes_from.groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
+    judged = judged_rows(events, trigger, window, delay)
     per_batch = judged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("counted"),
+        F.max("timestamp").alias("_max_event"),
         F.count_if(~F.col("accepted")).alias("dropped"),
         F.count_distinct(F.when(F.col("accepted"), F.struct("time", "location"))).alias("updated_keys"),
     )
-    return batches.join(per_batch, "batch_id", "left").select(
+    return sizes.join(per_batch, "batch_id", "left").select(
         "batch_id",
         "messages",
-        "counted",
+        F.coalesce("counted", F.lit(0)).cast("bigint").alias("counted"),
         F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"),
         F.coalesce("updated_keys", F.lit(0)).cast("bigint").alias("updated_keys"),
-        "watermark",
+        _watermark_before("_max_event", delay).alias("watermark"),
     )
 
 

@@ -158,21 +158,35 @@ def session_context(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     )
 
 
-def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS) -> DataFrame:
+def session_steps(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
+    """Ordered session events, narrowed to session, type, position and the
+    destination of searches, and written once to the shared checkpoint
+    folder: the funnel reads it several times without parsing again."""
+    narrow = ordered_events(events).select(
+        "session_id",
+        "event_type",
+        _position(order).alias("pos"),
+        F.when(F.col("event_type") == SEARCH, F.col("location")).alias("search_location"),
+    )
+    return materialize(narrow)
+
+
+def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
     """Per session with at least one ordered event: ``depth``, the largest k
     such that steps 1..k occur in that order (other events may fall between).
 
     Matching each step at its earliest occurrence after the previous one is
     optimal, so step k is found with one aggregate (earliest position per
-    session) and one join against the sessions that reached step k-1.
+    session, combined map-side) and one join against the sessions that
+    reached step k-1.  No session is gathered into one task, and a very large
+    session is split by the adaptive skew-join handling.
     """
-    ordered = ordered_events(events).select("session_id", "event_type", _position(order).alias("pos"))
-    sessions = ordered.select("session_id").distinct()
-    ordered = materialize(ordered.where(F.col("event_type").isin(*steps)))
+    table = session_steps(events, order) if steps_table is None else steps_table
+    sessions = table.select("session_id").distinct()
     reached = None
     depth_cols = []
     for k, step in enumerate(steps, start=1):
-        hits = ordered.where(F.col("event_type") == F.lit(step)).select("session_id", "pos")
+        hits = table.where(F.col("event_type") == F.lit(step)).select("session_id", "pos")
         if reached is not None:
             hits = hits.join(reached, "session_id").where(F.col("pos") > F.col("mark"))
         reached = hits.groupBy("session_id").agg(F.min("pos").alias("mark"))
@@ -196,21 +210,21 @@ def funnel(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
     )
 
 
-def first_search_location(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
+def first_search_location(events: DataFrame, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
     """Per session, the destination of its first search that names one."""
-    ordered = ordered_events(events)
-    named = (F.col("event_type") == SEARCH) & F.col("location").isNotNull()
+    table = session_steps(events, order) if steps_table is None else steps_table
     return (
-        ordered.where(named)
+        table.where(F.col("search_location").isNotNull())
         .groupBy("session_id")
-        .agg(F.min_by("location", _position(order)).alias("location"))
+        .agg(F.min_by("search_location", "pos").alias("location"))
     )
 
 
 def funnel_by_destination(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
     """Funnel depth counts split by the destination a session first searched."""
-    depths = funnel_depths(events, steps)
-    firsts = first_search_location(events)
+    table = session_steps(events)
+    depths = funnel_depths(events, steps, steps_table=table)
+    firsts = first_search_location(events, steps_table=table)
     return (
         depths.join(firsts, "session_id", "left")
         .groupBy("location", "depth")

@@ -154,6 +154,7 @@ def late_dropped_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cl.watermark_progress(sent_events(spark, base_dir))
+    sent = messages(spark, base_dir).select(F.col("timestamp").alias("sent_at"))
+    return cl.watermark_progress(sent_events(spark, base_dir), sent=sent)
 
 

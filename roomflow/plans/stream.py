@@ -15,6 +15,7 @@ from roomflow.plans.common import DEFAULT_END, DEFAULT_START, MESSAGES, messages
 from roomflow.schema import BOOKING, SEARCH
 from roomflow.session import new_run_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
+from roomflow.sources.tables import read_table
 from roomflow.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -22,8 +23,15 @@ STATS_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume",
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message table as a stream.  When its files split into fewer scan
+    tasks than the cluster has cores (a small table in a few row groups), each
+    micro-batch is spread before parsing, as the batch jobs do."""
     use_utc(spark)
-    return jobs.message_stream(spark, base_dir, pathGlobFilter=f"{MESSAGES}.parquet")
+    stream = jobs.message_stream(spark, base_dir, pathGlobFilter=f"{MESSAGES}.parquet")
+    target = spark.sparkContext.defaultParallelism
+    if read_table(spark, base_dir, MESSAGES).rdd.getNumPartitions() < target:
+        stream = stream.repartition(target)
+    return stream
 
 
 def run_raw_archive(spark: SparkSession, base_dir: str) -> str:
@@ -35,6 +43,18 @@ def run_raw_archive(spark: SparkSession, base_dir: str) -> str:
     return f"{run}/archive"
 
 
+_ARCHIVES: dict[tuple[str, str], str] = {}
+
+
+def stored_archive(spark: SparkSession, base_dir: str) -> str:
+    """The raw archive of a topic, written once per application and reused
+    by the report jobs, which read stored events rather than the topic."""
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _ARCHIVES:
+        _ARCHIVES[key] = run_raw_archive(spark, base_dir)
+    return _ARCHIVES[key]
+
+
 def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive after the streaming archive job has consumed everything."""
     return read_archive(spark, run_raw_archive(spark, base_dir))
@@ -42,24 +62,24 @@ def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_scan_by_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Archived events of an event-time range, read by date partition."""
-    return archive_scan(spark, run_raw_archive(spark, base_dir), start, end)
+    return archive_scan(spark, stored_archive(spark, base_dir), start, end)
 
 
 def report_top_booking_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Report job: the destination with most bookings in a range, from the archive."""
-    archived = archive_scan(spark, run_raw_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
     return rp.top_destination(archived, BOOKING, start, end)
 
 
 def report_top_search_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Report job: the destination with most searches in a range, from the archive."""
-    archived = archive_scan(spark, run_raw_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
     return rp.top_destination(archived, SEARCH, start, end)
 
 
 def report_average_stay(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Report job: mean stay per destination over bookings made in a range."""
-    archived = archive_scan(spark, run_raw_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
     return rp.average_stay(archived, start, end)
 
 
