@@ -162,11 +162,12 @@ def session_steps(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     """Ordered session events, narrowed to session, type, position and the
     destination of searches, and written once to the shared checkpoint
     folder: the funnel reads it several times without parsing again."""
+    location = F.col("location") if "location" in events.columns else F.lit(None).cast("string")
     narrow = ordered_events(events).select(
         "session_id",
         "event_type",
         _position(order).alias("pos"),
-        F.when(F.col("event_type") == SEARCH, F.col("location")).alias("search_location"),
+        F.when(F.col("event_type") == SEARCH, location).alias("search_location"),
     )
     return materialize(narrow)
 

@@ -8,7 +8,18 @@ from roomflow.operators import messages as mo
 from roomflow.operators import metrics as mt
 from roomflow.operators import reports as rp
 from roomflow.operators import sessions as ss
-from roomflow.plans.common import DEFAULT_END, DEFAULT_START, events, messages, sent_events
+from roomflow.plans.common import (
+    DEFAULT_END,
+    DEFAULT_START,
+    SESSION_FIELDS,
+    WINDOW_FIELDS,
+    events,
+    messages,
+    sent_events,
+)
+
+STAY_FIELDS = ("event_type", "location", "check_in_date", "check_out_date")
+CONTEXT_FIELDS = ("location", "check_in_date", "check_out_date", "num_guests", "hotel_id")
 from roomflow.schema import BOOKING, DEFAULT_FUNNEL, SEARCH
 from roomflow.sources.messages import parse_messages
 
@@ -20,27 +31,27 @@ def parse_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def normalize_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events per event type after the counted types are renamed."""
-    return events(spark, base_dir).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
+    return events(spark, base_dir, fields=("event_type",)).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
 
 
 def batch_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Searches, bookings and sales per destination per 50-minute window."""
-    return mt.destination_stats(events(spark, base_dir))
+    return mt.destination_stats(events(spark, base_dir, fields=WINDOW_FIELDS))
 
 
 def destination_counts(spark, base_dir, event_type=BOOKING, start=DEFAULT_START, end=DEFAULT_END):
     """Events of one type per destination in a time range."""
-    return rp.destination_counts(events(spark, base_dir), event_type, start, end)
+    return rp.destination_counts(events(spark, base_dir, fields=WINDOW_FIELDS), event_type, start, end)
 
 
 def top_destinations(spark, base_dir, event_type=SEARCH, k=3, start=DEFAULT_START, end=DEFAULT_END):
     """The k destinations with most events of a type in a range."""
-    return rp.top_destinations(events(spark, base_dir), event_type, start, end, k)
+    return rp.top_destinations(events(spark, base_dir, fields=WINDOW_FIELDS), event_type, start, end, k)
 
 
 def stay_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Length of stay in whole days for every booking, null when unusable."""
-    bookings = events(spark, base_dir).where(F.col("event_type") == BOOKING)
+    bookings = events(spark, base_dir, fields=STAY_FIELDS).where(F.col("event_type") == BOOKING)
     return rp.with_stay_days(bookings).select(
         "partition", "offset", "location", "check_in_date", "check_out_date", "stay_days"
     )
@@ -48,42 +59,42 @@ def stay_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def destination_sales_rank(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Destinations ranked by booking sales in a range."""
-    return rp.destination_sales_rank(events(spark, base_dir), start, end)
+    return rp.destination_sales_rank(events(spark, base_dir, fields=WINDOW_FIELDS), start, end)
 
 
 def search_to_booking_conversion(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Searches, bookings and bookings per search, per destination."""
-    return rp.search_to_booking_conversion(events(spark, base_dir), start, end)
+    return rp.search_to_booking_conversion(events(spark, base_dir, fields=WINDOW_FIELDS), start, end)
 
 
 def window_top_destination(spark: SparkSession, base_dir: str) -> DataFrame:
     """The leading destination by bookings in every 50-minute window."""
-    return rp.window_top_destination(mt.destination_stats(events(spark, base_dir)))
+    return rp.window_top_destination(mt.destination_stats(events(spark, base_dir, fields=WINDOW_FIELDS)))
 
 
 def daily_destination_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.daily_destination_summary(events(spark, base_dir))
+    return mt.daily_destination_summary(events(spark, base_dir, fields=WINDOW_FIELDS + ("user_id",)))
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.user_activity(events(spark, base_dir))
+    return mt.user_activity(events(spark, base_dir, fields=("user_id", "session_id", "timestamp", "event_type", "total_price")))
 
 
 def room_type_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.room_type_prices(events(spark, base_dir))
+    return mt.room_type_prices(events(spark, base_dir, fields=("event_type", "room_type", "price")))
 
 
 def hotel_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.hotel_view_counts(events(spark, base_dir))
+    return mt.hotel_view_counts(events(spark, base_dir, fields=("event_type", "hotel_id", "session_id")))
 
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mt.payment_method_mix(events(spark, base_dir))
+    return mt.payment_method_mix(events(spark, base_dir, fields=("event_type", "payment_method", "session_id")))
 
 
 def arrival_lag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival lag per event hour, against the 30-minute watermark."""
-    return mt.arrival_lag_summary(sent_events(spark, base_dir))
+    return mt.arrival_lag_summary(sent_events(spark, base_dir, fields=("timestamp",)))
 
 
 def dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,32 +115,32 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_context(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.session_context(events(spark, base_dir))
+    return ss.session_context(events(spark, base_dir, fields=SESSION_FIELDS + CONTEXT_FIELDS))
 
 
 def session_flows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.session_flows(events(spark, base_dir))
+    return ss.session_flows(events(spark, base_dir, fields=SESSION_FIELDS))
 
 
 def funnel(spark: SparkSession, base_dir: str, steps=DEFAULT_FUNNEL) -> DataFrame:
-    return ss.funnel(events(spark, base_dir), steps)
+    return ss.funnel(events(spark, base_dir, fields=SESSION_FIELDS), steps)
 
 
 def funnel_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.funnel_by_destination(events(spark, base_dir))
+    return ss.funnel_by_destination(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
 
 
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.session_summary(events(spark, base_dir))
+    return ss.session_summary(events(spark, base_dir, fields=SESSION_FIELDS + ("user_id",)))
 
 
 def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ss.cart_abandonment(events(spark, base_dir))
+    return ss.cart_abandonment(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
 
 
 def stats_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The changelog a 10-minute-trigger run of the streaming aggregate writes."""
-    return cl.stats_changelog(sent_events(spark, base_dir))
+    return cl.stats_changelog(sent_events(spark, base_dir, fields=WINDOW_FIELDS))
 
 
 def latest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,11 +161,11 @@ def stats_for_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def late_dropped_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cl.late_dropped_events(sent_events(spark, base_dir))
+    return cl.late_dropped_events(sent_events(spark, base_dir, fields=WINDOW_FIELDS))
 
 
 def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     sent = messages(spark, base_dir).select(F.col("timestamp").alias("sent_at"))
-    return cl.watermark_progress(sent_events(spark, base_dir), sent=sent)
+    return cl.watermark_progress(sent_events(spark, base_dir, fields=WINDOW_FIELDS), sent=sent)
 
 

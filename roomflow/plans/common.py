@@ -6,6 +6,7 @@ from roomflow.operators.normalize import normalize_event_types
 from roomflow.operators.replay import typed_flat_events
 from roomflow.session import use_utc
 from roomflow.sources.messages import parse_messages
+from roomflow.schema import EVENT_FIELDS
 from roomflow.sources.tables import as_session_time, read_table, spread
 
 # Report range: one whole day, both ends included.
@@ -25,19 +26,26 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(as_session_time(read_table(spark, base_dir, MESSAGES), ["timestamp"]))
 
 
-def events(spark: SparkSession, base_dir: str, keep=("partition", "offset")) -> DataFrame:
-    """Parsed messages with the counted event types renamed."""
-    return normalize_event_types(parse_messages(messages(spark, base_dir), keep=keep))
+def events(spark: SparkSession, base_dir: str, keep=("partition", "offset"), fields=EVENT_FIELDS) -> DataFrame:
+    """Parsed messages with the counted event types renamed; ``fields`` limits
+    the event fields converted to those a job reads."""
+    parsed = parse_messages(messages(spark, base_dir), keep=keep, fields=fields)
+    return normalize_event_types(parsed) if "event_type" in parsed.columns else parsed
 
 
-def sent_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def sent_events(spark: SparkSession, base_dir: str, fields=EVENT_FIELDS) -> DataFrame:
     """Renamed events with their position and send time (``sent_at``)."""
-    return events(spark, base_dir, keep=("partition", "offset", ("timestamp", "sent_at")))
+    return events(spark, base_dir, keep=("partition", "offset", ("timestamp", "sent_at")), fields=fields)
+
+
+# Fields each family of jobs reads.
+WINDOW_FIELDS = ("timestamp", "event_type", "location", "total_price")
+SESSION_FIELDS = ("session_id", "timestamp", "event_type")
 
 
 def flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, FLAT)
+    return spread(read_table(spark, base_dir, FLAT))
 
 
 def flat_events(spark: SparkSession, base_dir: str) -> DataFrame:

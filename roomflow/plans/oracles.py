@@ -167,6 +167,9 @@ SELECT "time", location AS destination_name,
 FROM counted GROUP BY "time", location
 """
 
+# A streaming merge that drains the topic in one trigger writes every key in batch 0.
+STREAM_CURRENT_STATS_SQL = "SELECT CAST(0 AS BIGINT) AS batch_id, * FROM (" + DESTINATION_WINDOW_STATS_SQL + ")"
+
 BOOKINGS_PER_DESTINATION_SQL = "WITH " + PARSED_MESSAGES_CTE + f"""
 SELECT location, count(*) AS count FROM e
 WHERE event_type = 'booking' AND location IS NOT NULL AND {RANGE}
@@ -550,6 +553,7 @@ ORACLES: dict[str, str] = {
     "normalize_event_types": EVENTS_PER_TYPE_SQL,
     "batch_destination_stats": DESTINATION_WINDOW_STATS_SQL,
     "stream_destination_stats": DESTINATION_WINDOW_STATS_SQL,
+    "stream_current_stats": STREAM_CURRENT_STATS_SQL,
     "destination_counts": BOOKINGS_PER_DESTINATION_SQL,
     "top_destinations": TOP_SEARCH_DESTINATIONS_SQL,
     "report_top_booking_city": TOP_BOOKING_CITY_SQL,

@@ -20,10 +20,14 @@ _PAYLOAD = "_payload"
 _USABLE = "_usable"
 _TEXT = "_text"
 
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in EVENT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+def payload_schema(fields=EVENT_FIELDS) -> T.StructType:
+    """All-text schema of the wanted fields, plus the corrupt-record column."""
+    return T.StructType(
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
+    )
+
+
+PAYLOAD_SCHEMA = payload_schema()
 
 # Message outcomes, tested in this order.
 NULL_VALUE = "null_value"
@@ -43,16 +47,19 @@ def typed_field(name: str, text: Column) -> Column:
     return text
 
 
-def _decode(df: DataFrame, text: Column, keep) -> DataFrame:
+def _decode(df: DataFrame, text: Column, keep, fields=EVENT_FIELDS) -> DataFrame:
     """``keep`` columns, the payload text, its parsed text fields and a usable flag.
 
+    Only ``fields`` are converted; the parser still reads every message
+    whole, so a malformed message is detected whichever fields are wanted.
+
     The payload is parsed once per message.  Its fields come out of a
     generator (``inline`` of a one-element array), which filters on them
     cannot be pushed below; otherwise Catalyst would inline the JSON parse
     into every pushed-down predicate and parse each message many times.
     """
     payload = F.from_json(
-        text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+        text, payload_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
     kept = [F.col(k[0]).alias(k[1]) if isinstance(k, tuple) else F.col(k) for k in keep]
     decoded = df.select(*kept, text.alias(_TEXT), F.inline(F.array(payload)))
@@ -62,36 +69,45 @@ def _decode(df: DataFrame, text: Column, keep) -> DataFrame:
         & F.col(_CORRUPT).isNull()
     )
     names = [k[1] if isinstance(k, tuple) else k for k in keep]
-    return decoded.select(*names, *EVENT_FIELDS, usable.alias(_USABLE))
+    return decoded.select(*names, *fields, usable.alias(_USABLE))
+
+
+def _typed_columns(fields=EVENT_FIELDS) -> list[Column]:
+    return [typed_field(f, F.when(F.col(_USABLE), F.col(f))).alias(f) for f in fields]
 
 
-def _typed_columns() -> list[Column]:
-    return [typed_field(f, F.when(F.col(_USABLE), F.col(f))).alias(f) for f in EVENT_FIELDS]
+def _ordered(fields) -> tuple:
+    wanted = set(fields)
+    return tuple(f for f in EVENT_FIELDS if f in wanted)
 
 
-def parse_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """One typed event per message, in the columns ``keep`` then the sixteen fields.
+def parse_messages(messages: DataFrame, keep=("partition", "offset"), fields=EVENT_FIELDS) -> DataFrame:
+    """One typed event per message: the columns ``keep``, then the event
+    ``fields`` (all sixteen by default) in schema order.
 
     ``keep`` names message columns to carry along, e.g. the position
     (``partition``, ``offset``); a ``(column, alias)`` pair renames, as in
-    ``("timestamp", "sent_at")`` for the send time.
+    ``("timestamp", "sent_at")`` for the send time.  Asking only for the fields
+    a job uses spares converting the others.
     """
-    decoded = _decode(messages, F.col("value").cast("string"), keep)
+    fields = _ordered(fields)
+    decoded = _decode(messages, F.col("value").cast("string"), keep, fields)
     names = [k[1] if isinstance(k, tuple) else k for k in keep]
-    return decoded.select(*names, *_typed_columns())
+    return decoded.select(*names, *_typed_columns(fields))
 
 
-def parse_json_events(df: DataFrame, column: str = "value", keep=()) -> DataFrame:
+def parse_json_events(df: DataFrame, column: str = "value", keep=(), fields=EVENT_FIELDS) -> DataFrame:
     """Parse a column of JSON event text with the same rules as messages."""
-    decoded = _decode(df, F.col(column).cast("string"), keep)
-    return decoded.select(*keep, *_typed_columns())
+    fields = _ordered(fields)
+    decoded = _decode(df, F.col(column).cast("string"), keep, fields)
+    return decoded.select(*keep, *_typed_columns(fields))
 
 
 def with_outcome(messages: DataFrame, keep=("partition", "offset", "timestamp", "value")) -> DataFrame:
     """The message columns ``keep`` plus ``outcome``: null_value, not_json,
     bad_timestamp or ok, tested in that order."""
     carried = [(k, f"_m_{k}") for k in dict.fromkeys(tuple(keep) + ("value",))]
-    decoded = _decode(messages, F.col("value").cast("string"), carried)
+    decoded = _decode(messages, F.col("value").cast("string"), carried, ("timestamp",))
     outcome = (
         F.when(F.col("_m_value").isNull(), F.lit(NULL_VALUE))
         .when(~F.col(_USABLE), F.lit(NOT_JSON))

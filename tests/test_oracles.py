@@ -12,6 +12,7 @@ JOBS = {
     "normalize_event_types": batch.normalize_event_types,
     "batch_destination_stats": batch.batch_destination_stats,
     "stream_destination_stats": stream.stream_destination_stats,
+    "stream_current_stats": stream.stream_current_stats,
     "destination_counts": batch.destination_counts,
     "top_destinations": batch.top_destinations,
     "report_top_booking_city": stream.report_top_booking_city,
