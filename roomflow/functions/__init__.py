@@ -8,6 +8,7 @@ from roomflow.functions.parsing import (
     money,
     stay_days,
     stay_instant,
+    two_decimals,
 )
 from roomflow.functions.time import (
     micros_between,
@@ -28,4 +29,5 @@ __all__ = [
     "shift_micros",
     "stay_days",
     "stay_instant",
+    "two_decimals",
 ]

@@ -73,3 +73,8 @@ def iso_text(ts) -> Column:
     return F.when(
         F.unix_micros(ts) % 1_000_000 == 0, whole
     ).otherwise(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+
+
+def two_decimals(value) -> Column:
+    """Text with two decimals, for display only; results keep the exact mean."""
+    return F.format_string("%.2f", _col(value))

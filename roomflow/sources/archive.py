@@ -24,16 +24,19 @@ def write_archive(events: DataFrame, path: str, mode: str = "append") -> None:
     archive_rows(events).write.mode(mode).partitionBy(ARCHIVE_PARTITION).parquet(path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_archive(spark: SparkSession, path: str | None = None, fmt: str = "parquet", **options) -> DataFrame:
+    """Stored raw events.  Parquet by default; any other Spark data source
+    (a document-store connector, say) through ``fmt`` and its options."""
+    reader = spark.read.format(fmt).options(**options)
+    return reader.load(path) if path is not None else reader.load()
 
 
-def archive_scan(spark: SparkSession, path: str, start, end) -> DataFrame:
+def archive_scan(spark: SparkSession, path: str, start, end, fmt: str = "parquet", **options) -> DataFrame:
     """Archived rows with ``start <= timestamp <= end``, reading only the date
     partitions the range touches."""
     lo, hi = as_timestamp(start), as_timestamp(end)
     return (
-        read_archive(spark, path)
+        read_archive(spark, path, fmt, **options)
         .where(F.col(ARCHIVE_PARTITION).between(F.to_date(lo), F.to_date(hi)))
         .where(F.col("timestamp").between(lo, hi))
         .select(*EVENT_FIELDS)

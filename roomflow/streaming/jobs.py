@@ -71,16 +71,32 @@ def start_destination_stats(
     return _trigger(writer, trigger).start()
 
 
-def start_raw_archive(events: DataFrame, archive_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Append every parsed, renamed event, unfiltered, to the archive."""
-    writer = (
-        archive_rows(events)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy(ARCHIVE_PARTITION)
-        .option("path", archive_path)
-        .option("checkpointLocation", checkpoint)
-    )
+def start_raw_archive(
+    events: DataFrame, archive_path: str | None, checkpoint: str, trigger=None, fmt: str = "parquet", **options
+) -> StreamingQuery:
+    """Append every parsed, renamed event, unfiltered, to the archive.
+
+    The Parquet archive uses the file sink, whose commit log makes a retried
+    batch add nothing twice.  Another data source (``fmt`` plus its options,
+    e.g. a document-store connector) is written per batch through
+    ``foreachBatch``; such a store is at-least-once unless it upserts.
+    """
+    rows = archive_rows(events)
+    if fmt == "parquet":
+        writer = (
+            rows.writeStream.outputMode("append")
+            .format("parquet")
+            .partitionBy(ARCHIVE_PARTITION)
+            .option("path", archive_path)
+            .option("checkpointLocation", checkpoint)
+        )
+        return _trigger(writer, trigger).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = batch.write.format(fmt).options(**options).mode("append")
+        out.save(archive_path) if archive_path else out.save()
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 

@@ -1,5 +1,7 @@
 """Parsing edge cases: every message yields a row; bad ones yield nulls."""
 
+from pyspark.sql import functions as F
+
 from roomflow.operators import metrics, reports
 from roomflow.operators.normalize import normalize_event_types
 from roomflow.operators.messages import validate_messages
@@ -85,3 +87,10 @@ def test_text_numbers_and_bad_payloads(spark):
     assert all(r.event_type is None and r.user_id is None for r in rows[3:])
     outcomes = {r.outcome: r.messages for r in validate_messages(messages_df(spark, payloads)).collect()}
     assert outcomes == {"ok": 1, "bad_timestamp": 2, "not_json": 3, "null_value": 1}
+
+
+def test_two_decimals_is_display_only(spark):
+    from roomflow.functions import two_decimals
+
+    row = spark.range(1).select(two_decimals(F.lit(9.666666)).alias("t"), F.lit(9.666666).alias("v")).first()
+    assert row.t == "9.67" and row.v == 9.666666

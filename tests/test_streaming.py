@@ -178,3 +178,18 @@ def test_message_count_observed_per_trigger(spark, scratch_dir):
     assert sum(int(m["messages"]) for m in observed) == 9
     stored = spark.read.parquet(f"{run}/counts").agg(F.sum("messages"), F.sum("parsed")).first()
     assert tuple(stored) == (9, 9)
+
+
+def test_archive_to_another_data_source(spark, scratch_dir):
+    source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
+    for step in range(len(STEPS)):
+        _write_step(spark, source, step)
+    q = jobs.start_raw_archive(
+        jobs.event_stream(_stream(spark, source)), f"{run}/json", f"{run}/cp", {"availableNow": True}, fmt="json"
+    )
+    q.awaitTermination()
+    from roomflow.sources.archive import read_archive
+
+    stored = read_archive(spark, f"{run}/json", fmt="json")
+    assert stored.count() == 9
+    assert stored.where(F.col("event_type") == "search").count() == 4
