@@ -50,20 +50,20 @@ def _watermark_before(max_event: str, delay: str):
     return F.timestamp_micros(F.unix_micros(running) - F.lit(parse_duration_micros(delay)))
 
 
-_JUDGED_COLUMNS = ("partition", "offset", "batch_id", "timestamp", "event_type", "location", "total_price")
+_ASSESSED_COLUMNS = ("partition", "offset", "batch_id", "timestamp", "event_type", "location", "total_price")
 
 
-def judged_rows(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK):
+def assessed_rows(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK):
     """Counted rows with batch, window, watermark and ``accepted``.
 
     ``events`` are parsed, renamed events with ``sent_at``, or with a
     ``batch_id`` already assigned (e.g. for a replayed schedule).  The counted
     rows are narrowed and written once to the shared checkpoint folder, since
-    both the per-batch watermarks and the judged rows read them.
+    both the per-batch watermarks and the assessed rows read them.
     """
     if "batch_id" not in events.columns:
         events = with_batch_id(events, trigger)
-    keep = [c for c in _JUDGED_COLUMNS if c in events.columns]
+    keep = [c for c in _ASSESSED_COLUMNS if c in events.columns]
     counted = materialize(with_window(counted_events(events).select(*keep), window))
     marks = batch_watermarks(counted, delay)
     return counted.join(marks, "batch_id").withColumn(
@@ -75,10 +75,10 @@ def judged_rows(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMA
 def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK) -> DataFrame:
     """For each batch, the running totals of every (window, destination) key
     that received an accepted row in it."""
-    judged = judged_rows(events, trigger, window, delay)
+    assessed = assessed_rows(events, trigger, window, delay)
     is_booking = F.col("event_type") == BOOKING
     per_batch = (
-        judged.where("accepted")
+        assessed.where("accepted")
         .groupBy("batch_id", "time", "location")
         .agg(
             F.count_if(F.col("event_type") == SEARCH).alias("_s"),
@@ -101,8 +101,8 @@ def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WAT
 
 def late_dropped_events(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WATERMARK) -> DataFrame:
     """Counted rows the aggregate leaves out because their window had closed."""
-    judged = judged_rows(events, trigger, window, delay)
-    return judged.where(~F.col("accepted")).select(
+    assessed = assessed_rows(events, trigger, window, delay)
+    return assessed.where(~F.col("accepted")).select(
         "partition", "offset", "batch_id", "timestamp", "time", "location", "event_type", "watermark"
     )
 
@@ -121,8 +121,8 @@ def watermark_progress(
         events = with_batch_id(events, trigger)
     sizes_from = events if sent is None else with_batch_id(sent, trigger)
     sizes = sizes_from.groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
-    judged = judged_rows(events, trigger, window, delay)
-    per_batch = judged.groupBy("batch_id").agg(
+    assessed = assessed_rows(events, trigger, window, delay)
+    per_batch = assessed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("counted"),
         F.max("timestamp").alias("_max_event"),
         F.count_if(~F.col("accepted")).alias("dropped"),

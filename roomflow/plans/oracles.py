@@ -67,9 +67,9 @@ counted AS (
 )
 """
 
-# Counted rows judged against the watermark of their 10-minute send batch.
-def judged_cte(batch_expr: str) -> str:
-    """Counted rows judged per batch, the changelog and its latest rows, for
+# Counted rows assessed against the watermark of their 10-minute send batch.
+def assessed_cte(batch_expr: str) -> str:
+    """Counted rows assessed per batch, the changelog and its latest rows, for
     batches given by ``batch_expr`` over the parsed messages."""
     return PARSED_MESSAGES_CTE + r""",
 batched AS (
@@ -88,7 +88,7 @@ marks AS (
                - INTERVAL 30 MINUTE AS watermark
     FROM batches
 ),
-judged AS (
+assessed AS (
     SELECT b.*, m.watermark,
            time_bucket(INTERVAL 50 MINUTE, b."timestamp", TIMESTAMP '1970-01-01') AS "time",
            (m.watermark IS NULL OR time_bucket(INTERVAL 50 MINUTE, b."timestamp", TIMESTAMP '1970-01-01')
@@ -106,7 +106,7 @@ changelog AS (
                count(*) FILTER (WHERE event_type = 'search') AS s,
                count(*) FILTER (WHERE event_type = 'booking') AS b,
                sum(CASE WHEN event_type = 'booking' THEN total_price END) AS v
-        FROM judged WHERE accepted GROUP BY batch_id, "time", location
+        FROM assessed WHERE accepted GROUP BY batch_id, "time", location
     )
     WINDOW k AS (PARTITION BY "time", location ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
@@ -118,7 +118,7 @@ latest AS (
 
 
 # Batches of the 10-minute processing-time trigger, by send time.
-JUDGED_CTE = judged_cte("floor(epoch_us(sent_at) / 600000000)")
+ASSESSED_CTE = assessed_cte("floor(epoch_us(sent_at) / 600000000)")
 
 # Session events in session order (event time, then partition, then offset).
 ORDERED_CTE = PARSED_MESSAGES_CTE + r""",
@@ -416,17 +416,17 @@ SELECT "partition", "offset", session_id, "timestamp", event_type,
 FROM ctx
 """
 
-CHANGELOG_SQL = "WITH " + JUDGED_CTE + "SELECT * FROM changelog"
+CHANGELOG_SQL = "WITH " + ASSESSED_CTE + "SELECT * FROM changelog"
 
-LATEST_STATS_SQL = "WITH " + JUDGED_CTE + """
+LATEST_STATS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT "time", destination_name, search_volume, bookings_volume, sales_volume FROM latest
 """
 
-CURRENT_STATS_SQL = "WITH " + JUDGED_CTE + """
+CURRENT_STATS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT batch_id, "time", destination_name, search_volume, bookings_volume, sales_volume FROM latest
 """
 
-RANGE_STATS_SQL = "WITH " + JUDGED_CTE + """
+RANGE_STATS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT destination_name, CAST(sum(search_volume) AS BIGINT) AS search_volume,
        CAST(sum(bookings_volume) AS BIGINT) AS bookings_volume, sum(sales_volume) AS sales_volume
 FROM latest
@@ -434,18 +434,18 @@ WHERE "time" BETWEEN TIMESTAMP '2026-03-05 00:00:00' AND TIMESTAMP '2026-03-05 2
 GROUP BY destination_name
 """
 
-LATE_ROWS_SQL = "WITH " + JUDGED_CTE + """
+LATE_ROWS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT "partition", "offset", batch_id, "timestamp", "time", location, event_type, watermark
-FROM judged WHERE NOT accepted
+FROM assessed WHERE NOT accepted
 """
 
-TRIGGER_PROGRESS_SQL = "WITH " + JUDGED_CTE + """
+TRIGGER_PROGRESS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT m.batch_id, m.messages, m.counted,
        coalesce(j.dropped, 0) AS dropped, coalesce(j.updated_keys, 0) AS updated_keys, m.watermark
 FROM marks m LEFT JOIN (
     SELECT batch_id, count(*) FILTER (WHERE NOT accepted) AS dropped,
            count(DISTINCT CASE WHEN accepted THEN ("time", location) END) AS updated_keys
-    FROM judged GROUP BY batch_id) j USING (batch_id)
+    FROM assessed GROUP BY batch_id) j USING (batch_id)
 """
 
 ARCHIVE_SQL = "WITH " + PARSED_MESSAGES_CTE + (
@@ -506,6 +506,33 @@ SELECT nullif(user_id, '') AS user_id, nullif(session_id, '') AS session_id, adj
 FROM rebased
 """
 
+ISO_ADJUSTED = """CASE WHEN adjusted_timestamp IS NULL THEN NULL
+     WHEN epoch_us(adjusted_timestamp) % 1000000 = 0 THEN strftime(adjusted_timestamp, '%Y-%m-%dT%H:%M:%S')
+     ELSE strftime(adjusted_timestamp, '%Y-%m-%dT%H:%M:%S.%f') END"""
+
+ENCODED_BODY = """json_object('user_id', nullif(user_id, ''), 'session_id', nullif(session_id, ''),
+    'event_type', nullif(event_type, ''), 'booking_id', nullif(booking_id, ''),
+    'check_in_date', nullif(check_in_date, ''), 'check_out_date', nullif(check_out_date, ''),
+    'hotel_id', nullif(hotel_id, ''), 'item_id', nullif(item_id, ''), 'location', nullif(location, ''),
+    'num_guests', nullif(num_guests, ''), 'page_url', nullif(page_url, ''),
+    'payment_method', nullif(payment_method, ''), 'price', nullif(price, ''),
+    'room_type', nullif(room_type, ''), 'total_price', nullif(total_price, ''),
+    'adjusted_timestamp', """ + ISO_ADJUSTED + """, 'timestamp', """ + ISO_ADJUSTED + """)::VARCHAR"""
+
+ENCODED_SQL = "WITH " + FLAT_CTE + "SELECT " + ENCODED_BODY + " AS value FROM rebased"
+
+REPLAY_SQL = "WITH " + FLAT_CTE + """
+SELECT CAST(ceil((epoch_us(adjusted_timestamp) - epoch_us(TIMESTAMP '2026-06-01 00:00:00')) / 5000000.0) AS BIGINT) AS tick,
+       """ + ENCODED_BODY + """ AS value
+FROM rebased WHERE adjusted_timestamp IS NOT NULL
+"""
+
+JSONL_LINES_SQL = """
+SELECT json_object('user_id', user_id, 'session_id', session_id, 'timestamp', "timestamp",
+                   'event_type', event_type, 'event_details', to_json(event_details))::VARCHAR AS line
+FROM clickstream_nested
+"""
+
 TIME_ORDER_SQL = "WITH " + FLAT_CTE + """
 SELECT row_number() OVER (ORDER BY "timestamp" NULLS LAST, session_id, event_type, user_id, booking_id,
            check_in_date, check_out_date, hotel_id, item_id, location, num_guests, page_url,
@@ -596,6 +623,9 @@ ORACLES: dict[str, str] = {
     "replay_ticks": TICKS_SQL,
     "split_due": DUE_SQL,
     "wire_roundtrip": WIRE_ROUNDTRIP_SQL,
+    "encode_events": ENCODED_SQL,
+    "replay_publish": REPLAY_SQL,
+    "export_events_jsonl": JSONL_LINES_SQL,
     "in_time_order": TIME_ORDER_SQL,
     "first_events": FIRST_TEN_SQL,
     "csv_roundtrip": FLAT_TEXT_SQL,
