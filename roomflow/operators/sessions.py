@@ -7,14 +7,14 @@ every run.  Events without an event time have no place in that order.
 
 The flow, summary and cart queries are hash aggregates per session, combined
 map-side.  The funnel walks its steps with one aggregate-and-join round per
-step, so no session is ever gathered into a single task.  Only the context
-query needs each session as one ordered scan (a running window).
+step, and the context query is a chunked running scan, so no session is ever
+gathered into a single task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.time import seconds_between
+from roomflow.functions.time import parse_duration_micros, seconds_between
 from roomflow.session import materialize
 from roomflow.schema import (
     ADD_TO_CART,
@@ -95,66 +95,84 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def session_context(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
+def session_context(events: DataFrame, order=ORDER_COLUMNS, chunk: str = "1 hour") -> DataFrame:
     """Attach the session's search context to every ordered event.
 
     A segment ends after each booking, cancellation or logout.  ``ctx_*``
     search fields come from the latest search at or before the event in its
     segment; ``ctx_hotel_id`` from the latest hotel view after that search (or
     since the segment start).  A resetting event keeps its own context.
+
+    Each value is a running maximum over the session order (of the latest
+    reset, search and view positions), so it is computed as a chunked scan: a
+    session is cut into event-time chunks of length ``chunk``, each chunk's
+    maxima are aggregated map-side, the carry from earlier chunks comes from a
+    small per-chunk table, and the running window runs within a chunk only.
+    A very long or very busy session is thus spread over many tasks.
     """
-    w = Window.partitionBy("session_id").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    step = parse_duration_micros(chunk)
     is_search = F.col("event_type") == SEARCH
     is_view = F.col("event_type") == VIEW_HOTEL
     is_reset = F.col("event_type").isin(*CONTEXT_RESET_TYPES)
-
-    staged = ordered_events(events).select(
+    pos = _position(order)
+    search = F.struct(
+        pos.alias("pos"),
+        F.col("location").alias("location"),
+        F.col("check_in_date").alias("check_in_date"),
+        F.col("check_out_date").alias("check_out_date"),
+        F.col("num_guests").alias("num_guests"),
+    )
+    marked = materialize(
+        ordered_events(events).select(
+            *order,
+            "session_id",
+            "event_type",
+            F.floor(F.unix_micros("timestamp") / F.lit(float(step))).cast("bigint").alias("_chunk"),
+            F.when(is_reset, pos).alias("_reset"),
+            F.when(is_search, search).alias("_search"),
+            F.when(is_view, F.struct(pos.alias("pos"), F.col("hotel_id").alias("hotel_id"))).alias("_view"),
+        )
+    )
+    keys = ["session_id", "_chunk"]
+    chunks = marked.groupBy(*keys).agg(
+        F.max("_reset").alias("_c_reset"), F.max("_search").alias("_c_search"), F.max("_view").alias("_c_view")
+    )
+    earlier = Window.partitionBy("session_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(
+        *keys,
+        F.max("_c_reset").over(earlier).alias("_k_reset"),
+        F.max("_c_search").over(earlier).alias("_k_search"),
+        F.max("_c_view").over(earlier).alias("_k_view"),
+    )
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = marked.join(carry, keys).select(
         *order,
         "session_id",
         "event_type",
-        "location",
-        "check_in_date",
-        "check_out_date",
-        "num_guests",
-        "hotel_id",
-        F.coalesce(F.sum(is_reset.cast("int")).over(before), F.lit(0)).alias("_segment"),
-        F.sum(is_search.cast("int")).over(upto).alias("_searches"),
-    )
-    last_search = F.last(
-        F.when(
-            is_search,
-            F.struct(
-                F.col("_segment").alias("segment"),
-                "location",
-                "check_in_date",
-                "check_out_date",
-                "num_guests",
-            ),
-        ),
-        ignorenulls=True,
-    ).over(upto)
-    last_view = F.last(
-        F.when(
-            is_view,
-            F.struct(F.col("_segment").alias("segment"), F.col("_searches").alias("searches"), "hotel_id"),
-        ),
-        ignorenulls=True,
-    ).over(upto)
-    with_ctx = staged.select("*", last_search.alias("_s"), last_view.alias("_v"))
-    same_segment = F.col("_s.segment") == F.col("_segment")
-    same_search = (F.col("_v.segment") == F.col("_segment")) & (F.col("_v.searches") == F.col("_searches"))
-    return with_ctx.select(
+        F.greatest("_k_reset", F.max("_reset").over(before)).alias("_r"),
+        F.greatest("_k_search", F.max("_search").over(upto)).alias("_s"),
+        F.greatest("_k_view", F.max("_view").over(upto)).alias("_v"),
+    )
+    # A missing marker sorts before every position.
+    after_reset = lambda p: F.col("_r").isNull() | (p > F.col("_r"))
+    search_ok = F.col("_s").isNotNull() & after_reset(F.col("_s.pos"))
+    view_ok = (
+        F.col("_v").isNotNull()
+        & after_reset(F.col("_v.pos"))
+        & (F.col("_s").isNull() | (F.col("_v.pos") > F.col("_s.pos")))
+    )
+    return scanned.select(
         *[c for c in order if c != "timestamp"],
         "session_id",
         "timestamp",
         "event_type",
-        F.when(same_segment, F.col("_s.location")).alias("ctx_location"),
-        F.when(same_segment, F.col("_s.check_in_date")).alias("ctx_check_in_date"),
-        F.when(same_segment, F.col("_s.check_out_date")).alias("ctx_check_out_date"),
-        F.when(same_segment, F.col("_s.num_guests")).alias("ctx_num_guests"),
-        F.when(same_search, F.col("_v.hotel_id")).alias("ctx_hotel_id"),
+        F.when(search_ok, F.col("_s.location")).alias("ctx_location"),
+        F.when(search_ok, F.col("_s.check_in_date")).alias("ctx_check_in_date"),
+        F.when(search_ok, F.col("_s.check_out_date")).alias("ctx_check_out_date"),
+        F.when(search_ok, F.col("_s.num_guests")).alias("ctx_num_guests"),
+        F.when(view_ok, F.col("_v.hotel_id")).alias("ctx_hotel_id"),
     )
 
 
@@ -172,9 +190,9 @@ def session_steps(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     return materialize(narrow)
 
 
-def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
-    """Per session with at least one ordered event: ``depth``, the largest k
-    such that steps 1..k occur in that order (other events may fall between).
+def _reached(table: DataFrame, steps) -> list[DataFrame]:
+    """Per step k, the sessions that reach it, with the position of the
+    earliest match (``mark``).
 
     Matching each step at its earliest occurrence after the previous one is
     optimal, so step k is found with one aggregate (earliest position per
@@ -182,19 +200,25 @@ def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS,
     reached step k-1.  No session is gathered into one task, and a very large
     session is split by the adaptive skew-join handling.
     """
-    table = session_steps(events, order) if steps_table is None else steps_table
-    sessions = table.select("session_id").distinct()
-    reached = None
-    depth_cols = []
-    for k, step in enumerate(steps, start=1):
+    reached, levels = None, []
+    for step in steps:
         hits = table.where(F.col("event_type") == F.lit(step)).select("session_id", "pos")
         if reached is not None:
             hits = hits.join(reached, "session_id").where(F.col("pos") > F.col("mark"))
         reached = hits.groupBy("session_id").agg(F.min("pos").alias("mark"))
-        depth_cols.append(reached.select("session_id", F.lit(k).alias("depth")))
-    deepest = depth_cols[0]
-    for extra in depth_cols[1:]:
-        deepest = deepest.unionByName(extra)
+        levels.append(reached)
+    return levels
+
+
+def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
+    """Per session with at least one ordered event: ``depth``, the largest k
+    such that steps 1..k occur in that order (other events may fall between)."""
+    table = session_steps(events, order) if steps_table is None else steps_table
+    sessions = table.select("session_id").distinct()
+    deepest = None
+    for k, level in enumerate(_reached(table, steps), start=1):
+        tagged = level.select("session_id", F.lit(k).alias("depth"))
+        deepest = tagged if deepest is None else deepest.unionByName(tagged)
     deepest = deepest.groupBy("session_id").agg(F.max("depth").alias("depth"))
     return sessions.join(deepest, "session_id", "left").select(
         "session_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth")
@@ -202,13 +226,20 @@ def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS,
 
 
 def funnel(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
-    """Sessions per funnel depth 0..len(steps), zero counts included."""
-    counts = funnel_depths(events, steps).groupBy("depth").agg(F.count(F.lit(1)).alias("sessions"))
-    spark = events.sparkSession
-    depths = spark.range(0, len(steps) + 1).select(F.col("id").cast("int").alias("depth"))
-    return depths.join(counts, "depth", "left").select(
-        "depth", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions")
-    )
+    """Sessions per funnel depth 0..len(steps), zero counts included.
+
+    Sessions at depth k are those reaching step k less those reaching step
+    k+1, so only one count per step is needed (depth 0 starts from all
+    sessions with an ordered event)."""
+    table = session_steps(events)
+    levels = [table.select("session_id").distinct()] + _reached(table, steps)
+    sizes = None
+    for k, level in enumerate(levels):
+        size = level.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(k).alias("depth"), "_n")
+        sizes = size if sizes is None else sizes.unionByName(size)
+    # At most len(steps) + 1 rows.
+    deeper = F.lead("_n", 1, 0).over(Window.orderBy("depth"))
+    return sizes.select(F.col("depth").cast("int"), (F.col("_n") - deeper).cast("bigint").alias("sessions"))
 
 
 def first_search_location(events: DataFrame, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:

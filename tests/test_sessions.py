@@ -96,6 +96,9 @@ def test_funnel_and_context_match_brute_force(spark):
     assert got == truth_depth
     ctx = {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in sessions.session_context(rows_df).collect()}
     assert ctx == truth_ctx
+    # One-second chunks cut every session into several scan chunks.
+    chunked = sessions.session_context(rows_df, chunk="1 second").collect()
+    assert {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in chunked} == truth_ctx
 
 
 def test_cart_abandonment_uses_last_cart(spark):
