@@ -94,7 +94,7 @@ def room_type_prices(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("carts"),
             F.count("price").alias("priced"),
-            F.avg("price").alias("avg_price"),
+            (F.sum(money("price")).cast("double") / F.count("price")).alias("avg_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )

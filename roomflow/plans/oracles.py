@@ -100,12 +100,12 @@ changelog AS (
     SELECT batch_id, "time", location AS destination_name,
            CAST(sum(s) OVER k AS BIGINT) AS search_volume,
            CAST(sum(b) OVER k AS BIGINT) AS bookings_volume,
-           coalesce(sum(v) OVER k, 0.0) AS sales_volume
+           coalesce(CAST(sum(v) OVER k AS DOUBLE), 0.0) AS sales_volume
     FROM (
         SELECT batch_id, "time", location,
                count(*) FILTER (WHERE event_type = 'search') AS s,
                count(*) FILTER (WHERE event_type = 'booking') AS b,
-               sum(CASE WHEN event_type = 'booking' THEN total_price END) AS v
+               sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS v
         FROM assessed WHERE accepted GROUP BY batch_id, "time", location
     )
     WINDOW k AS (PARTITION BY "time", location ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
@@ -163,7 +163,7 @@ DESTINATION_WINDOW_STATS_SQL = "WITH " + COUNTED_CTE + """
 SELECT "time", location AS destination_name,
        count(*) FILTER (WHERE event_type = 'search') AS search_volume,
        count(*) FILTER (WHERE event_type = 'booking') AS bookings_volume,
-       coalesce(sum(CASE WHEN event_type = 'booking' THEN total_price END), 0.0) AS sales_volume
+       coalesce(CAST(sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS DOUBLE), 0.0) AS sales_volume
 FROM counted GROUP BY "time", location
 """
 
@@ -211,7 +211,7 @@ WHERE d >= 0 GROUP BY location
 SALES_RANK_SQL = "WITH " + PARSED_MESSAGES_CTE + f"""
 SELECT CAST(row_number() OVER (ORDER BY round(sales, 2) DESC, bookings DESC, location) AS INTEGER) AS rank,
        location, bookings, sales
-FROM (SELECT location, count(*) AS bookings, coalesce(sum(total_price), 0.0) AS sales FROM e
+FROM (SELECT location, count(*) AS bookings, coalesce(CAST(sum(CAST(total_price AS DECIMAL(18,6))) AS DOUBLE), 0.0) AS sales FROM e
       WHERE event_type = 'booking' AND location IS NOT NULL AND {RANGE} GROUP BY location)
 """
 
@@ -227,7 +227,7 @@ WINDOW_LEADER_SQL = "WITH " + COUNTED_CTE + """,
 stats AS (
     SELECT "time", location AS destination_name,
            count(*) FILTER (WHERE event_type = 'booking') AS bookings_volume,
-           coalesce(sum(CASE WHEN event_type = 'booking' THEN total_price END), 0.0) AS sales_volume
+           coalesce(CAST(sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS DOUBLE), 0.0) AS sales_volume
     FROM counted GROUP BY "time", location
 )
 SELECT * FROM stats WHERE bookings_volume > 0
@@ -238,7 +238,7 @@ DAILY_DESTINATION_SQL = "WITH " + COUNTED_CTE + """
 SELECT CAST("timestamp" AS DATE) AS day, location,
        count(*) FILTER (WHERE event_type = 'search') AS searches,
        count(*) FILTER (WHERE event_type = 'booking') AS bookings,
-       coalesce(sum(CASE WHEN event_type = 'booking' THEN total_price END), 0.0) AS sales,
+       coalesce(CAST(sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS DOUBLE), 0.0) AS sales,
        count(DISTINCT user_id) AS users
 FROM counted GROUP BY 1, 2
 """
@@ -247,13 +247,14 @@ USER_ACTIVITY_SQL = "WITH " + PARSED_MESSAGES_CTE + """
 SELECT user_id, count(*) AS events, count(DISTINCT session_id) AS sessions,
        count(*) FILTER (WHERE event_type = 'search') AS searches,
        count(*) FILTER (WHERE event_type = 'booking') AS bookings,
-       coalesce(sum(CASE WHEN event_type = 'booking' THEN total_price END), 0.0) AS sales,
+       coalesce(CAST(sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS DOUBLE), 0.0) AS sales,
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM e WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
 ROOM_PRICES_SQL = "WITH " + PARSED_MESSAGES_CTE + """
-SELECT room_type, count(*) AS carts, count(price) AS priced, avg(price) AS avg_price,
+SELECT room_type, count(*) AS carts, count(price) AS priced,
+       CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE) / count(price) AS avg_price,
        min(price) AS min_price, max(price) AS max_price
 FROM e WHERE event_type = 'add_to_cart' GROUP BY room_type
 """
@@ -428,7 +429,7 @@ SELECT batch_id, "time", destination_name, search_volume, bookings_volume, sales
 
 RANGE_STATS_SQL = "WITH " + ASSESSED_CTE + """
 SELECT destination_name, CAST(sum(search_volume) AS BIGINT) AS search_volume,
-       CAST(sum(bookings_volume) AS BIGINT) AS bookings_volume, sum(sales_volume) AS sales_volume
+       CAST(sum(bookings_volume) AS BIGINT) AS bookings_volume, CAST(sum(CAST(sales_volume AS DECIMAL(18,6))) AS DOUBLE) AS sales_volume
 FROM latest
 WHERE "time" BETWEEN TIMESTAMP '2026-03-05 00:00:00' AND TIMESTAMP '2026-03-05 23:59:59'
 GROUP BY destination_name
