@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.parsing import money, stay_days
+from roomflow.functions.parsing import money, stay_days, stay_instant
+from roomflow.functions.time import MICROS_PER_DAY, micros_between
 from roomflow.operators.normalize import in_range, with_present
 from roomflow.schema import BOOKING, SEARCH
 
@@ -51,6 +52,30 @@ def average_stay(events: DataFrame, start, end) -> DataFrame:
     )
 
 
+def stay_length_distribution(events: DataFrame) -> DataFrame:
+    """Bookings per destination and whole-day stay length, over bookings with
+    usable, non-reversed stay dates."""
+    bookings = with_present(events.where(F.col("event_type") == BOOKING), "location")
+    stays = with_stay_days(bookings).where(F.col("stay_days") >= 0)
+    return stays.groupBy("location", "stay_days").agg(F.count(F.lit(1)).alias("bookings"))
+
+
+def booking_lead_time(events: DataFrame) -> DataFrame:
+    """Per destination, how far ahead guests book: whole days from the booking
+    event to check-in (floored), as mean, least and greatest, over bookings
+    with an event time and a usable check-in date."""
+    bookings = with_present(events.where(F.col("event_type") == BOOKING), "location", "timestamp")
+    lead = micros_between(F.col("timestamp"), stay_instant(F.col("check_in_date")))
+    days = F.floor(lead / F.lit(float(MICROS_PER_DAY))).cast("bigint")
+    leads = bookings.select("location", days.alias("lead_days")).where(F.col("lead_days").isNotNull())
+    return leads.groupBy("location").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        (F.sum("lead_days") / F.count(F.lit(1))).alias("avg_lead_days"),
+        F.min("lead_days").alias("min_lead_days"),
+        F.max("lead_days").alias("max_lead_days"),
+    )
+
+
 def destination_sales_rank(events: DataFrame, start, end) -> DataFrame:
     """Destinations ranked by booking sales in a range (cents, descending), then
     bookings descending, then name."""

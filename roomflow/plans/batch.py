@@ -57,6 +57,16 @@ def stay_days(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stay_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per destination and stay length in days."""
+    return rp.stay_length_distribution(events(spark, base_dir, fields=STAY_FIELDS))
+
+
+def booking_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from booking to check-in per destination."""
+    return rp.booking_lead_time(events(spark, base_dir, fields=STAY_FIELDS + ("timestamp",)))
+
+
 def destination_sales_rank(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Destinations ranked by booking sales in a range."""
     return rp.destination_sales_rank(events(spark, base_dir, fields=WINDOW_FIELDS), start, end)

@@ -208,6 +208,22 @@ FROM (SELECT location, {STAY_DAYS} AS d FROM e
 WHERE d >= 0 GROUP BY location
 """
 
+STAY_LENGTHS_SQL = "WITH " + PARSED_MESSAGES_CTE + f"""
+SELECT location, d AS stay_days, count(*) AS bookings
+FROM (SELECT location, {STAY_DAYS} AS d FROM e WHERE event_type = 'booking' AND location IS NOT NULL)
+WHERE d >= 0 GROUP BY location, d
+"""
+
+LEAD_TIME_SQL = "WITH " + PARSED_MESSAGES_CTE + r"""
+SELECT location, count(*) AS bookings, sum(lead) / count(*) AS avg_lead_days,
+       min(lead) AS min_lead_days, max(lead) AS max_lead_days
+FROM (SELECT location, CAST(floor((epoch_us(
+             CASE WHEN regexp_full_match(check_in_date, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?')
+                  THEN try_cast(check_in_date AS TIMESTAMP) END) - epoch_us("timestamp")) / 86400000000.0) AS BIGINT) AS lead
+      FROM e WHERE event_type = 'booking' AND location IS NOT NULL AND "timestamp" IS NOT NULL)
+WHERE lead IS NOT NULL GROUP BY location
+"""
+
 SALES_RANK_SQL = "WITH " + PARSED_MESSAGES_CTE + f"""
 SELECT CAST(row_number() OVER (ORDER BY round(sales, 2) DESC, bookings DESC, location) AS INTEGER) AS rank,
        location, bookings, sales
@@ -588,6 +604,8 @@ ORACLES: dict[str, str] = {
     "report_top_search_city": TOP_SEARCH_CITY_SQL,
     "stay_days": BOOKING_STAY_DAYS_SQL,
     "report_average_stay": AVERAGE_STAY_SQL,
+    "stay_length_distribution": STAY_LENGTHS_SQL,
+    "booking_lead_time": LEAD_TIME_SQL,
     "destination_sales_rank": SALES_RANK_SQL,
     "search_to_booking_conversion": CONVERSION_SQL,
     "window_top_destination": WINDOW_LEADER_SQL,

@@ -19,6 +19,8 @@ JOBS = {
     "report_top_search_city": stream.report_top_search_city,
     "stay_days": batch.stay_days,
     "report_average_stay": stream.report_average_stay,
+    "stay_length_distribution": batch.stay_length_distribution,
+    "booking_lead_time": batch.booking_lead_time,
     "destination_sales_rank": batch.destination_sales_rank,
     "search_to_booking_conversion": batch.search_to_booking_conversion,
     "window_top_destination": batch.window_top_destination,
