@@ -98,7 +98,7 @@ def stream_current_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     events = jobs.event_stream(_source(spark, base_dir))
     q = jobs.start_current_stats(events, f"{run}/current", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/current")
+    return jobs.read_current(spark, f"{run}/current")
 
 
 def stream_message_count(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Each durable job has its own checkpoint, so it can stop and resume without
 losing or repeating a batch.  Sinks are idempotent per batch: the changelog
 and the count tables overwrite their ``batch_id`` partition, the archive uses
-the file sink's commit log, and the current-statistics merge keeps the row of
-the latest batch per key.
+the file sink's commit log, and the current-statistics merge writes a new
+snapshot per trigger holding the row of the latest batch per key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +108,31 @@ def start_console(events: DataFrame, trigger=None, window: str = WINDOW, waterma
     return _trigger(writer, trigger).start()
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_versions(spark: SparkSession, path: str) -> list[int]:
+    """Complete snapshot versions of a current-statistics table, ascending."""
+    jvm, root, fs = _hadoop(spark, path)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot of a current-statistics table, or None."""
+    versions = current_versions(spark, path)
+    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
+
+
 def start_current_stats(
     events: DataFrame,
     current_path: str,
@@ -117,10 +142,17 @@ def start_current_stats(
     watermark: str = WATERMARK,
 ) -> StreamingQuery:
     """Keep a current-statistics table, merging each trigger's updated rows by
-    (window, destination).  The merge keeps the row of the latest batch per
-    key, so retrying a batch changes nothing."""
+    (window, destination).
+
+    Trigger b reads the newest complete snapshot, keeps the row of the latest
+    batch per key, and writes snapshot ``version=b``; readers take the newest
+    snapshot with a ``_SUCCESS`` marker.  A trigger that fails part way leaves
+    the previous snapshot intact, and retrying a batch changes nothing.  Each
+    run removes the snapshots it wrote itself once two newer ones exist.
+    """
     stats = destination_stats(events, window=window, watermark=watermark)
     spark = events.sparkSession
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(
@@ -131,12 +163,14 @@ def start_current_stats(
             "bookings_volume",
             "sales_volume",
         )
-        try:
-            current = spark.read.parquet(current_path)
-        except Exception:
-            current = updates.limit(0)
-        merged = materialize(merge_current(current, updates))
-        merged.write.mode("overwrite").parquet(current_path)
+        current = read_current(spark, current_path)
+        merged = materialize(merge_current(current if current is not None else updates.limit(0), updates))
+        merged.write.mode("overwrite").parquet(f"{current_path}/version={batch_id}")
+        written.append(batch_id)
+        jvm, root, fs = _hadoop(spark, current_path)
+        for old in [v for v in written[:-2] if v < batch_id]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"version={old}"), True)
+            written.remove(old)
 
     writer = stats.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -149,9 +149,10 @@ def test_current_stats_merge_equals_latest(spark, scratch_dir):
             )
         q.processAllAvailable()
     q.stop()
-    current = spark.read.parquet(f"{run}/current")
+    current = jobs.read_current(spark, f"{run}/current")
     assert _rows(current) == sorted([EXPECTED_CHANGELOG[i] for i in (0, 2, 3, 4)])
     assert current.count() == 4
+    assert len(jobs.current_versions(spark, f"{run}/current")) <= 3
 
 
 def test_backfill_resumes_from_saved_progress(spark, scratch_dir):
