@@ -38,6 +38,7 @@ def with_present(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def as_timestamp(value) -> Column:
+    """A literal timestamp from text or a datetime."""
     if isinstance(value, datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(value).cast("timestamp")

@@ -39,6 +39,7 @@ def ordered_events(events: DataFrame) -> DataFrame:
 
 
 def flow_class(has_booking: Column, has_search: Column) -> Column:
+    """The flow class from whether a session booked and whether it searched."""
     return (
         F.when(has_booking, F.lit(FLOWS[0]))
         .when(has_search, F.lit(FLOWS[1]))

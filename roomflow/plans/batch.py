@@ -83,22 +83,27 @@ def window_top_destination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_destination_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and destination: searches, bookings, sales and distinct users."""
     return mt.daily_destination_summary(events(spark, base_dir, fields=WINDOW_FIELDS + ("user_id",)))
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: events, sessions, searches, bookings, sales and active period."""
     return mt.user_activity(events(spark, base_dir, fields=("user_id", "session_id", "timestamp", "event_type", "total_price")))
 
 
 def room_type_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart price statistics per room type."""
     return mt.room_type_prices(events(spark, base_dir, fields=("event_type", "room_type", "price")))
 
 
 def hotel_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel: detail views, viewing sessions and bookings."""
     return mt.hotel_view_counts(events(spark, base_dir, fields=("event_type", "hotel_id", "session_id")))
 
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment method: payment events, sessions choosing it and how many booked."""
     return mt.payment_method_mix(events(spark, base_dir, fields=("event_type", "payment_method", "session_id")))
 
 
@@ -108,14 +113,17 @@ def arrival_lag_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One message per distinct payload, the first sent: producer re-sends dropped."""
     return mo.dedup_messages(messages(spark, base_dir))
 
 
 def duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads sent more than once, with copies and send-time span."""
     return mo.duplicate_messages(messages(spark, base_dir))
 
 
 def message_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, distinct payloads and null payloads, to reconcile sent against received."""
     return mo.message_count(messages(spark, base_dir))
 
 
@@ -125,26 +133,32 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ordered session event with its search context and last viewed hotel."""
     return ss.session_context(events(spark, base_dir, fields=SESSION_FIELDS + CONTEXT_FIELDS))
 
 
 def session_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per flow class: booked, left after searching, quick exit."""
     return ss.session_flows(events(spark, base_dir, fields=SESSION_FIELDS))
 
 
 def funnel(spark: SparkSession, base_dir: str, steps=DEFAULT_FUNNEL) -> DataFrame:
+    """Sessions per depth of the ordered booking funnel."""
     return ss.funnel(events(spark, base_dir, fields=SESSION_FIELDS), steps)
 
 
 def funnel_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel depth counts split by the destination a session first searched."""
     return ss.funnel_by_destination(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
 
 
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per session: user, period, size, searches, bookings and flow."""
     return ss.session_summary(events(spark, base_dir, fields=SESSION_FIELDS + ("user_id",)))
 
 
 def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per destination of the last cart event: carted and abandoned sessions."""
     return ss.cart_abandonment(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
 
 
@@ -171,10 +185,12 @@ def stats_for_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
 
 
 def late_dropped_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches and bookings the windowed aggregate drops because their window had closed."""
     return cl.late_dropped_events(sent_events(spark, base_dir, fields=WINDOW_FIELDS))
 
 
 def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trigger: messages, counted and dropped rows, keys updated, watermark in force."""
     sent = messages(spark, base_dir).select(F.col("timestamp").alias("sent_at"))
     return cl.watermark_progress(sent_events(spark, base_dir, fields=WINDOW_FIELDS), sent=sent)
 

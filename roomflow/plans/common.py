@@ -22,6 +22,7 @@ NESTED = "clickstream_nested"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic records of the message table, with send times as session-zone timestamps."""
     use_utc(spark)
     return spread(as_session_time(read_table(spark, base_dir, MESSAGES), ["timestamp"]))
 
@@ -44,6 +45,7 @@ SESSION_FIELDS = ("session_id", "timestamp", "event_type")
 
 
 def flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flat export as stored: every column text."""
     use_utc(spark)
     return spread(read_table(spark, base_dir, FLAT))
 
@@ -54,5 +56,6 @@ def flat_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nested(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nested export: header fields and the detail map."""
     use_utc(spark)
     return read_table(spark, base_dir, NESTED)

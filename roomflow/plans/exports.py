@@ -19,24 +19,29 @@ def typed_flat(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blanks_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flat export with empty text cells made null, as the producer sends them."""
     return rpl.blanks_to_null(flat_events(spark, base_dir))
 
 
 def earliest_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest usable event time of the export: the origin of a replay."""
     return rpl.earliest_event_time(flat_events(spark, base_dir))
 
 
 def rebase_time(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) -> DataFrame:
+    """Export event times shifted so the earliest lands on the anchor, gaps kept."""
     rebased = rpl.rebase_time(flat_events(spark, base_dir), anchor)
     return rebased.select("user_id", "session_id", "event_type", "timestamp", "adjusted_timestamp")
 
 
 def replay_ticks(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) -> DataFrame:
+    """The producer poll (every 5 seconds from the anchor) at which each row becomes due."""
     ticked = rpl.with_ticks(rpl.rebase_time(flat_events(spark, base_dir), anchor), anchor)
     return ticked.select("user_id", "session_id", "event_type", "adjusted_timestamp", "tick")
 
 
 def split_due(spark, base_dir, anchor=DEFAULT_ANCHOR, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Rows due, pending and unscheduled at the cutoff of a replay."""
     return rpl.split_due(rpl.rebase_time(flat_events(spark, base_dir), anchor), cutoff)
 
 
@@ -102,10 +107,12 @@ def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detail_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sorted detail keys of the nested export, which fix the flat header."""
     return dt.detail_keys(nested(spark, base_dir))
 
 
 def flatten_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nested export with one text column per detail key."""
     return dt.flatten_details(nested(spark, base_dir))
 
 

@@ -9,6 +9,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """The path of ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
