@@ -194,3 +194,38 @@ def test_archive_to_another_data_source(spark, scratch_dir):
     stored = read_archive(spark, f"{run}/json", fmt="json")
     assert stored.count() == 9
     assert stored.where(F.col("event_type") == "search").count() == 4
+
+
+def test_batch_model_matches_a_real_stream_on_table_data(spark, data_root, scratch_dir):
+    """Replay the smallest message table into a stream, one 12-hour send batch
+    per trigger, and compare its changelog with the batch model."""
+    import os
+
+    from roomflow.plans.common import messages, sent_events
+
+    base = os.path.join(data_root, "sf0.001")
+    step = 12 * 3600 * 1_000_000
+    msgs = messages(spark, base).withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(float(step))))
+    batches = sorted(r._b for r in msgs.select("_b").distinct().collect())
+    source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
+    for b in batches:
+        msgs.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{source}/b={int(b):08d}")
+    stream = jobs.message_stream(spark, source, recursiveFileLookup="true", maxFilesPerTrigger=1)
+    q = jobs.start_destination_stats(jobs.event_stream(stream), f"{run}/changelog", f"{run}/cp", {"availableNow": True})
+    q.awaitTermination()
+    dropped = jobs.dropped_by_watermark(q)
+
+    def per_batch(df):
+        groups = {}
+        for r in df.collect():
+            groups.setdefault(r.batch_id, []).append(
+                (r.time, r.destination_name, r.search_volume, r.bookings_volume, round(r.sales_volume, 6))
+            )
+        return [sorted(groups[k]) for k in sorted(groups)]
+
+    model_events = sent_events(spark, base)
+    streamed = per_batch(spark.read.parquet(f"{run}/changelog"))
+    modelled = per_batch(cl.stats_changelog(model_events, trigger="12 hours"))
+    assert len(streamed) > 10
+    assert streamed == modelled
+    assert dropped == cl.late_dropped_events(model_events, trigger="12 hours").count()
