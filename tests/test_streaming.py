@@ -205,7 +205,11 @@ def test_batch_model_matches_a_real_stream_on_table_data(spark, data_root, scrat
 
     base = os.path.join(data_root, "sf0.001")
     step = 12 * 3600 * 1_000_000
-    msgs = messages(spark, base).withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(float(step))))
+    from roomflow.session import materialize
+
+    msgs = materialize(
+        messages(spark, base).withColumn("_b", F.floor(F.unix_micros("timestamp") / F.lit(float(step)))).coalesce(1)
+    )
     batches = sorted(r._b for r in msgs.select("_b").distinct().collect())
     source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
     for b in batches:
