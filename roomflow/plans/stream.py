@@ -15,7 +15,7 @@ from roomflow.plans.common import DEFAULT_END, DEFAULT_START, MESSAGES, messages
 from roomflow.schema import BOOKING, SEARCH
 from roomflow.session import new_run_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
-from roomflow.sources.tables import read_table
+from roomflow.sources.tables import read_table, spread
 from roomflow.streaming import jobs
 
 DRAIN = {"availableNow": True}
@@ -28,9 +28,9 @@ def _source(spark: SparkSession, base_dir: str) -> DataFrame:
     micro-batch is spread before parsing, as the batch jobs do."""
     use_utc(spark)
     stream = jobs.message_stream(spark, base_dir, pathGlobFilter=f"{MESSAGES}.parquet")
-    target = spark.sparkContext.defaultParallelism
-    if read_table(spark, base_dir, MESSAGES).rdd.getNumPartitions() < target:
-        stream = stream.repartition(target)
+    table = read_table(spark, base_dir, MESSAGES)
+    if spread(table) is not table:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 

@@ -31,7 +31,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     stored in one or two row groups does, so the CPU-heavy parsing that follows
     uses every core.  A large input already splits into many scan tasks and
     passes through unchanged, without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
