@@ -1,9 +1,9 @@
 """Message-level operators: re-sends, counts, validation and quarantine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from roomflow.sources.messages import OK, with_outcome
+from roomflow.sources.messages import BAD_TIMESTAMP, NOT_JSON, NULL_VALUE, OK, with_outcome
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -46,6 +46,26 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return with_outcome(messages).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
+OUTCOMES = (NULL_VALUE, NOT_JSON, BAD_TIMESTAMP, OK)
+
+
+def write_quarantine(messages: DataFrame, path: str, name: str = "outcomes") -> dict[str, int]:
+    """Write every message whose outcome is not ok to a quarantine table at
+    ``path``, and return the message count of every outcome.  One pass: the
+    counts are observed on the rows on their way to the writer."""
+    outcomes = Observation(name)
+    flagged = with_outcome(messages).observe(
+        outcomes, *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES]
+    )
+    (
+        flagged.where(F.col("outcome") != OK)
+        .select("partition", "offset", "timestamp", "value", "outcome")
+        .write.mode("errorifexists")
+        .parquet(path)
+    )
+    return {o: int(n) for o, n in outcomes.get.items()}
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Every message whose outcome is not ok, with its position, send time,
     unchanged bytes and outcome."""

@@ -127,8 +127,8 @@ def message_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.message_count(messages(spark, base_dir))
 
 
-def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages per parse outcome."""
+def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per parse outcome, as a plain aggregate (no quarantine write)."""
     return mo.validate_messages(messages(spark, base_dir))
 
 

@@ -1,5 +1,7 @@
 """Jobs over the flat and nested exports: file round trips and replay."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from roomflow.sources import files
 from roomflow.sources.messages import parse_json_events
 
 
+log = logging.getLogger(__name__)
+
+
 def typed_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flat export as text with its event time parsed."""
     return flat_events(spark, base_dir)
@@ -77,7 +82,8 @@ def publish_replay(rows: DataFrame, anchor, path: str, observation_name: str = "
 def replay_publish(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) -> DataFrame:
     """Producer job: replay the export onto a message folder in tick order."""
     path = new_run_dir(spark, "replay") + "/messages"
-    publish_replay(rpl.blanks_to_null(flat_events(spark, base_dir)), anchor, path)
+    sent = publish_replay(rpl.blanks_to_null(flat_events(spark, base_dir)), anchor, path)
+    log.info("replay: %d messages written to %s", sent, path)
     return spark.read.parquet(path)
 
 

@@ -5,12 +5,14 @@ Each run drains everything available (``availableNow``) and stops; in
 production the same start functions run on the 10-minute trigger.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import changelog as cl
 from roomflow.operators import reports as rp
-from roomflow.operators.messages import quarantine
+from roomflow.operators.messages import write_quarantine
 from roomflow.plans.common import DEFAULT_END, DEFAULT_START, MESSAGES, messages
 from roomflow.schema import BOOKING, SEARCH
 from roomflow.session import new_run_dir, use_utc
@@ -18,6 +20,8 @@ from roomflow.sources.archive import archive_scan, read_archive
 from roomflow.sources.tables import read_table, spread
 from roomflow.streaming import jobs
 
+log = logging.getLogger(__name__)
+
 DRAIN = {"availableNow": True}
 STATS_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume", "sales_volume")
 
@@ -84,11 +88,15 @@ def report_average_stay(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -
 
 
 def stream_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship streaming job: window totals kept current through the changelog."""
+    """Flagship streaming job: window totals kept current through the changelog.
+
+    Here the stream drains the table in one trigger and stops; in production
+    ``jobs.start_destination_stats`` runs on its default 10-minute trigger."""
     run = new_run_dir(spark, "destination-stats")
     events = jobs.event_stream(_source(spark, base_dir))
     q = jobs.start_destination_stats(events, f"{run}/changelog", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
+    log.info("destination statistics: %d rows dropped by the watermark", jobs.dropped_by_watermark(q))
     return cl.latest_stats(spark.read.parquet(f"{run}/changelog")).select(*STATS_COLUMNS)
 
 
@@ -130,13 +138,30 @@ def message_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return backfill_totals(spark.read.parquet(f"{run}/progress"))
 
 
-def quarantine_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the messages the parser cannot use to a quarantine table."""
+def run_validation(spark: SparkSession, base_dir: str) -> tuple[dict[str, int], str]:
+    """Classify every message, write the unusable ones to a fresh quarantine
+    table and return the counts per outcome with the table's path."""
     path = new_run_dir(spark, "quarantine") + "/messages"
-    quarantine(messages(spark, base_dir)).write.parquet(path)
+    counts = write_quarantine(messages(spark, base_dir), path)
+    log.info("message outcomes %s; quarantine at %s", counts, path)
+    return counts, path
+
+
+def quarantine_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the messages the parser cannot use to a quarantine table, for
+    inspection and replay; returns the table."""
+    _, path = run_validation(spark, base_dir)
     return spark.read.parquet(path)
 
 
+def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per parse outcome, for monitoring the feed; the non-ok ones
+    are written to a quarantine table in the same pass."""
+    counts, _ = run_validation(spark, base_dir)
+    rows = [(o, n) for o, n in counts.items() if n > 0]
+    return spark.createDataFrame(rows, "outcome string, messages long")
+
+
 def stream_console_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print each trigger's updated totals to the console; returns the
     per-trigger progress (batch, input rows, rows dropped as late)."""

@@ -33,7 +33,7 @@ JOBS = {
     "dedup_messages": batch.dedup_messages,
     "duplicate_messages": batch.duplicate_messages,
     "message_count": batch.message_count,
-    "validate_messages": batch.validate_messages,
+    "validate_messages": stream.validate_messages,
     "quarantine_messages": stream.quarantine_messages,
     "session_flows": batch.session_flows,
     "session_summary": batch.session_summary,

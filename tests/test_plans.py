@@ -38,7 +38,7 @@ def base(data_root):
     "job",
     [
         batch.batch_destination_stats, batch.session_context, batch.stats_changelog, batch.cart_abandonment,
-        batch.user_activity, batch.validate_messages, exports.wire_roundtrip, exports.replay_ticks,
+        batch.user_activity, batch.outcome_counts, exports.wire_roundtrip, exports.replay_ticks,
     ],
 )
 def test_no_python_udfs(spark, base, job):
