@@ -233,3 +233,28 @@ def test_batch_model_matches_a_real_stream_on_table_data(spark, data_root, scrat
     assert len(streamed) > 10
     assert streamed == modelled
     assert dropped == cl.late_dropped_events(model_events, trigger="12 hours").count()
+
+
+def test_fanout_starts_three_queries_from_one_source(spark, scratch_dir):
+    source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
+    for step in range(len(STEPS)):
+        _write_step(spark, source, step)
+    handles = jobs.start_pipeline(
+        _stream(spark, source),
+        {
+            "archive_path": f"{run}/archive",
+            "archive_checkpoint": f"{run}/archive-cp",
+            "changelog_path": f"{run}/changelog",
+            "changelog_checkpoint": f"{run}/changelog-cp",
+            "console": True,
+            "trigger": {"availableNow": True},
+        },
+    )
+    assert set(handles) == {"archive", "changelog", "console"}
+    for q in handles.values():
+        q.awaitTermination()
+    assert spark.read.parquet(f"{run}/archive").count() == 9
+    assert _rows(cl.latest_stats(spark.read.parquet(f"{run}/changelog"))) == sorted(
+        # One trigger takes every row, so nothing is late.
+        [("09:30", "Paris", 2, 1, 100.0), ("10:20", "Paris", 0, 3, 1059.5), ("11:10", "Rome", 1, 0, 0.0), ("12:00", "Rome", 1, 0, 0.0)]
+    )
