@@ -93,7 +93,7 @@ def stream_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     Here the stream drains the table in one trigger and stops; in production
     ``jobs.start_destination_stats`` runs on its default 10-minute trigger."""
     run = new_run_dir(spark, "destination-stats")
-    events = jobs.event_stream(_source(spark, base_dir))
+    events = jobs.event_stream(_source(spark, base_dir), keep=(), fields=jobs.STATS_FIELDS)
     q = jobs.start_destination_stats(events, f"{run}/changelog", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
     log.info("destination statistics: %d rows dropped by the watermark", jobs.dropped_by_watermark(q))
@@ -103,7 +103,7 @@ def stream_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_current_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-statistics table kept by the streaming merge job."""
     run = new_run_dir(spark, "current-stats")
-    events = jobs.event_stream(_source(spark, base_dir))
+    events = jobs.event_stream(_source(spark, base_dir), keep=(), fields=jobs.STATS_FIELDS)
     q = jobs.start_current_stats(events, f"{run}/current", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
     return jobs.read_current(spark, f"{run}/current")
@@ -165,7 +165,7 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_console_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print each trigger's updated totals to the console; returns the
     per-trigger progress (batch, input rows, rows dropped as late)."""
-    events = jobs.event_stream(_source(spark, base_dir))
+    events = jobs.event_stream(_source(spark, base_dir), keep=(), fields=jobs.STATS_FIELDS)
     q = jobs.start_console(events, DRAIN)
     q.awaitTermination()
     return _progress_frame(spark, {"console": q})

@@ -15,7 +15,7 @@ from roomflow.operators.changelog import merge_current
 from roomflow.operators.messages import partition_progress
 from roomflow.operators.metrics import destination_stats
 from roomflow.operators.normalize import normalize_event_types
-from roomflow.schema import MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
+from roomflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
 from roomflow.session import materialize
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.sources.messages import NOT_JSON, NULL_VALUE, parse_messages, with_outcome
@@ -28,9 +28,14 @@ def message_stream(spark: SparkSession, path: str, fmt: str = "parquet", **optio
     return spark.readStream.schema(MESSAGE_SCHEMA).format(fmt).options(**options).load(path)
 
 
-def event_stream(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Parsed events with the counted types renamed."""
-    return normalize_event_types(parse_messages(messages, keep=keep))
+# Event fields the windowed statistics read.
+STATS_FIELDS = ("timestamp", "event_type", "location", "total_price")
+
+
+def event_stream(messages: DataFrame, keep=("partition", "offset"), fields=EVENT_FIELDS) -> DataFrame:
+    """Parsed events with the counted types renamed; ``fields`` limits the
+    event fields converted (the archive needs all, the statistics four)."""
+    return normalize_event_types(parse_messages(messages, keep=keep, fields=fields))
 
 
 def _trigger(writer, trigger):
@@ -215,16 +220,18 @@ def start_pipeline(messages: DataFrame, config: dict) -> dict[str, StreamingQuer
     ``changelog_path``, ``changelog_checkpoint``, ``console`` (bool) and
     ``trigger`` (a ``DataStreamWriter.trigger`` keyword dict).
     """
-    events = event_stream(messages)
     trigger = config.get("trigger")
+    stats_events = event_stream(messages, keep=(), fields=STATS_FIELDS)
     handles = {
-        "archive": start_raw_archive(events, config["archive_path"], config["archive_checkpoint"], trigger),
+        "archive": start_raw_archive(
+            event_stream(messages), config["archive_path"], config["archive_checkpoint"], trigger
+        ),
         "changelog": start_destination_stats(
-            events, config["changelog_path"], config["changelog_checkpoint"], trigger
+            stats_events, config["changelog_path"], config["changelog_checkpoint"], trigger
         ),
     }
     if config.get("console"):
-        handles["console"] = start_console(events, trigger)
+        handles["console"] = start_console(stats_events, trigger)
     return handles
 
 
