@@ -62,6 +62,7 @@ def test_archive_range_prunes_date_partitions(spark, base, scratch_dir):
     df = archive_scan(spark, path, "2026-03-05 00:00:00", "2026-03-05 23:59:59")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(archive_date" in plan and "2026-03-05" in plan, plan
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan, plan
     df.collect()
     executed = df._jdf.queryExecution().executedPlan()
     scans = [n for n in _nodes(executed) if "FileSourceScan" in n.nodeName() or "Scan parquet" in n.nodeName()]
