@@ -192,9 +192,8 @@ def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _progress_frame(spark: SparkSession, handles) -> DataFrame:
-    rows = []
-    for name, q in handles.items():
-        for p in q.recentProgress:
-            dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-            rows.append((name, int(p["batchId"]), int(p.get("numInputRows", 0)), dropped))
-    return spark.createDataFrame(rows, "query string, batch_id long, input_rows long, dropped_rows long")
+    """One row per query and trigger from the queries' progress reports."""
+    rows = [(name, *row) for name, q in handles.items() for row in jobs.progress_rows(q)]
+    return spark.createDataFrame(
+        rows, "query string, batch_id long, input_rows long, dropped_rows long, watermark string"
+    ).withColumn("watermark", F.to_timestamp("watermark"))

@@ -235,6 +235,17 @@ def start_pipeline(messages: DataFrame, config: dict) -> dict[str, StreamingQuer
     return handles
 
 
+def progress_rows(query: StreamingQuery) -> list[tuple]:
+    """Per trigger in the query's recent progress: batch id, input rows, rows
+    dropped as late and the event-time watermark in force (ISO text, or None)."""
+    rows = []
+    for p in query.recentProgress:
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
+        watermark = (p.get("eventTime") or {}).get("watermark")
+        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped, watermark))
+    return rows
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent
     progress reports."""
