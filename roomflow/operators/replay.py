@@ -76,20 +76,21 @@ def split_due(rebased: DataFrame, cutoff) -> DataFrame:
     return rebased.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _message_columns():
+    """Every field, then both time keys holding the adjusted time as ISO text."""
+    adjusted = iso_text(F.col("adjusted_timestamp"))
+    columns = [F.col(f) for f in ("user_id", "session_id", "event_type") + DETAIL_FIELDS]
+    return columns + [adjusted.alias("adjusted_timestamp"), adjusted.alias("timestamp")]
+
+
 def encode_replay_events(rebased: DataFrame) -> DataFrame:
     """The JSON message the producer sends for each row: every field, nulls as
     explicit ``null``, both time keys holding the adjusted time."""
-    adjusted = iso_text(F.col("adjusted_timestamp"))
-    columns = [F.col(f) for f in ("user_id", "session_id", "event_type") + DETAIL_FIELDS]
-    columns += [adjusted.alias("adjusted_timestamp"), adjusted.alias("timestamp")]
-    return encode_events(rebased, columns)
+    return encode_events(rebased, _message_columns())
 
 
 def replay_messages(rebased_with_ticks: DataFrame) -> DataFrame:
     """``(tick, value)`` for every row with an event time."""
     scheduled = rebased_with_ticks.where(F.col("adjusted_timestamp").isNotNull())
-    adjusted = iso_text(F.col("adjusted_timestamp"))
-    columns = [F.col(f) for f in ("user_id", "session_id", "event_type") + DETAIL_FIELDS]
-    columns += [adjusted.alias("adjusted_timestamp"), adjusted.alias("timestamp")]
-    body = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    body = F.to_json(F.struct(*_message_columns()), {"ignoreNullFields": "false"})
     return scheduled.select("tick", body.alias("value"))
