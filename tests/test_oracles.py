@@ -4,70 +4,11 @@ import os
 
 import pytest
 
-from roomflow.plans import batch, exports, oracles, stream
+from roomflow.plans import catalog, oracles
 from tests.compare import diff, duckdb_for
 
-JOBS = {
-    "parse_messages": batch.parse_messages_job,
-    "normalize_event_types": batch.normalize_event_types,
-    "batch_destination_stats": batch.batch_destination_stats,
-    "stream_destination_stats": stream.stream_destination_stats,
-    "stream_current_stats": stream.stream_current_stats,
-    "destination_counts": batch.destination_counts,
-    "top_destinations": batch.top_destinations,
-    "report_top_booking_city": stream.report_top_booking_city,
-    "report_top_search_city": stream.report_top_search_city,
-    "stay_days": batch.stay_days,
-    "report_average_stay": stream.report_average_stay,
-    "stay_length_distribution": batch.stay_length_distribution,
-    "booking_lead_time": batch.booking_lead_time,
-    "destination_sales_rank": batch.destination_sales_rank,
-    "search_to_booking_conversion": batch.search_to_booking_conversion,
-    "window_top_destination": batch.window_top_destination,
-    "daily_destination_summary": batch.daily_destination_summary,
-    "user_activity": batch.user_activity,
-    "room_type_prices": batch.room_type_prices,
-    "hotel_view_counts": batch.hotel_view_counts,
-    "payment_method_mix": batch.payment_method_mix,
-    "arrival_lag_summary": batch.arrival_lag_summary,
-    "dedup_messages": batch.dedup_messages,
-    "duplicate_messages": batch.duplicate_messages,
-    "message_count": batch.message_count,
-    "validate_messages": stream.validate_messages,
-    "quarantine_messages": stream.quarantine_messages,
-    "session_flows": batch.session_flows,
-    "session_summary": batch.session_summary,
-    "cart_abandonment": batch.cart_abandonment,
-    "funnel": batch.funnel,
-    "funnel_by_destination": batch.funnel_by_destination,
-    "session_context": batch.session_context,
-    "stats_changelog": batch.stats_changelog,
-    "latest_stats": batch.latest_stats,
-    "upsert_current_stats": batch.upsert_current_stats,
-    "stats_for_range": batch.stats_for_range,
-    "late_dropped_events": batch.late_dropped_events,
-    "watermark_progress": batch.watermark_progress,
-    "stream_raw_archive": stream.stream_raw_archive,
-    "archive_scan_by_range": stream.archive_scan_by_range,
-    "stream_message_count": stream.stream_message_count,
-    "message_backfill": stream.message_backfill,
-    "blanks_to_null": exports.blanks_to_null,
-    "earliest_event_time": exports.earliest_event_time,
-    "rebase_time": exports.rebase_time,
-    "replay_ticks": exports.replay_ticks,
-    "split_due": exports.split_due,
-    "wire_roundtrip": exports.wire_roundtrip,
-    "encode_events": exports.encode_events,
-    "replay_publish": exports.replay_publish,
-    "export_events_jsonl": exports.export_events_jsonl,
-    "in_time_order": exports.in_time_order,
-    "first_events": exports.first_events,
-    "csv_roundtrip": exports.csv_roundtrip,
-    "detail_keys": exports.detail_keys,
-    "flatten_details": exports.flatten_details,
-    "export_events_csv": exports.export_events_csv,
-    "jsonl_roundtrip": exports.jsonl_roundtrip,
-}
+# Jobs whose result a SQL statement states.
+JOBS = {name: fn for name, fn in catalog.JOBS.items() if name in oracles.ORACLES}
 
 DATASETS = ["sf0.01", "odd"]
 
