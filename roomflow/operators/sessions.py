@@ -96,7 +96,9 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def session_context(events: DataFrame, order=ORDER_COLUMNS, chunk: str = "1 hour") -> DataFrame:
+def session_context(
+    events: DataFrame, order=ORDER_COLUMNS, chunk: str = "1 hour", target_rows: int = 1_000_000
+) -> DataFrame:
     """Attach the session's search context to every ordered event.
 
     A segment ends after each booking, cancellation or logout.  ``ctx_*``
@@ -106,10 +108,12 @@ def session_context(events: DataFrame, order=ORDER_COLUMNS, chunk: str = "1 hour
 
     Each value is a running maximum over the session order (of the latest
     reset, search and view positions), so it is computed as a chunked scan: a
-    session is cut into event-time chunks of length ``chunk``, each chunk's
-    maxima are aggregated map-side, the carry from earlier chunks comes from a
-    small per-chunk table, and the running window runs within a chunk only.
-    A very long or very busy session is thus spread over many tasks.
+    session is cut into event-time chunks of length ``chunk``, and a chunk
+    holding more than ``target_rows`` events is cut again into equal time
+    slices; each chunk's maxima are aggregated map-side, the carry from
+    earlier chunks comes from a small per-chunk table, and the running window
+    runs within a chunk only.  A very long or very busy session is thus spread
+    over many tasks.
     """
     step = parse_duration_micros(chunk)
     is_search = F.col("event_type") == SEARCH
@@ -123,17 +127,33 @@ def session_context(events: DataFrame, order=ORDER_COLUMNS, chunk: str = "1 hour
         F.col("check_out_date").alias("check_out_date"),
         F.col("num_guests").alias("num_guests"),
     )
+    micros = F.unix_micros("timestamp")
     marked = materialize(
         ordered_events(events).select(
             *order,
             "session_id",
             "event_type",
-            F.floor(F.unix_micros("timestamp") / F.lit(float(step))).cast("bigint").alias("_chunk"),
+            F.floor(micros / F.lit(float(step))).cast("bigint").alias("_span"),
             F.when(is_reset, pos).alias("_reset"),
             F.when(is_search, search).alias("_search"),
             F.when(is_view, F.struct(pos.alias("pos"), F.col("hotel_id").alias("hotel_id"))).alias("_view"),
         )
     )
+    # Spans above target_rows are sliced evenly in time; the table of such
+    # spans is small, so joining it back is a broadcast at run time.
+    hot = (
+        marked.groupBy("session_id", "_span")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > target_rows)
+        .select("session_id", "_span", F.ceil(F.col("_n") / F.lit(target_rows)).alias("_pieces"))
+    )
+    width = F.greatest(F.ceil(F.lit(step) / F.col("_pieces")), F.lit(1))
+    slice_ = F.coalesce(
+        F.floor((micros - F.col("_span") * F.lit(step)) / width).cast("bigint"), F.lit(0)
+    )
+    marked = marked.join(hot, ["session_id", "_span"], "left").withColumn(
+        "_chunk", F.col("_span") * F.lit(1 << 32) + slice_
+    ).drop("_pieces")
     keys = ["session_id", "_chunk"]
     chunks = marked.groupBy(*keys).agg(
         F.max("_reset").alias("_c_reset"), F.max("_search").alias("_c_search"), F.max("_view").alias("_c_view")

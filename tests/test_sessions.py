@@ -99,6 +99,9 @@ def test_funnel_and_context_match_brute_force(spark):
     # One-second chunks cut every session into several scan chunks.
     chunked = sessions.session_context(rows_df, chunk="1 second").collect()
     assert {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in chunked} == truth_ctx
+    # Spans of more than two events are sliced again.
+    sliced = sessions.session_context(rows_df, chunk="10 seconds", target_rows=2).collect()
+    assert {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in sliced} == truth_ctx
 
 
 def test_cart_abandonment_uses_last_cart(spark):
