@@ -139,25 +139,29 @@ def session_context(
             F.when(is_view, F.struct(pos.alias("pos"), F.col("hotel_id").alias("hotel_id"))).alias("_view"),
         )
     )
-    # Spans above target_rows are sliced evenly in time; the table of such
-    # spans is small, so joining it back is a broadcast at run time.
-    hot = (
-        marked.groupBy("session_id", "_span")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > target_rows)
-        .select("session_id", "_span", F.ceil(F.col("_n") / F.lit(target_rows)).alias("_pieces"))
+    # One aggregate per (session, span) gives both the span's size and its
+    # maxima.  Spans above target_rows are sliced evenly in time and only their
+    # rows are aggregated again; the table of such spans is small, so joining
+    # it back is a broadcast at run time.
+    maxima = [F.max("_reset").alias("_c_reset"), F.max("_search").alias("_c_search"), F.max("_view").alias("_c_view")]
+    spans = marked.groupBy("session_id", "_span").agg(F.count(F.lit(1)).alias("_n"), *maxima)
+    hot = spans.where(F.col("_n") > target_rows).select(
+        "session_id", "_span", F.ceil(F.col("_n") / F.lit(target_rows)).alias("_pieces")
     )
     width = F.greatest(F.ceil(F.lit(step) / F.col("_pieces")), F.lit(1))
-    slice_ = F.coalesce(
-        F.floor((micros - F.col("_span") * F.lit(step)) / width).cast("bigint"), F.lit(0)
+    slice_ = F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(
+        F.floor((micros - F.col("_span") * F.lit(step)) / width).cast("bigint")
     )
     marked = marked.join(hot, ["session_id", "_span"], "left").withColumn(
         "_chunk", F.col("_span") * F.lit(1 << 32) + slice_
-    ).drop("_pieces")
+    )
     keys = ["session_id", "_chunk"]
-    chunks = marked.groupBy(*keys).agg(
-        F.max("_reset").alias("_c_reset"), F.max("_search").alias("_c_search"), F.max("_view").alias("_c_view")
+    cold_chunks = spans.where(F.col("_n") <= target_rows).select(
+        "session_id", (F.col("_span") * F.lit(1 << 32)).alias("_chunk"), "_c_reset", "_c_search", "_c_view"
     )
+    hot_chunks = marked.where(F.col("_pieces").isNotNull()).groupBy(*keys).agg(*maxima)
+    chunks = cold_chunks.unionByName(hot_chunks)
+    marked = marked.drop("_pieces")
     earlier = Window.partitionBy("session_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         *keys,
