@@ -3,6 +3,7 @@
     python -m roomflow list
     python -m roomflow run batch_destination_stats /data/clickstream --out /data/out/stats
     python -m roomflow run report_average_stay /data/clickstream --show 20
+    python -m roomflow pipeline --servers broker:9092 --topic clicks --store s3://lake/clicks
 
 Run it through ``spark-submit`` to use a cluster's settings; the session is
 taken with ``SparkSession.builder.getOrCreate()``.
@@ -23,8 +24,20 @@ def main(argv=None) -> int:
     run.add_argument("--format", default="parquet", help="output format for --out")
     run.add_argument("--mode", default="errorifexists", help="save mode for --out")
     run.add_argument("--show", type=int, default=20, help="rows to show without --out")
+    pipe = sub.add_parser("pipeline", help="start the archive and statistics streams and wait")
+    source = pipe.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="Kafka topic (with --servers)")
+    source.add_argument("--source-dir", help="folder of topic records copied to Parquet files")
+    pipe.add_argument("--servers", help="Kafka bootstrap servers")
+    pipe.add_argument("--store", required=True, help="folder for raw_events, city_stats and checkpoints")
+    pipe.add_argument("--trigger", default="10 minutes", help="processing-time trigger")
+    pipe.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    pipe.add_argument("--console", action="store_true", help="also print updated totals")
     args = parser.parse_args(argv)
 
+    if args.command == "pipeline":
+        return _pipeline(parser, args)
+
     from roomflow.plans.catalog import JOBS
 
     if args.command == "list":
@@ -46,5 +59,39 @@ def main(argv=None) -> int:
     return 0
 
 
+def _pipeline(parser, args) -> int:
+    from pyspark.sql import SparkSession
+
+    from roomflow.session import use_utc
+    from roomflow.sources.kafka import kafka_stream
+    from roomflow.streaming import jobs
+
+    spark = use_utc(SparkSession.builder.appName("roomflow pipeline").getOrCreate())
+    if args.topic:
+        if not args.servers:
+            parser.error("--topic needs --servers")
+        messages = kafka_stream(spark, args.servers, args.topic)
+    else:
+        messages = jobs.message_stream(spark, args.source_dir, recursiveFileLookup="true")
+    store = args.store.rstrip("/")
+    handles = jobs.start_pipeline(
+        messages,
+        {
+            "archive_path": f"{store}/raw_events",
+            "archive_checkpoint": f"{store}/_checkpoints/raw_events",
+            "changelog_path": f"{store}/city_stats",
+            "changelog_checkpoint": f"{store}/_checkpoints/city_stats",
+            "console": args.console,
+            "trigger": {"availableNow": True} if args.available_now else {"processingTime": args.trigger},
+        },
+    )
+    if args.available_now:
+        for q in handles.values():
+            q.awaitTermination()
+    else:
+        spark.streams.awaitAnyTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
