@@ -1,11 +1,11 @@
 """Per-destination, per-user, per-hotel and per-product aggregates.
 
-All of them are single-pass hash aggregates: Spark combines each partition's
+All of them are single-scan hash aggregates: Spark combines each partition's
 rows before the shuffle, so a hot destination or the shared guest account
 costs no more than any other key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomflow.functions.parsing import money
@@ -118,20 +118,22 @@ def hotel_view_counts(events: DataFrame) -> DataFrame:
 
 def payment_method_mix(events: DataFrame) -> DataFrame:
     """Per payment method: payment events, sessions choosing it, and how many
-    of those sessions booked anywhere."""
-    payments = (
-        events.where(F.col("event_type") == ADD_PAYMENT)
-        .groupBy("payment_method", "session_id")
+    of those sessions booked anywhere.
+
+    One scan: payment and booking rows are counted per (session, method or
+    booking), a window over each session's few resulting rows marks the
+    sessions that booked, and a last aggregate sums per method.
+    """
+    is_pay = F.col("event_type") == ADD_PAYMENT
+    per_session = (
+        events.where(is_pay | (F.col("event_type") == BOOKING))
+        .groupBy("session_id", is_pay.alias("_pay"), F.when(is_pay, F.col("payment_method")).alias("payment_method"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    booked = (
-        events.where((F.col("event_type") == BOOKING) & F.col("session_id").isNotNull())
-        .select("session_id")
-        .distinct()
-        .withColumn("booked", F.lit(True))
-    )
+    booked = F.max(~F.col("_pay")).over(Window.partitionBy("session_id"))
     return (
-        payments.join(booked, "session_id", "left")
+        per_session.withColumn("booked", booked)
+        .where(F.col("_pay"))
         .groupBy("payment_method")
         .agg(
             F.sum("n").cast("bigint").alias("events"),
