@@ -94,3 +94,17 @@ def test_two_decimals_is_display_only(spark):
 
     row = spark.range(1).select(two_decimals(F.lit(9.666666)).alias("t"), F.lit(9.666666).alias("v")).first()
     assert row.t == "9.67" and row.v == 9.666666
+
+
+def test_top_k_and_empty_ranges(spark):
+    ev = _events(spark)
+    top = [tuple(r) for r in reports.top_destinations(ev, "booking", *DAY, k=5).collect()]
+    assert top == [(1, "Paris", 2), (2, "Rome", 2), (3, "Tokyo", 1)]
+    assert reports.top_destinations(ev, "booking", "2030-01-01 00:00:00", "2030-01-01 23:59:59").count() == 0
+    assert reports.top_destination(ev, "search", "2030-01-01 00:00:00", "2030-01-01 23:59:59").count() == 0
+
+
+def test_sales_rank_orders_by_cents_then_bookings_then_name(spark):
+    ev = _events(spark)
+    ranked = [tuple(r) for r in reports.destination_sales_rank(ev, "2025-06-13 00:00:00", "2025-06-13 23:59:59.999999").collect()]
+    assert ranked == [(1, "Rome", 2, 200.0), (2, "Paris", 2, 150.5), (3, "Tokyo", 2, 30.0)]
