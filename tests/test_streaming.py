@@ -258,3 +258,18 @@ def test_fanout_starts_three_queries_from_one_source(spark, scratch_dir):
         # One trigger takes every row, so nothing is late.
         [("09:30", "Paris", 2, 1, 100.0), ("10:20", "Paris", 0, 3, 1059.5), ("11:10", "Rome", 1, 0, 0.0), ("12:00", "Rome", 1, 0, 0.0)]
     )
+
+
+def test_merge_is_idempotent_and_ignores_older_batches(spark):
+    from datetime import datetime as dt
+
+    schema = "batch_id long, time timestamp, destination_name string, search_volume long, bookings_volume long, sales_volume double"
+    t1, t2 = dt(2026, 3, 5, 10, 0), dt(2026, 3, 5, 10, 50)
+    b1 = spark.createDataFrame([(1, t1, "Paris", 1, 0, 0.0), (1, t2, "Rome", 2, 1, 50.0)], schema)
+    b2 = spark.createDataFrame([(2, t1, "Paris", 3, 1, 20.0)], schema)
+    current = cl.merge_current(b1.limit(0), b1)
+    current = cl.merge_current(current, b2)
+    want = sorted(map(tuple, current.collect()))
+    assert want == [(1, t2, "Rome", 2, 1, 50.0), (2, t1, "Paris", 3, 1, 20.0)]
+    assert sorted(map(tuple, cl.merge_current(current, b2).collect())) == want
+    assert sorted(map(tuple, cl.merge_current(current, b1).collect())) == want
