@@ -105,11 +105,19 @@ def start_raw_archive(
     return _trigger(writer, trigger).start()
 
 
-def start_console(events: DataFrame, trigger=None, window: str = WINDOW, watermark: str = WATERMARK) -> StreamingQuery:
-    """Debug sink: print each trigger's updated window totals, untruncated.
-    It keeps no checkpoint of its own, so it restarts from the source's start."""
+def start_console(
+    events: DataFrame, trigger=None, window: str = WINDOW, watermark: str = WATERMARK, rows: int = 20
+) -> StreamingQuery:
+    """Debug sink: print each trigger's updated window totals, untruncated
+    (up to ``rows`` rows per trigger).  It keeps no checkpoint of its own, so
+    it restarts from the source's start."""
     stats = destination_stats(events, window=window, watermark=watermark)
-    writer = stats.writeStream.outputMode("update").format("console").option("truncate", False)
+    writer = (
+        stats.writeStream.outputMode("update")
+        .format("console")
+        .option("truncate", False)
+        .option("numRows", rows)
+    )
     return _trigger(writer, trigger).start()
 
 
