@@ -39,7 +39,7 @@ _SPELLED = "|".join(SPELLED)
 _look = re.compile(f"[{re.escape(''.join(LOOKALIKES))}{INVISIBLE}]")
 _number_words = re.compile(rf"\b(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED}))" + r"{6,}\b", re.I)
 _number_word = re.compile(rf"({_SPELLED})[\s-]*", re.I)
-_at_or_dot = re.compile(r"\s*[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|\s+(?:(at)(?=\s+[a-z0-9-]+\s+dot\s+[a-z])|dot(?=\s+[a-z]{2,}\b))\s+", re.I)
+_at_or_dot = re.compile(r"\s*[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|\s+(?:(at)(?=\s+(?!(?:the|a|an|this|that|your|our|my)\b)[a-z0-9-]+\s+dot\s+[a-z])|dot(?=\s+[a-z]{2,}\b))\s+", re.I)
 
 
 def luhn(digits: str) -> bool:
