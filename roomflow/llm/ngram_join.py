@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from roomflow.llm.components import components
 from roomflow.llm.storage import stored
-from roomflow.llm.words import mix, pack, read_table, slices, unpack, word_hashes
+from roomflow.llm.words import NO_ID, mix, pack, read_table, slices, unpack, word_hashes
 
 #: Words of an n-gram, and the least similarity of linked texts in percent.
 WORDS, PERCENT = 5, 75
@@ -264,9 +264,10 @@ def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFra
 
     Returns the id column (unique whole numbers), n_shingles (distinct n-grams of the
     text) and component_id, the lowest id that links lead to. Null texts and texts
-    without words have no n-grams and link with nothing. Other columns are not read.
+    without words have no n-grams and link with nothing. Ids should be unique; rows
+    with the same or no id count as one node. Other columns are not read.
     """
-    rows = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = texts.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = BUCKETS * (1 + size // BUCKETS_BYTES)
     chunks = stored(rows.mapInArrow(_chunks(buckets), _CHUNK_SCHEMA), "text-grams")
@@ -285,7 +286,7 @@ def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFra
     links = _linked(alone.join(blocks.withColumnsRenamed({"node": "id", "component": "block"}), "id"))
     joined = components(links.union(same.select("id", "same")))
     found = sets.select("id", F.col("n").alias("n_shingles")).join(joined.withColumnsRenamed({"node": "id", "component": "joined"}), "id", "left")
-    return found.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("joined", "id").alias("component_id"))
+    return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_column), "n_shingles", F.nullif(F.coalesce("joined", "id"), F.lit(NO_ID)).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomflow.llm.components import components
 from roomflow.llm.storage import stored
-from roomflow.llm.words import read_table
+from roomflow.llm.words import NO_ID, read_table
 
 #: Vectors that centres and codebooks are fitted on, at most; all vectors are indexed.
 SAMPLE = 20_000
@@ -144,7 +144,7 @@ def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosi
     of another length than most, or hold a null or non-finite number link with nothing.
     Equal vectors are compared once and count each. Other columns are not read.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    rows = vectors.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(vector_column).alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     length = rows.where(sound).agg(F.mode(F.size("vector"))).first()[0]
     if length is None:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 #: Text bytes that a worker turns into numpy arrays at a time; the arrays take about 30 times as much.
 BLOCK_BYTES = 4 << 20
 
+#: Stands for a null id while rows are numbers in arrays.
+NO_ID = -(1 << 63)
+
 _SEED = np.random.default_rng(20_240_229)
 _LETTERS = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
