@@ -118,14 +118,16 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, bool]]:
-    """All personal data of a text in order of place: kind, start, end, and whether undisguised."""
+    """All personal data of a text in order of place: kind, start, end, and whether undisguised.
+
+    A disguised span may reach further than an undisguised one inside it; both stay.
+    """
     if not text:
         return []
     plain = plain_spans(text)
-    held = [(k, a, b) for k, a, b in plain]
     out = [(k, a, b, True) for k, a, b in plain]
     for kind, start, end in disguised_spans(text):
-        if not any(k == kind and a < end and start < b for k, a, b in held):
+        if not any(k == kind and a <= start and end <= b for k, a, b in plain):
             out.append((kind, start, end, False))
     return sorted(out, key=lambda s: (s[1], s[0], s[2]))
 
