@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from roomflow.functions.time import MICROS_PER_DAY, micros_between
 
 # Event time: yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 # Stay date: yyyy-MM-dd, then optionally T or a space and HH:mm, then
 # optionally :ss and a fraction of 1 to 6 digits.
-STAY_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+STAY_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?\z"
 
 # Decimal text such as 361.5, -2 or 1.0E3; NaN and Infinity are not numbers here.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -49,10 +49,26 @@ def decimal_number(text) -> Column:
 
 
 def money(amount) -> Column:
-    """An amount as an exact decimal, for order-independent sums."""
+    """An amount as an exact decimal, for order-independent sums; null from 10^12 on."""
     return _col(amount).try_cast(MONEY_TYPE)
 
 
+def large_money(amount) -> Column:
+    """An amount that ``money`` cannot hold, as a double."""
+    return F.when(money(amount).isNull(), _col(amount).cast("double"))
+
+
+def money_total(exact, large) -> Column:
+    """The sum of both kinds of amounts as a double; null when there are none."""
+    exact, large = _col(exact).cast("double"), _col(large)
+    return F.coalesce(exact + large, exact, large)
+
+
+def money_sum(amount) -> Column:
+    """The sum of all amounts: exact where decimals hold them, plus the larger ones."""
+    return money_total(F.sum(money(amount)), F.sum(large_money(amount)))
+
+
 def stay_instant(text) -> Column:
     """Parse a stay date or date-time strictly; ``2026-4-9`` and ``TBD`` give null."""
     text = _col(text)

@@ -16,7 +16,7 @@ time span covered, not with the data volume; joins against it are small.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.parsing import money
+from roomflow.functions.parsing import large_money, money, money_total
 from roomflow.functions.time import parse_duration_micros
 from roomflow.operators.metrics import counted_events
 from roomflow.schema import BOOKING, SEARCH, TRIGGER, WATERMARK, WINDOW
@@ -84,6 +84,7 @@ def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WAT
             F.count_if(F.col("event_type") == SEARCH).alias("_s"),
             F.count_if(is_booking).alias("_b"),
             F.sum(F.when(is_booking, money("total_price"))).alias("_v"),
+            F.sum(F.when(is_booking, large_money("total_price"))).alias("_w"),
         )
     )
     running = Window.partitionBy("time", "location").orderBy("batch_id").rowsBetween(
@@ -95,7 +96,7 @@ def stats_changelog(events: DataFrame, trigger=TRIGGER, window=WINDOW, delay=WAT
         F.col("location").alias("destination_name"),
         F.sum("_s").over(running).cast("bigint").alias("search_volume"),
         F.sum("_b").over(running).cast("bigint").alias("bookings_volume"),
-        F.coalesce(F.sum("_v").over(running).cast("double"), F.lit(0.0)).alias("sales_volume"),
+        F.coalesce(money_total(F.sum("_v").over(running), F.sum("_w").over(running)), F.lit(0.0)).alias("sales_volume"),
     )
 
 

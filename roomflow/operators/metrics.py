@@ -8,16 +8,16 @@ costs no more than any other key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.parsing import money
+from roomflow.functions.parsing import money_sum
 from roomflow.functions.time import seconds_between
 from roomflow.operators.normalize import with_present
 from roomflow.schema import ADD_PAYMENT, ADD_TO_CART, BOOKING, SEARCH, VIEW_HOTEL, WINDOW
 
 
 def _sales(is_booking, amount="total_price"):
-    """Exact sum of booking amounts, as a double, 0.0 when there is none."""
+    """Sum of booking amounts, as a double, 0.0 when there is none."""
     return F.coalesce(
-        F.sum(F.when(is_booking, money(amount))).cast("double"), F.lit(0.0)
+        money_sum(F.when(is_booking, F.col(amount))), F.lit(0.0)
     )
 
 
@@ -94,7 +94,7 @@ def room_type_prices(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("carts"),
             F.count("price").alias("priced"),
-            (F.sum(money("price")).cast("double") / F.count("price")).alias("avg_price"),
+            (money_sum("price") / F.count("price")).alias("avg_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )

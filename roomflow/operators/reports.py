@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.parsing import money, stay_days, stay_instant
+from roomflow.functions.parsing import money_sum, stay_days, stay_instant
 from roomflow.functions.time import MICROS_PER_DAY, micros_between
 from roomflow.operators.normalize import in_range, with_present
 from roomflow.schema import BOOKING, SEARCH
@@ -84,7 +84,7 @@ def destination_sales_rank(events: DataFrame, start, end) -> DataFrame:
     )
     per_city = bookings.groupBy("location").agg(
         F.count(F.lit(1)).alias("bookings"),
-        F.coalesce(F.sum(money("total_price")).cast("double"), F.lit(0.0)).alias("sales"),
+        F.coalesce(money_sum("total_price"), F.lit(0.0)).alias("sales"),
     )
     order = Window.orderBy(F.desc(F.round("sales", 2)), F.desc("bookings"), F.asc("location"))
     return per_city.select(
@@ -132,6 +132,6 @@ def stats_for_range(current: DataFrame, start, end) -> DataFrame:
         .agg(
             F.sum("search_volume").cast("bigint").alias("search_volume"),
             F.sum("bookings_volume").cast("bigint").alias("bookings_volume"),
-            F.sum(money("sales_volume")).cast("double").alias("sales_volume"),
+            money_sum("sales_volume").alias("sales_volume"),
         )
     )

@@ -5,6 +5,7 @@ Each run drains everything available (``availableNow``) and stops; in
 production the same start functions run on the 10-minute trigger.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from roomflow.operators import reports as rp
 from roomflow.operators.messages import write_quarantine
 from roomflow.plans.common import DEFAULT_END, DEFAULT_START, MESSAGES, messages
 from roomflow.schema import BOOKING, SEARCH
-from roomflow.session import new_run_dir, use_utc
+from roomflow.session import new_run_dir, shared_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
-from roomflow.sources.tables import read_table, spread
+from roomflow.sources.tables import table_path
 from roomflow.streaming import jobs
 
 log = logging.getLogger(__name__)
@@ -27,36 +28,30 @@ STATS_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume",
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The message table as a stream.  When its files split into fewer scan
-    tasks than the cluster has cores (a small table in a few row groups), each
-    micro-batch is spread before parsing, as the batch jobs do."""
+    """The message table as a stream, whether it is one file or a folder of files."""
     use_utc(spark)
-    stream = jobs.message_stream(spark, base_dir, pathGlobFilter=f"{MESSAGES}.parquet")
-    table = read_table(spark, base_dir, MESSAGES)
-    if spread(table) is not table:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return jobs.message_stream(spark, table_path(base_dir, MESSAGES))
 
 
-def run_raw_archive(spark: SparkSession, base_dir: str) -> str:
-    """Drain the topic into a fresh raw archive; returns its path."""
-    run = new_run_dir(spark, "raw-archive")
+def run_raw_archive(spark: SparkSession, base_dir: str, run: str | None = None) -> str:
+    """Drain the topic into a raw archive, by default a fresh one; returns its path.
+
+    ``run`` names the folder of an earlier archive and its checkpoint, which then
+    gets the new messages only."""
+    run = run or new_run_dir(spark, "raw-archive")
     events = jobs.event_stream(_source(spark, base_dir))
     q = jobs.start_raw_archive(events, f"{run}/archive", f"{run}/checkpoint", DRAIN)
     q.awaitTermination()
     return f"{run}/archive"
 
 
-_ARCHIVES: dict[tuple[str, str], str] = {}
-
-
-def stored_archive(spark: SparkSession, base_dir: str) -> str:
-    """The raw archive of a topic, written once per application and reused
-    by the report jobs, which read stored events rather than the topic."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _ARCHIVES:
-        _ARCHIVES[key] = run_raw_archive(spark, base_dir)
-    return _ARCHIVES[key]
+def stored_archive(spark: SparkSession, base_dir: str, archive: str | None = None) -> str:
+    """The archive that a report reads: the one at ``archive``, as it is, or the
+    lasting archive of the topic in ``base_dir`` after adding its new messages."""
+    if archive:
+        return archive
+    topic = hashlib.sha256(f"{base_dir.rstrip('/')}".encode()).hexdigest()[:16]
+    return run_raw_archive(spark, base_dir, f"{shared_dir(spark)}/archives/{topic}")
 
 
 def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,26 +59,26 @@ def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archive(spark, run_raw_archive(spark, base_dir))
 
 
-def archive_scan_by_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def archive_scan_by_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, archive=None) -> DataFrame:
     """Archived events of an event-time range, read by date partition."""
-    return archive_scan(spark, stored_archive(spark, base_dir), start, end)
+    return archive_scan(spark, stored_archive(spark, base_dir, archive), start, end)
 
 
-def report_top_booking_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def report_top_booking_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, archive=None) -> DataFrame:
     """Report job: the destination with most bookings in a range, from the archive."""
-    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir, archive), start, end)
     return rp.top_destination(archived, BOOKING, start, end)
 
 
-def report_top_search_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def report_top_search_city(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, archive=None) -> DataFrame:
     """Report job: the destination with most searches in a range, from the archive."""
-    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir, archive), start, end)
     return rp.top_destination(archived, SEARCH, start, end)
 
 
-def report_average_stay(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def report_average_stay(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, archive=None) -> DataFrame:
     """Report job: mean stay per destination over bookings made in a range."""
-    archived = archive_scan(spark, stored_archive(spark, base_dir), start, end)
+    archived = archive_scan(spark, stored_archive(spark, base_dir, archive), start, end)
     return rp.average_stay(archived, start, end)
 
 

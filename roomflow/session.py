@@ -18,8 +18,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, stream checkpoints and exports below it, so
     every executor sees them and they survive the loss of any one machine.
-    When the setting is absent, a folder inside the session's warehouse
-    directory (where its tables live) is used instead.
+    Without the setting, a local session uses a folder inside its warehouse
+    directory; on a cluster that could be one machine's disk, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         CHECKPOINT_DIR_KEY, None
     )
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_roomflow_checkpoints"
     sc.setCheckpointDir(configured)

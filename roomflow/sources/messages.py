@@ -4,8 +4,8 @@ A message value should be one UTF-8 JSON object holding the sixteen event
 fields.  Numbers may come bare or as quoted text, extra keys such as
 ``adjusted_timestamp`` are ignored, and a value that is null, not UTF-8 or not
 a complete JSON object yields an all-null event instead of an error.  The JSON
-is parsed once per message, against an all-text schema plus a corrupt-record
-column, and the typed fields are derived from that text.
+is parsed once per message, against an all-text schema, and the typed fields
+are derived from that text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +15,16 @@ from pyspark.sql import types as T
 from roomflow.functions.parsing import decimal_number, event_time, integer_number
 from roomflow.schema import EVENT_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_PAYLOAD = "_payload"
+# The key that marks the end of a message while it is parsed.
+_END = "_end"
+_ITEMS = "_items"
 _USABLE = "_usable"
 _TEXT = "_text"
 
 def payload_schema(fields=EVENT_FIELDS) -> T.StructType:
-    """All-text schema of the wanted fields, plus the corrupt-record column."""
+    """All-text schema of the wanted fields, plus the end mark."""
     return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_END, T.StringType())]
     )
 
 
@@ -53,23 +54,30 @@ def _decode(df: DataFrame, text: Column, keep, fields=EVENT_FIELDS) -> DataFrame
     Only ``fields`` are converted; the parser still reads every message
     whole, so a malformed message is detected whichever fields are wanted.
 
+    A parser stops at the end of the first object, so the text is parsed as
+    the first item of an array that ends with a mark: only one complete
+    object gives exactly two items.
+
     The payload is parsed once per message.  Its fields come out of a
-    generator (``inline`` of a one-element array), which filters on them
+    generator (``explode`` of a one-element array), which filters on them
     cannot be pushed below; otherwise Catalyst would inline the JSON parse
     into every pushed-down predicate and parse each message many times.
     """
-    payload = F.from_json(
-        text, payload_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
+    listed = F.concat(F.lit("["), text, F.lit(',{"' + _END + '":"1"}]'))
+    items = F.from_json(listed, T.ArrayType(payload_schema(fields)), {"allowSingleQuotes": "false"})
     kept = [F.col(k[0]).alias(k[1]) if isinstance(k, tuple) else F.col(k) for k in keep]
-    decoded = df.select(*kept, text.alias(_TEXT), F.inline(F.array(payload)))
+    decoded = df.select(*kept, text.alias(_TEXT), F.explode(F.array(items)).alias(_ITEMS))
     usable = (
         F.col(_TEXT).isNotNull()
         & F.coalesce(F.is_valid_utf8(F.col(_TEXT)), F.lit(False))
-        & F.col(_CORRUPT).isNull()
+        & F.coalesce(
+            (F.size(_ITEMS) == 2) & F.get(_ITEMS, F.lit(0)).isNotNull() & (F.get(_ITEMS, F.lit(1))[_END] == "1"),
+            F.lit(False),
+        )
     )
     names = [k[1] if isinstance(k, tuple) else k for k in keep]
-    return decoded.select(*names, *fields, usable.alias(_USABLE))
+    first = F.get(_ITEMS, F.lit(0))
+    return decoded.select(*names, *[first[f].alias(f) for f in fields], usable.alias(_USABLE))
 
 
 def _typed_columns(fields=EVENT_FIELDS) -> list[Column]:

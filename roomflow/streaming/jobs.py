@@ -106,10 +106,10 @@ def start_raw_archive(
 
 
 def start_console(
-    events: DataFrame, trigger=None, window: str = WINDOW, watermark: str = WATERMARK, rows: int = 20
+    events: DataFrame, trigger=None, window: str = WINDOW, watermark: str = WATERMARK, rows: int = 2_000_000_000
 ) -> StreamingQuery:
     """Debug sink: print each trigger's updated window totals, untruncated
-    (up to ``rows`` rows per trigger).  It keeps no checkpoint of its own, so
+    (at most ``rows`` rows per trigger, by default all).  It keeps no checkpoint of its own, so
     it restarts from the source's start."""
     stats = destination_stats(events, window=window, watermark=watermark)
     writer = (
