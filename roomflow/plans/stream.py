@@ -28,9 +28,12 @@ STATS_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume",
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The message table as a stream, whether it is one file or a folder of files."""
+    """The message table as a stream, whether it is one file or a folder of files.
+
+    The path is a pattern that only the table matches: Spark's file stream takes
+    a plain path for a folder and fails on a file."""
     use_utc(spark)
-    return jobs.message_stream(spark, table_path(base_dir, MESSAGES))
+    return jobs.message_stream(spark, table_path(base_dir, MESSAGES)[:-1] + "[t]")
 
 
 def run_raw_archive(spark: SparkSession, base_dir: str, run: str | None = None) -> str:
