@@ -291,13 +291,17 @@ def funnel_by_destination(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
 
 def cart_abandonment(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     """Per destination of a session's last cart event: carted sessions, those
-    that never booked, and the abandonment rate."""
-    ordered = ordered_events(events)
-    is_cart = F.col("event_type") == ADD_TO_CART
-    per_session = ordered.groupBy("session_id").agg(
+    that never booked, and the abandonment rate.
+
+    Cart events need an event time to have a last one; any booking event of the
+    session counts as booked, also one without a usable time.
+    """
+    is_cart = (F.col("event_type") == ADD_TO_CART) & F.col("timestamp").isNotNull()
+    is_booking = F.col("event_type") == BOOKING
+    per_session = events.where(F.col("session_id").isNotNull() & (is_cart | is_booking)).groupBy("session_id").agg(
         F.max_by(F.when(is_cart, F.col("location")), F.when(is_cart, _position(order))).alias("location"),
         F.max(is_cart).alias("carted"),
-        F.max(F.col("event_type") == BOOKING).alias("booked"),
+        F.max(is_booking).alias("booked"),
     )
     return (
         per_session.where(F.col("carted"))

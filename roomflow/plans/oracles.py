@@ -356,10 +356,10 @@ FROM e WHERE session_id IS NOT NULL GROUP BY session_id
 CART_ABANDONMENT_SQL = "WITH " + ORDERED_CTE + """,
 per_session AS (
     SELECT session_id,
-           arg_max(location, ("timestamp", "partition", "offset")) FILTER (WHERE event_type = 'add_to_cart') AS location,
-           bool_or(event_type = 'add_to_cart') AS carted,
-           bool_or(event_type = 'booking') AS booked
-    FROM ordered GROUP BY session_id
+           arg_max(location, ("timestamp", "partition", "offset")) FILTER (WHERE event_type = 'add_to_cart' AND "timestamp" IS NOT NULL) AS location,
+           coalesce(bool_or(event_type = 'add_to_cart' AND "timestamp" IS NOT NULL), false) AS carted,
+           coalesce(bool_or(event_type = 'booking'), false) AS booked
+    FROM e WHERE session_id IS NOT NULL GROUP BY session_id
 )
 SELECT location, count(*) AS carted_sessions, count(*) FILTER (WHERE NOT booked) AS abandoned_sessions,
        count(*) FILTER (WHERE NOT booked) / count(*) AS abandonment_rate

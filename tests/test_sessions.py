@@ -112,10 +112,12 @@ def test_cart_abandonment_uses_last_cart(spark):
         _event(3, "b", "booking"),
         _event(4, "c", "add_to_cart", location=None),
         _event(5, "d", "page_view"),
+        _event(6, "e", "add_to_cart", location="Oslo"),
+        _event(7, "e", "booking", ts=None),
     ]
     got = {r.location: (r.carted_sessions, r.abandoned_sessions, r.abandonment_rate)
            for r in sessions.cart_abandonment(_df(spark, rows)).collect()}
-    assert got == {"Rome": (2, 1, 0.5), None: (1, 1, 1.0)}
+    assert got == {"Rome": (2, 1, 0.5), None: (1, 1, 1.0), "Oslo": (1, 0, 0.0)}
 
 
 def test_summary_and_first_search(spark):
