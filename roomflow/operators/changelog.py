@@ -154,13 +154,3 @@ def latest_stats(changelog: DataFrame) -> DataFrame:
         "_l.sales_volume",
         F.col("_l.batch_id").alias("batch_id"),
     )
-
-
-def merge_current(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge changelog rows into a current-statistics table by key: a new key
-    is inserted, an existing one replaced by a row of a later batch.  Merging a
-    batch again, or an older batch late, changes nothing."""
-    both = current.select(*updates.columns).unionByName(updates)
-    return latest_stats(both).select(
-        "batch_id", "time", "destination_name", "search_volume", "bookings_volume", "sales_volume"
-    )

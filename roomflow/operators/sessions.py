@@ -71,11 +71,12 @@ def session_flows(events: DataFrame) -> DataFrame:
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: user, first and last event time, duration, size,
     searches, bookings and flow class."""
-    per = (
+    # Counting per session and user first leaves few rows, and keeps the text
+    # minimum, which needs sorted input, away from the events.
+    per_user = (
         events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
+        .groupBy("session_id", "user_id")
         .agg(
-            F.min("user_id").alias("user_id"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
             F.count(F.lit(1)).alias("events"),
@@ -83,6 +84,12 @@ def session_summary(events: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == BOOKING).alias("bookings"),
         )
     )
+    per = per_user.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        *[F.sum(c).alias(c) for c in ("events", "searches", "bookings")],
+    )
     return per.select(
         "session_id",
         "user_id",
@@ -222,7 +229,8 @@ def _reached(table: DataFrame, steps) -> list[DataFrame]:
     Matching each step at its earliest occurrence after the previous one is
     optimal, so step k is found with one aggregate (earliest position per
     session, combined map-side) and one join against the sessions that
-    reached step k-1.  No session is gathered into one task, and a very large
+    reached step k-1.  Each step's result is stored, so none is computed
+    twice.  No session is gathered into one task, and a very large
     session is split by the adaptive skew-join handling.
     """
     reached, levels = None, []
@@ -230,7 +238,7 @@ def _reached(table: DataFrame, steps) -> list[DataFrame]:
         hits = table.where(F.col("event_type") == F.lit(step)).select("session_id", "pos")
         if reached is not None:
             hits = hits.join(reached, "session_id").where(F.col("pos") > F.col("mark"))
-        reached = hits.groupBy("session_id").agg(F.min("pos").alias("mark"))
+        reached = materialize(hits.groupBy("session_id").agg(F.min("pos").alias("mark")))
         levels.append(reached)
     return levels
 

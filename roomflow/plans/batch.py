@@ -17,11 +17,13 @@ from roomflow.plans.common import (
     messages,
     sent_events,
 )
+from roomflow.schema import BOOKING, DEFAULT_FUNNEL, SEARCH
+from roomflow.session import new_run_dir
+from roomflow.sources.messages import parse_messages
+from roomflow.streaming import jobs
 
 STAY_FIELDS = ("event_type", "location", "check_in_date", "check_out_date")
 CONTEXT_FIELDS = ("location", "check_in_date", "check_out_date", "num_guests", "hotel_id")
-from roomflow.schema import BOOKING, DEFAULT_FUNNEL, SEARCH
-from roomflow.sources.messages import parse_messages
 
 
 def parse_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,16 +174,30 @@ def latest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.latest_stats(stats_changelog(spark, base_dir)).drop("batch_id")
 
 
+def build_current_stats(spark: SparkSession, base_dir: str) -> str:
+    """Store the changelog and let the merge job bring a current-statistics
+    table in step with it; returns the table's path."""
+    run = new_run_dir(spark, "current-stats")
+    changelog = jobs.with_date(stats_changelog(spark, base_dir))
+    changelog.hint("rebalance", "date").write.partitionBy("date").parquet(f"{run}/changelog")
+    jobs.start_current_stats(
+        spark, f"{run}/changelog", f"{run}/current", f"{run}/checkpoint", {"availableNow": True}
+    ).awaitTermination()
+    return f"{run}/current"
+
+
 def upsert_current_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-statistics table after merging every changelog batch."""
-    changelog = stats_changelog(spark, base_dir)
-    empty = changelog.limit(0)
-    return cl.merge_current(empty, changelog)
+    return jobs.read_current(spark, build_current_stats(spark, base_dir))
+
 
+def stats_for_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, current=None) -> DataFrame:
+    """Destination totals over a range, read from the current statistics.
 
-def stats_for_range(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END):
-    """Destination totals over a range, read from the current statistics."""
-    return rp.stats_for_range(upsert_current_stats(spark, base_dir), start, end)
+    ``current`` is the path of a table that the merge job keeps; without it,
+    one is built from the messages first."""
+    table = jobs.read_current(spark, current or build_current_stats(spark, base_dir))
+    return rp.stats_for_range(table, start, end)
 
 
 def late_dropped_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,5 +209,3 @@ def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trigger: messages, counted and dropped rows, keys updated, watermark in force."""
     sent = messages(spark, base_dir).select(F.col("timestamp").alias("sent_at"))
     return cl.watermark_progress(sent_events(spark, base_dir, fields=WINDOW_FIELDS), sent=sent)
-
-

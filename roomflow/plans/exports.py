@@ -67,12 +67,12 @@ def wire_roundtrip(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) ->
 
 def publish_replay(rows: DataFrame, anchor, path: str, observation_name: str = "replay") -> int:
     """Write the replay as keyless ``(tick, value)`` messages to a folder,
-    range-partitioned and sorted by tick so files and rows follow send order;
-    returns the number of messages written, observed during the write."""
+    range-partitioned and sorted by tick so files and rows follow send order
+    (a busy tick may span several files); returns the number of messages written, observed during the write."""
     ticked = rpl.with_ticks(rpl.rebase_time(rows, anchor), anchor)
     msgs = rpl.replay_messages(ticked)
     sent = Observation(observation_name)
-    ordered = msgs.repartitionByRange("tick").sortWithinPartitions("tick").observe(
+    ordered = msgs.repartitionByRange("tick", F.xxhash64("value")).sortWithinPartitions("tick").observe(
         sent, F.count(F.lit(1)).alias("sent")
     )
     ordered.write.mode("errorifexists").parquet(path)

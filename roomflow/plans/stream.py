@@ -24,7 +24,7 @@ from roomflow.streaming import jobs
 log = logging.getLogger(__name__)
 
 DRAIN = {"availableNow": True}
-STATS_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume", "sales_volume")
+STATS_COLUMNS = jobs.CHANGELOG_COLUMNS
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,10 +99,11 @@ def stream_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_current_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current-statistics table kept by the streaming merge job."""
+    """The current-statistics table kept by the merge job that follows the streamed changelog."""
     run = new_run_dir(spark, "current-stats")
     events = jobs.event_stream(_source(spark, base_dir), keep=(), fields=jobs.STATS_FIELDS)
-    q = jobs.start_current_stats(events, f"{run}/current", f"{run}/checkpoint", DRAIN)
+    jobs.start_destination_stats(events, f"{run}/changelog", f"{run}/checkpoint", DRAIN).awaitTermination()
+    q = jobs.start_current_stats(spark, f"{run}/changelog", f"{run}/current", f"{run}/merge-checkpoint", DRAIN)
     q.awaitTermination()
     return jobs.read_current(spark, f"{run}/current")
 

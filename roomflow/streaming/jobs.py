@@ -3,25 +3,31 @@
 Each durable job has its own checkpoint, so it can stop and resume without
 losing or repeating a batch.  Sinks are idempotent per batch: the changelog
 and the count tables overwrite their ``batch_id`` partition, the archive uses
-the file sink's commit log, and the current-statistics merge writes a new
-snapshot per trigger holding the row of the latest batch per key.
+the file sink's commit log, and the current-statistics table is rebuilt from
+the changelog for the dates that a trigger touches.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomflow.operators.changelog import merge_current
+from roomflow.operators.changelog import latest_stats
 from roomflow.operators.messages import partition_progress
 from roomflow.operators.metrics import destination_stats
 from roomflow.operators.normalize import normalize_event_types
 from roomflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
-from roomflow.session import materialize
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.sources.messages import NOT_JSON, NULL_VALUE, parse_messages, with_outcome
 
 PROCESSING_TRIGGER = {"processingTime": TRIGGER}
 
+CHANGELOG_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume", "sales_volume")
+CHANGELOG_SCHEMA = (
+    "time timestamp, destination_name string, search_volume long, bookings_volume long, sales_volume double, "
+    "date date, batch_id long"
+)
+
 
 def message_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Stream topic records copied to files (one record per row, Kafka columns)."""
@@ -42,16 +48,29 @@ def _trigger(writer, trigger):
     return writer.trigger(**(trigger or PROCESSING_TRIGGER))
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Write ``df`` in place of the partitions that it has rows for; others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     """Replace the ``batch_id`` partition of a table with ``df``; a retried
     batch rewrites the same partition instead of adding rows."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    _replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *by, "batch_id")
+
+
+def with_date(stats: DataFrame) -> DataFrame:
+    """Add the date of each window, by which the statistics tables are stored."""
+    return stats.withColumn("date", F.to_date("time"))
+
+
+def _has_later_batches(spark: SparkSession, path: str) -> bool:
+    try:
+        return not read_changelog(spark, path).where(F.col("batch_id") > 0).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def start_destination_stats(
@@ -64,11 +83,17 @@ def start_destination_stats(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Windowed destination statistics in update mode; each trigger appends
-    its updated rows, tagged with ``batch_id``, to the changelog table."""
+    its updated rows, tagged with ``batch_id``, to the changelog table.
+
+    A changelog belongs to one checkpoint, whose batch numbers order its rows.
+    A new checkpoint would number them from 0 again, below the rows there, so
+    it needs a new changelog folder; on an old one the stream fails."""
     stats = destination_stats(events, window=window, watermark=watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, changelog_path, batch_id)
+        if batch_id == 0 and _has_later_batches(batch.sparkSession, changelog_path):
+            raise ValueError(f"{changelog_path} holds the changelog of another checkpoint; use a new folder")
+        _write_batch_partition(with_date(batch), changelog_path, batch_id, "date")
 
     writer = stats.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if query_name:
@@ -121,72 +146,36 @@ def start_console(
     return _trigger(writer, trigger).start()
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def current_versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete snapshot versions of a current-statistics table, ascending."""
-    jvm, root, fs = _hadoop(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+def read_changelog(spark: SparkSession, path: str) -> DataFrame:
+    """The changelog table with its partition columns ``date`` and ``batch_id``."""
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(path)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot of a current-statistics table, or None."""
-    versions = current_versions(spark, path)
-    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current-statistics table: one row per window and destination."""
+    return spark.read.schema(CHANGELOG_SCHEMA).parquet(path).select("batch_id", *CHANGELOG_COLUMNS)
 
 
 def start_current_stats(
-    events: DataFrame,
-    current_path: str,
-    checkpoint: str,
-    trigger=None,
-    window: str = WINDOW,
-    watermark: str = WATERMARK,
+    spark: SparkSession, changelog_path: str, current_path: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:
-    """Keep a current-statistics table, merging each trigger's updated rows by
-    (window, destination).
-
-    Trigger b reads the newest complete snapshot, keeps the row of the latest
-    batch per key, and writes snapshot ``version=b``; readers take the newest
-    snapshot with a ``_SUCCESS`` marker.  A trigger that fails part way leaves
-    the previous snapshot intact, and retrying a batch changes nothing.  Each
-    run removes the snapshots it wrote itself once two newer ones exist.
+    """Follow a changelog table and keep the current-statistics table in step.
+
+    Each trigger looks which dates the new changelog rows touch and writes those
+    dates anew: per window and destination the row of the latest batch.  The
+    rows come from the changelog, not from the table itself, so a retried
+    trigger, an older batch that arrives late, or a new checkpoint on an
+    existing table all lead to the same table.  While a date is replaced, a
+    reader may miss it for a moment.
     """
-    stats = destination_stats(events, window=window, watermark=watermark)
-    spark = events.sparkSession
-    written: list[int] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "time",
-            "destination_name",
-            "search_volume",
-            "bookings_volume",
-            "sales_volume",
-        )
-        current = read_current(spark, current_path)
-        merged = materialize(merge_current(current if current is not None else updates.limit(0), updates))
-        merged.write.mode("overwrite").parquet(f"{current_path}/version={batch_id}")
-        written.append(batch_id)
-        jvm, root, fs = _hadoop(spark, current_path)
-        for old in [v for v in written[:-2] if v < batch_id]:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"version={old}"), True)
-            written.remove(old)
-
-    writer = stats.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        dates = [r["date"] for r in batch.select("date").distinct().collect()]
+        touched = read_changelog(batch.sparkSession, changelog_path).where(F.col("date").isin(dates))
+        _replace_partitions(with_date(latest_stats(touched)).hint("rebalance", "date"), current_path, "date")
+
+    changes = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(changelog_path)
+    return _trigger(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_message_count(messages: DataFrame, counts_path: str, checkpoint: str, trigger=None) -> StreamingQuery:

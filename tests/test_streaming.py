@@ -7,6 +7,8 @@ results and against the batch changelog model run on the same schedule.
 
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roomflow.operators import changelog as cl
@@ -137,22 +139,33 @@ def test_raw_archive_keeps_every_message(spark, scratch_dir):
     assert spark.read.parquet(f"{run}/archive").count() == 9
 
 
+def _merge(spark, run, checkpoint="merge-cp"):
+    jobs.start_current_stats(
+        spark, f"{run}/changelog", f"{run}/current", f"{run}/{checkpoint}", {"availableNow": True}
+    ).awaitTermination()
+    return jobs.read_current(spark, f"{run}/current")
+
+
 def test_current_stats_merge_equals_latest(spark, scratch_dir):
     source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
-    q = None
-    for step in range(len(STEPS)):
-        _write_step(spark, source, step)
-        if q is None:
-            q = jobs.start_current_stats(
-                jobs.event_stream(_stream(spark, source)), f"{run}/current", f"{run}/cp",
-                {"processingTime": "0 seconds"},
-            )
-        q.processAllAvailable()
-    q.stop()
-    current = jobs.read_current(spark, f"{run}/current")
-    assert _rows(current) == sorted([EXPECTED_CHANGELOG[i] for i in (0, 2, 3, 4)])
-    assert current.count() == 4
-    assert len(jobs.current_versions(spark, f"{run}/current")) <= 3
+    _run_steps(spark, source, run, range(3))
+    assert _rows(_merge(spark, run)) == sorted(EXPECTED_CHANGELOG[:3])
+    _run_steps(spark, source, run, range(3, len(STEPS)))
+    want = sorted([EXPECTED_CHANGELOG[i] for i in (0, 2, 3, 4)])
+    assert _rows(_merge(spark, run)) == want
+    # Neither a run without news nor a new checkpoint on the old table changes it.
+    assert _rows(_merge(spark, run)) == want
+    assert _rows(_merge(spark, run, "another-cp")) == want
+
+
+def test_changelog_refuses_another_checkpoint(spark, scratch_dir):
+    source, run = f"{scratch_dir}/source", f"{scratch_dir}/run"
+    _run_steps(spark, source, run, range(2))
+    events = jobs.event_stream(_stream(spark, source))
+    q = jobs.start_destination_stats(events, f"{run}/changelog", f"{run}/new-cp", {"availableNow": True})
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        q.awaitTermination()
+    assert _rows(spark.read.parquet(f"{run}/changelog")) == sorted(EXPECTED_CHANGELOG[:2])
 
 
 def test_backfill_resumes_from_saved_progress(spark, scratch_dir):
@@ -260,16 +273,13 @@ def test_fanout_starts_three_queries_from_one_source(spark, scratch_dir):
     )
 
 
-def test_merge_is_idempotent_and_ignores_older_batches(spark):
-    from datetime import datetime as dt
-
-    schema = "batch_id long, time timestamp, destination_name string, search_volume long, bookings_volume long, sales_volume double"
-    t1, t2 = dt(2026, 3, 5, 10, 0), dt(2026, 3, 5, 10, 50)
-    b1 = spark.createDataFrame([(1, t1, "Paris", 1, 0, 0.0), (1, t2, "Rome", 2, 1, 50.0)], schema)
-    b2 = spark.createDataFrame([(2, t1, "Paris", 3, 1, 20.0)], schema)
-    current = cl.merge_current(b1.limit(0), b1)
-    current = cl.merge_current(current, b2)
-    want = sorted(map(tuple, current.collect()))
-    assert want == [(1, t2, "Rome", 2, 1, 50.0), (2, t1, "Paris", 3, 1, 20.0)]
-    assert sorted(map(tuple, cl.merge_current(current, b2).collect())) == want
-    assert sorted(map(tuple, cl.merge_current(current, b1).collect())) == want
+def test_merge_is_idempotent_and_ignores_older_batches(spark, scratch_dir):
+    t1, t2 = datetime(2026, 3, 5, 10, 0), datetime(2026, 3, 5, 10, 50)
+    b1 = [(t1, "Paris", 1, 0, 0.0, t1.date(), 1), (t2, "Rome", 2, 1, 50.0, t1.date(), 1)]
+    b2 = [(t1, "Paris", 3, 1, 20.0, t1.date(), 2)]
+    want = [(1, t2, "Rome", 2, 1, 50.0), (2, t1, "Paris", 3, 1, 20.0)]
+    # The later batch arrives first, then both again.
+    for rows, expected in ((b2, want[1:]), (b1, want), (b2, want), (b1, want)):
+        changes = spark.createDataFrame(rows, jobs.CHANGELOG_SCHEMA)
+        changes.write.mode("append").partitionBy("date").parquet(f"{scratch_dir}/changelog")
+        assert sorted(map(tuple, _merge(spark, scratch_dir).collect())) == expected
