@@ -29,6 +29,8 @@ def main(argv=None) -> int:
     source.add_argument("--topic", help="Kafka topic (with --servers)")
     source.add_argument("--source-dir", help="folder of topic records copied to Parquet files")
     pipe.add_argument("--servers", help="Kafka bootstrap servers")
+    pipe.add_argument("--starting", default="latest", help="where a new Kafka stream starts: latest, earliest or offsets as JSON")
+    pipe.add_argument("--max-offsets", type=int, help="Kafka messages per trigger at most; the rest follow in later ones")
     pipe.add_argument("--store", required=True, help="folder for raw_events, city_stats and checkpoints")
     pipe.add_argument("--trigger", default="10 minutes", help="processing-time trigger")
     pipe.add_argument("--available-now", action="store_true", help="process what is there, then stop")
@@ -70,9 +72,11 @@ def _pipeline(parser, args) -> int:
     if args.topic:
         if not args.servers:
             parser.error("--topic needs --servers")
-        messages = kafka_stream(spark, args.servers, args.topic)
+        limit = {"maxOffsetsPerTrigger": args.max_offsets} if args.max_offsets else {}
+        messages = kafka_stream(spark, args.servers, args.topic, args.starting, **limit)
     else:
         messages = jobs.message_stream(spark, args.source_dir, recursiveFileLookup="true")
+    spark.streams.addListener(jobs.LateRows())
     store = args.store.rstrip("/")
     handles = jobs.start_pipeline(
         messages,

@@ -7,10 +7,12 @@ the file sink's commit log, and the current-statistics table is rebuilt from
 the changelog for the dates that a trigger touches.
 """
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from roomflow.operators.changelog import latest_stats
 from roomflow.operators.messages import partition_progress
@@ -20,6 +22,8 @@ from roomflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WI
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.sources.messages import NOT_JSON, NULL_VALUE, parse_messages, with_outcome
 
+log = logging.getLogger(__name__)
+
 PROCESSING_TRIGGER = {"processingTime": TRIGGER}
 
 CHANGELOG_COLUMNS = ("time", "destination_name", "search_volume", "bookings_volume", "sales_volume")
@@ -245,9 +249,33 @@ def progress_rows(query: StreamingQuery) -> list[tuple]:
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent
-    progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    progress reports; Spark keeps the last 100.  ``LateRows`` counts all."""
+    return sum(dropped for _, _, dropped, _ in progress_rows(query))
+
+
+class LateRows(StreamingQueryListener):
+    """Counts the rows that streams drop as late, from their first trigger on.
+
+    Register it with ``spark.streams.addListener`` before the streams start.
+    ``totals`` holds one count per run of a query, by its ``runId``; reports
+    arrive shortly after their trigger ends.
+    """
+
+    def __init__(self) -> None:
+        self.totals: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.totals[str(event.runId)] = 0
+
+    def onQueryProgress(self, event) -> None:
+        run = str(event.progress.runId)
+        dropped = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        self.totals[run] = self.totals.get(run, 0) + dropped
+        if dropped:
+            log.warning("stream %s: %d late rows dropped, %d in all", run, dropped, self.totals[run])
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass

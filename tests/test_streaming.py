@@ -5,6 +5,7 @@ the triggers are known.  The real stream is checked against hand-worked
 results and against the batch changelog model run on the same schedule.
 """
 
+import time
 from datetime import datetime
 
 import pytest
@@ -99,6 +100,21 @@ def test_micro_batches_follow_the_watermark(spark, scratch_dir):
     assert latest == sorted([EXPECTED_CHANGELOG[i] for i in (0, 2, 3, 4)])
 
 
+def test_late_rows_are_counted_beyond_the_reports_that_spark_keeps(spark, scratch_dir):
+    late, kept = jobs.LateRows(), "spark.sql.streaming.numRecentProgressUpdates"
+    spark.streams.addListener(late)
+    spark.conf.set(kept, 1)
+    try:
+        _run_steps(spark, f"{scratch_dir}/source", f"{scratch_dir}/run", range(len(STEPS)))
+        waited = time.monotonic() + 30
+        while list(late.totals.values()) != [2] and time.monotonic() < waited:
+            time.sleep(0.1)
+    finally:
+        spark.conf.unset(kept)
+        spark.streams.removeListener(late)
+    assert list(late.totals.values()) == [2]
+
+
 def test_batch_model_matches_the_stream(spark):
     rows = [r for step in range(len(STEPS)) for r in _step_rows(step)]
     msgs = spark.createDataFrame(rows, MESSAGE_SCHEMA)
