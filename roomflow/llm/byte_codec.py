@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from roomflow.llm.pieces import PieceCache, split_pieces
 from roomflow.llm.words import read_table, slices
 
-#: Text bytes whose new words are merged together; more words share the cost of each rank.
-TEXT_BYTES = 12 << 20
+#: Text bytes whose new words are merged together: more share the cost of each rank but take more memory.
+TEXT_BYTES = 5 << 20
 
 
 class RankQueue:
