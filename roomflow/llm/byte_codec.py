@@ -22,7 +22,7 @@ from roomflow.llm.pieces import PieceCache, split_pieces
 from roomflow.llm.words import read_table, slices
 
 #: Text bytes whose new words are merged together: more share the cost of each rank but take more memory.
-TEXT_BYTES = 5 << 20
+TEXT_BYTES = 3 << 20
 
 
 class RankQueue:
