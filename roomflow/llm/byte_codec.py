@@ -8,7 +8,6 @@ looking for the first set bit twice, whatever the length of the pre-token.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -61,17 +60,18 @@ class ByteCodec:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [(ranks[t[:i]] << 20 | ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.pairs, self.merged = np.array(sorted(pairs), np.int64).T.copy()
         self.none = max(self.tokens) + 1
+        self.byte_pairs = self.rank_of(self.first[:, None], self.first).ravel()
         self.pieces = PieceCache(self._encode_pieces)
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of two neighbours as one token; `none` where there is no such token."""
-        wanted = left << 20 | right
+        wanted = left.astype(np.int64) << 20 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.merged[at], self.none)
+        return np.where(self.pairs[at] == wanted, self.merged[at], self.none).astype(np.int32)
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens one after another, and how many each has.
@@ -80,13 +80,15 @@ class ByteCodec:
         in the queue is the lowest of its own word too.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ids, n, none = self.first[np.frombuffer(b"".join(words), np.uint8)], int(lengths.sum()), self.none
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        letters, n, none = np.frombuffer(b"".join(words), np.uint8), int(lengths.sum()), self.none
+        ids = self.first[letters]
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         last = np.zeros(n + 1, bool)  # of a word; the extra place stands before the first word
         last[np.cumsum(lengths) - 1] = last[n] = True
-        pair = np.full(n + 1, none)
-        pair[: n - 1] = np.where(last[: n - 1], none, self.rank_of(ids[:-1], ids[1:]))
-        queue, changed = RankQueue(none), np.arange(n)
+        pair = np.full(n + 1, none, np.int32)
+        pair[: n - 1] = self.byte_pairs[letters[:-1].astype(np.uint16) << 8 | letters[1:]]
+        pair[:n][last[:n]] = none
+        queue, changed = RankQueue(none), np.arange(n, dtype=np.int32)
         while True:
             changed = changed[pair[changed] < none]
             if len(changed):
@@ -139,8 +141,10 @@ def codec(path: str) -> ByteCodec:
 
 
 def encode_texts(texts: DataFrame, id_column: str, text_column: str, vocabulary: str) -> DataFrame:
-    """Every text as an array of token ids, and the bytes that they decode to.
+    """Every text as its token ids, and the bytes that they decode to.
 
+    The ids are packed as files of training data hold them: unsigned 32-bit
+    integers, little-endian, one after another.
     `vocabulary` is the path of a file of ranks, readable on every worker. A null
     or empty text gives no ids; repeated rows each give a row; other columns are
     not read, whatever their names.
@@ -151,22 +155,20 @@ def encode_texts(texts: DataFrame, id_column: str, text_column: str, vocabulary:
         for whole in batches:
             for batch in slices(whole, most=TEXT_BYTES):
                 ids = own.encode([t or "" for t in batch.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array([own.decode(x) for x in ids], pa.binary())], ["id", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array([own.decode(x) for x in ids], pa.binary())], ["id", "ids", "decoded"])
 
     rows = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>, decoded binary").withColumnRenamed("id", id_column)
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [np.asarray(x.values, "<u4") for x in batch.column("ids")]
-        digest = lambda parts: pa.array([hashlib.sha256(p).hexdigest() for p in parts])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in ids], pa.int64()), digest(ids), digest(batch.column("decoded").to_pylist())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return rows.mapInArrow(encode, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)
 
 
 def document_codes(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded and decoded: number of tokens, and digests of ids and bytes."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = encode_texts(read_table(spark, base, "documents"), "doc_id", "text", path)
-    return coded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return coded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

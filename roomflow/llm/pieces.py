@@ -53,18 +53,22 @@ class PieceCache:
         With `exact_runs` a text with a space inside a run of white space, where
         a cut would change the run, is one piece.
         """
-        cut, new = [], set()
+
+        def cut(text: str) -> list:
+            first, *others = [text] if exact_runs and _space_in_run(text) else text.split(" ")
+            return [(first,), *others]
+
+        # Texts are cut twice, as holding all pieces meanwhile takes ten times the texts' own memory.
+        firsts, new = set(), set()
         for text in texts:
-            pieces = [text] if exact_runs and _space_in_run(text) else text.split(" ")
-            pieces[0] = (pieces[0],)
-            cut.append(pieces)
+            pieces = cut(text)
+            firsts.add(pieces[0])
             new.update(pieces)
         if len(self.known) > MOST_PIECES:
             self.known.clear()
         new = list(new.difference(self.known))
         self.known.update(zip(new, self.work([p[0] if isinstance(p, tuple) else f" {p}" for p in new]), strict=True))
-        got = self.known.__getitem__
-        for pieces in cut:
-            yield list(map(got, pieces))
-        for first in {pieces[0] for pieces in cut}:
+        for text in texts:
+            yield list(map(self.known.__getitem__, cut(text)))
+        for first in firsts:
             del self.known[first]
