@@ -94,3 +94,9 @@ def iso_text(ts) -> Column:
 def two_decimals(value) -> Column:
     """Text with two decimals, for display only; results keep the exact mean."""
     return F.format_string("%.2f", _col(value))
+
+
+def campaign(url) -> Column:
+    """The first non-empty ``utm_campaign`` value in a URL's query string, as written; null without one."""
+    pattern = r"^[^?]*\?(?:[^#]*?&)??utm_campaign=([^&#]+)"
+    return F.nullif(F.regexp_extract(_col(url), pattern, 1), F.lit(""))

@@ -135,3 +135,37 @@ def stats_for_range(current: DataFrame, start, end) -> DataFrame:
             money_sum("sales_volume").alias("sales_volume"),
         )
     )
+
+
+def booked_nights(events: DataFrame) -> DataFrame:
+    """Per destination and night: bookings that stay over, and those arriving that day.
+
+    A stay covers the nights from its check-in date up to the one before its
+    check-out date.  Arrivals and departures are counted per day first and
+    summed up along the calendar, so a long or popular stay costs two rows, not
+    one per night.
+    """
+    first, last = F.to_date(stay_instant("check_in_date")), F.to_date(stay_instant("check_out_date"))
+    bookings = with_present(events.where(F.col("event_type") == BOOKING), "location")
+    stays = bookings.select("location", first.alias("first"), last.alias("last")).where(F.col("first") < F.col("last"))
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("first").alias("day"), F.lit(1).alias("arrived"), F.lit(0).alias("departed")),
+            F.struct(F.col("last").alias("day"), F.lit(0).alias("arrived"), F.lit(1).alias("departed")),
+        )
+    )
+    days = stays.select("location", ends.alias("e")).groupBy("location", "e.day").agg(
+        F.sum("e.arrived").alias("arrivals"), F.sum("e.departed").alias("departures")
+    )
+    calendar = Window.partitionBy("location").orderBy("day")
+    spans = days.select(
+        "location",
+        "day",
+        "arrivals",
+        F.sum(F.col("arrivals") - F.col("departures")).over(calendar).alias("bookings"),
+        F.lead("day").over(calendar).alias("next"),
+    ).where(F.col("bookings") > 0)
+    nights = F.explode(F.sequence("day", F.date_sub("next", 1)))
+    return spans.withColumn("night", nights).select(
+        "location", "night", "bookings", F.when(F.col("night") == F.col("day"), F.col("arrivals")).otherwise(0).alias("arrivals")
+    )

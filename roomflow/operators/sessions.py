@@ -14,6 +14,7 @@ gathered into a single task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomflow.functions.parsing import campaign, large_money, money, money_total
 from roomflow.functions.time import parse_duration_micros, seconds_between
 from roomflow.session import materialize
 from roomflow.schema import (
@@ -320,3 +321,65 @@ def cart_abandonment(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
         )
         .withColumn("abandonment_rate", F.col("abandoned_sessions") / F.col("carted_sessions"))
     )
+
+
+def campaign_conversion(events: DataFrame) -> DataFrame:
+    """Per marketing campaign: the sessions it brought, how many booked, and their sales.
+
+    A session belongs to the first campaign that one of its page URLs names, in
+    session order with events without a time last; sessions without a campaign
+    form a row of their own (null).
+    """
+    is_booking = F.col("event_type") == BOOKING
+    named = events.where(F.col("session_id").isNotNull()).withColumn("campaign", campaign("page_url"))
+    place = F.struct(F.col("timestamp").isNull().alias("untimed"), *[F.col(c) for c in ORDER_COLUMNS])
+    # Events that name no campaign, nearly all, shrink to one row per session
+    # here, so the ordered minimum below sees few rows.
+    parts = named.groupBy("session_id", "campaign", F.when(F.col("campaign").isNotNull(), place).alias("place")).agg(
+        F.count_if(is_booking).alias("bookings"),
+        F.sum(F.when(is_booking, money("total_price"))).alias("exact"),
+        F.sum(F.when(is_booking, large_money("total_price"))).alias("large"),
+    )
+    per_session = parts.groupBy("session_id").agg(
+        F.min_by("campaign", "place").alias("campaign"),
+        (F.sum("bookings") > 0).alias("booked"),
+        F.sum("exact").alias("exact"),
+        F.sum("large").alias("large"),
+    )
+    return per_session.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("booked").alias("booked_sessions"),
+        F.coalesce(money_total(F.sum("exact"), F.sum("large")), F.lit(0.0)).alias("sales"),
+    )
+
+
+def hotels_viewed_together(events: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
+    """For each hotel, the ``k`` others viewed in most of the same sessions.
+
+    Ties go to the id first in code-point order.  A session that viewed more
+    than ``block`` hotels is paired in blocks, so that one client that opens
+    every page keeps many tasks busy instead of one.
+    """
+    viewed = (
+        events.where((F.col("event_type") == VIEW_HOTEL) & F.col("session_id").isNotNull() & F.col("hotel_id").isNotNull())
+        .select("session_id", "hotel_id")
+        .distinct()
+    )
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("session_id")) / F.lit(block)).cast("int")
+    viewed = viewed.withColumn("blocks", blocks)
+    one = viewed.select("session_id", F.col("hotel_id").alias("a"), F.pmod(F.hash("hotel_id"), "blocks").alias("block"))
+    other = viewed.select(
+        "session_id", F.col("hotel_id").alias("b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
+    pairs = (
+        one.join(other, ["session_id", "block"]).where(F.col("a") < F.col("b"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    both = F.explode(F.array(*[F.struct(F.col(x).alias("hotel_id"), F.col(y).alias("other_hotel_id")) for x, y in ("ab", "ba")]))
+    order = Window.partitionBy("hotel_id").orderBy(F.desc("sessions"), F.asc("other_hotel_id"))
+    return (
+        pairs.select(both.alias("p"), "sessions").select("p.*", "sessions")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("hotel_id", "rank", "other_hotel_id", "sessions")
+    )

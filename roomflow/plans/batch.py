@@ -11,6 +11,7 @@ from roomflow.operators import sessions as ss
 from roomflow.plans.common import (
     DEFAULT_END,
     DEFAULT_START,
+    HOT_SESSION,
     SESSION_FIELDS,
     WINDOW_FIELDS,
     events,
@@ -209,3 +210,23 @@ def watermark_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per trigger: messages, counted and dropped rows, keys updated, watermark in force."""
     sent = messages(spark, base_dir).select(F.col("timestamp").alias("sent_at"))
     return cl.watermark_progress(sent_events(spark, base_dir, fields=WINDOW_FIELDS), sent=sent)
+
+
+def session_context_hot_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search context per event of a topic that one automated client's session dominates."""
+    return ss.session_context(events(spark, base_dir, fields=SESSION_FIELDS + CONTEXT_FIELDS, table=HOT_SESSION))
+
+
+def hotels_viewed_together(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each hotel, the k others most often viewed in the same sessions."""
+    return ss.hotels_viewed_together(events(spark, base_dir, keep=(), fields=("session_id", "event_type", "hotel_id")), k)
+
+
+def booked_nights_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings staying over per destination and night, and arrivals that day."""
+    return rp.booked_nights(events(spark, base_dir, keep=(), fields=STAY_FIELDS))
+
+
+def campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, booked sessions and sales per marketing campaign."""
+    return ss.campaign_conversion(events(spark, base_dir, fields=SESSION_FIELDS + ("page_url", "total_price")))

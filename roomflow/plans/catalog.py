@@ -48,6 +48,13 @@ JOBS = {
     "message_backfill": stream.message_backfill,
     "stream_console_stats": stream.stream_console_stats,
     "stream_fanout": stream.stream_fanout,
+    "session_context_hot_session": batch.session_context_hot_session,
+    "hotels_viewed_together": batch.hotels_viewed_together,
+    "booked_nights_calendar": batch.booked_nights_calendar,
+    "campaign_conversion": batch.campaign_conversion,
+    "correct_late_stats": stream.correct_late_stats,
+    "stream_to_document_store": stream.stream_to_document_store,
+    "replay_to_stats": stream.replay_to_stats,
     "blanks_to_null": exports.blanks_to_null,
     "earliest_event_time": exports.earliest_event_time,
     "rebase_time": exports.rebase_time,

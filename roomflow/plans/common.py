@@ -17,20 +17,23 @@ DEFAULT_ANCHOR = "2026-06-01 00:00:00"
 DEFAULT_CUTOFF = "2026-06-02 00:00:00"
 
 MESSAGES = "wire_messages"
+HOT_SESSION = "hot_session_messages"
 FLAT = "clickstream_flat"
 NESTED = "clickstream_nested"
 
 
-def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def messages(spark: SparkSession, base_dir: str, table: str = MESSAGES) -> DataFrame:
     """The topic records of the message table, with send times as session-zone timestamps."""
     use_utc(spark)
-    return spread(as_session_time(read_table(spark, base_dir, MESSAGES), ["timestamp"]))
+    return spread(as_session_time(read_table(spark, base_dir, table), ["timestamp"]))
 
 
-def events(spark: SparkSession, base_dir: str, keep=("partition", "offset"), fields=EVENT_FIELDS) -> DataFrame:
+def events(
+    spark: SparkSession, base_dir: str, keep=("partition", "offset"), fields=EVENT_FIELDS, table: str = MESSAGES
+) -> DataFrame:
     """Parsed messages with the counted event types renamed; ``fields`` limits
     the event fields converted to those a job reads."""
-    parsed = parse_messages(messages(spark, base_dir), keep=keep, fields=fields)
+    parsed = parse_messages(messages(spark, base_dir, table), keep=keep, fields=fields)
     return normalize_event_types(parsed) if "event_type" in parsed.columns else parsed
 
 

@@ -591,6 +591,79 @@ FROM clickstream_nested
 
 NESTED_SQL = 'SELECT user_id, session_id, "timestamp", event_type, event_details FROM clickstream_nested'
 
+HOT_SESSION_CONTEXT_SQL = SESSION_CONTEXT_SQL.replace("wire_messages", "hot_session_messages")
+
+HOTELS_TOGETHER_SQL = "WITH " + PARSED_MESSAGES_CTE + """,
+views AS (
+    SELECT DISTINCT session_id, hotel_id FROM e
+    WHERE event_type = 'view_hotel_details' AND session_id IS NOT NULL AND hotel_id IS NOT NULL
+),
+pairs AS (
+    SELECT a.hotel_id, b.hotel_id AS other_hotel_id, count(*) AS sessions
+    FROM views a JOIN views b ON a.session_id = b.session_id AND a.hotel_id <> b.hotel_id
+    GROUP BY 1, 2
+)
+SELECT hotel_id, CAST(row_number() OVER k AS INTEGER) AS rank, other_hotel_id, sessions
+FROM pairs
+WINDOW k AS (PARTITION BY hotel_id ORDER BY sessions DESC, other_hotel_id)
+QUALIFY row_number() OVER k <= 10
+"""
+
+STAY_DATE = r"""CASE WHEN regexp_full_match({0}, '\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,6}})?)?)?')
+    THEN CAST(try_cast({0} AS TIMESTAMP) AS DATE) END"""
+
+BOOKED_NIGHTS_SQL = "WITH " + PARSED_MESSAGES_CTE + f""",
+stays AS (
+    SELECT location, {STAY_DATE.format("check_in_date")} AS first, {STAY_DATE.format("check_out_date")} AS last
+    FROM e WHERE event_type = 'booking' AND location IS NOT NULL
+),
+nights AS (SELECT location, first, CAST(unnest(range(first, last, INTERVAL 1 DAY)) AS DATE) AS night FROM stays WHERE first < last)
+SELECT location, night, count(*) AS bookings, count(*) FILTER (WHERE night = first) AS arrivals
+FROM nights GROUP BY location, night
+"""
+
+# The parameters of each page URL are listed one by one; the first non-empty utm_campaign counts.
+CAMPAIGNS_SQL = "WITH " + PARSED_MESSAGES_CTE + """,
+named AS (
+    SELECT *, list_filter(string_split(split_part(substr(page_url, strpos(page_url, '?') + 1), '#', 1), '&'),
+                          lambda p: starts_with(p, 'utm_campaign=') AND length(p) > 13)[1] AS parameter
+    FROM e WHERE session_id IS NOT NULL
+),
+per_session AS (
+    SELECT session_id,
+           arg_min(substr(parameter, 14), ("timestamp" IS NULL, coalesce("timestamp", TIMESTAMP '1970-01-01'), "partition", "offset"))
+               FILTER (WHERE contains(page_url, '?') AND parameter IS NOT NULL) AS campaign,
+           coalesce(bool_or(event_type = 'booking'), false) AS booked,
+           sum(CASE WHEN event_type = 'booking' THEN CAST(total_price AS DECIMAL(18,6)) END) AS sales
+    FROM named GROUP BY session_id
+)
+SELECT campaign, count(*) AS sessions, count(*) FILTER (WHERE booked) AS booked_sessions,
+       coalesce(CAST(sum(sales) AS DOUBLE), 0.0) AS sales
+FROM per_session GROUP BY campaign
+"""
+
+CORRECTED_STATS_SQL = "WITH " + ASSESSED_CTE + ", whole AS (" + DESTINATION_WINDOW_STATS_SQL.replace(
+    "WITH " + COUNTED_CTE, ""
+).replace("FROM counted", "FROM (SELECT * FROM assessed)") + """)
+SELECT w.*, l.search_volume AS old_search_volume, l.bookings_volume AS old_bookings_volume, l.sales_volume AS old_sales_volume
+FROM whole w LEFT JOIN latest l USING ("time", destination_name)
+WHERE (w.search_volume, w.bookings_volume, w.sales_volume)
+    IS DISTINCT FROM (l.search_volume, l.bookings_volume, l.sales_volume)
+"""
+
+DOCUMENT_STORE_SQL = "SELECT 'raw_events' AS collection, * EXCLUDE (archive_date) FROM (" + ARCHIVE_SQL + """)
+UNION ALL BY NAME SELECT 'city_stats' AS collection, * FROM (""" + DESTINATION_WINDOW_STATS_SQL + ")"
+
+REPLAYED_STATS_SQL = "WITH " + FLAT_CTE + r"""
+SELECT time_bucket(INTERVAL 50 MINUTE, adjusted_timestamp, TIMESTAMP '1970-01-01') AS "time", location AS destination_name,
+       count(*) FILTER (WHERE event_type IN ('search', 'search_hotels')) AS search_volume,
+       count(*) FILTER (WHERE event_type IN ('booking', 'complete_booking')) AS bookings_volume,
+       coalesce(CAST(sum(CASE WHEN event_type IN ('booking', 'complete_booking') THEN try_cast(total_price AS DECIMAL(18,6)) END) AS DOUBLE), 0.0) AS sales_volume
+FROM rebased
+WHERE adjusted_timestamp IS NOT NULL AND location <> '' AND event_type IN ('search', 'search_hotels', 'booking', 'complete_booking')
+GROUP BY 1, 2
+"""
+
 # Job name -> statement of its result.
 ORACLES: dict[str, str] = {
     "parse_messages": PARSED_MESSAGES_SQL,
@@ -636,6 +709,13 @@ ORACLES: dict[str, str] = {
     "archive_scan_by_range": ARCHIVE_RANGE_SQL,
     "stream_message_count": STREAM_COUNT_SQL,
     "message_backfill": PARTITION_TOTALS_SQL,
+    "session_context_hot_session": HOT_SESSION_CONTEXT_SQL,
+    "hotels_viewed_together": HOTELS_TOGETHER_SQL,
+    "booked_nights_calendar": BOOKED_NIGHTS_SQL,
+    "campaign_conversion": CAMPAIGNS_SQL,
+    "correct_late_stats": CORRECTED_STATS_SQL,
+    "stream_to_document_store": DOCUMENT_STORE_SQL,
+    "replay_to_stats": REPLAYED_STATS_SQL,
     "blanks_to_null": FLAT_BLANKS_SQL,
     "earliest_event_time": EARLIEST_TIME_SQL,
     "rebase_time": REBASED_SQL,

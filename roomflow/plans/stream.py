@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from roomflow.operators import changelog as cl
 from roomflow.operators import reports as rp
 from roomflow.operators.messages import write_quarantine
-from roomflow.plans.common import DEFAULT_END, DEFAULT_START, MESSAGES, messages
-from roomflow.schema import BOOKING, SEARCH
+from roomflow.operators.replay import blanks_to_null
+from roomflow.plans.batch import build_current_stats
+from roomflow.plans.common import DEFAULT_ANCHOR, DEFAULT_END, DEFAULT_START, MESSAGES, flat_events, messages
+from roomflow.plans.exports import publish_replay
+from roomflow.schema import BOOKING, EVENT_SCHEMA, SEARCH
 from roomflow.session import new_run_dir, shared_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
 from roomflow.sources.tables import table_path
@@ -85,6 +88,59 @@ def report_average_stay(spark, base_dir, start=DEFAULT_START, end=DEFAULT_END, a
     return rp.average_stay(archived, start, end)
 
 
+def archive_reports(spark: SparkSession, archive: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The three reports over an existing archive as one table: top booking and
+    search destination with their counts, and the mean stay per destination."""
+    scan = archive_scan(spark, archive, start, end)
+    answers = [
+        ("top_booking", rp.top_destination(scan, BOOKING, start, end), "count"),
+        ("top_search", rp.top_destination(scan, SEARCH, start, end), "count"),
+        ("average_stay", rp.average_stay(scan, start, end), "avg_days"),
+    ]
+    first, *others = [
+        rows.select(F.lit(name).alias("report"), "location", F.col(value).cast("double").alias("value"))
+        for name, rows, value in answers
+    ]
+    for rows in others:
+        first = first.unionByName(rows)
+    return first
+
+
+def correct_late_stats(spark: SparkSession, base_dir: str, current=None, archive=None) -> DataFrame:
+    """Correction job: bring the current statistics in line with the archive, late
+    events included; returns what changed.  Without paths, both tables are built first."""
+    current = current or build_current_stats(spark, base_dir)
+    return jobs.correct_current_stats(read_archive(spark, stored_archive(spark, base_dir, archive)), current)
+
+
+def stream_to_document_store(spark: SparkSession, base_dir: str, store=None, fmt: str = "json") -> DataFrame:
+    """Stream raw events and window statistics into two collections of a document
+    store, by default folders of JSON documents; returns both, read back."""
+    run = new_run_dir(spark, "documents")
+    store = store or {"path": f"{run}/{{collection}}", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    for q in jobs.start_document_store(_source(spark, base_dir), store, f"{run}/checkpoints", fmt, DRAIN).values():
+        q.awaitTermination()
+    schemas = {"raw_events": EVENT_SCHEMA, "city_stats": jobs.CHANGELOG_SCHEMA.partition(", date")[0]}
+    raw, stats = [
+        spark.read.format(fmt).schema(schema).options(**{k: v.replace("{collection}", name) for k, v in store.items()})
+        .load().select(F.lit(name).alias("collection"), "*")
+        for name, schema in schemas.items()
+    ]
+    return raw.unionByName(stats, allowMissingColumns=True)
+
+
+def replay_to_stats(spark: SparkSession, base_dir: str, anchor=DEFAULT_ANCHOR) -> DataFrame:
+    """Replay the export as messages and keep the destination statistics of the replayed stream."""
+    run = new_run_dir(spark, "replay-stats")
+    sent = publish_replay(blanks_to_null(flat_events(spark, base_dir)), anchor, f"{run}/messages")
+    published = spark.readStream.schema("tick long, value string").parquet(f"{run}/messages")
+    events = jobs.event_stream(published.select(F.col("value").cast("binary")), keep=(), fields=jobs.STATS_FIELDS)
+    q = jobs.start_destination_stats(events, f"{run}/changelog", f"{run}/checkpoint", DRAIN)
+    q.awaitTermination()
+    log.info("replay: %d messages sent, %d received", sent, sum(rows for _, rows, _, _ in jobs.progress_rows(q)))
+    return cl.latest_stats(jobs.read_changelog(spark, f"{run}/changelog")).select(*STATS_COLUMNS)
+
+
 def stream_destination_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship streaming job: window totals kept current through the changelog.
 

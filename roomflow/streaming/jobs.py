@@ -20,6 +20,7 @@ from roomflow.operators.metrics import destination_stats
 from roomflow.operators.normalize import normalize_event_types
 from roomflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
+from roomflow.session import materialize
 from roomflow.sources.messages import NOT_JSON, NULL_VALUE, parse_messages, with_outcome
 
 log = logging.getLogger(__name__)
@@ -182,6 +183,56 @@ def start_current_stats(
     return _trigger(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger).start()
 
 
+def correct_current_stats(events: DataFrame, current_path: str) -> DataFrame:
+    """Bring the current-statistics table in line with all ``events``, also those
+    that the stream dropped as late; returns the added and changed rows.
+
+    Rows come with their old values, null for an added key.  Only dates with a
+    difference are written anew.  The merge job rebuilds a date from the
+    changelog when new rows touch it, so run the correction regularly.
+    """
+    spark, totals = events.sparkSession, CHANGELOG_COLUMNS[2:]
+    key = list(CHANGELOG_COLUMNS[:2])
+    old = read_current(spark, current_path).select(*key, "batch_id", *[F.col(c).alias(f"old_{c}") for c in totals])
+    same = F.lit(True)
+    for c in totals:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    # Stored before the table is written, as it holds the table's old rows.
+    compared = materialize(with_date(destination_stats(events).join(old, key, "left")).withColumn("same", same))
+    changed = compared.where(~F.col("same"))
+    dates = [r["date"] for r in changed.select("date").distinct().collect()]
+    if dates:
+        rows = compared.where(F.col("date").isin(dates)).select(*CHANGELOG_COLUMNS, "date", "batch_id")
+        _replace_partitions(rows.hint("rebalance", "date"), current_path, "date")
+    return changed.select(*CHANGELOG_COLUMNS, *[f"old_{c}" for c in totals])
+
+
+def start_document_store(
+    messages: DataFrame, store: dict[str, str], checkpoints: str, fmt: str = "json", trigger=None
+) -> dict[str, StreamingQuery]:
+    """Append raw events and updated window statistics to two collections,
+    ``raw_events`` and ``city_stats``, of any store that Spark writes to.
+
+    ``store`` holds the data source's options; ``{collection}`` in them stands
+    for the collection's name, as in ``{"path": "/lake/{collection}"}``.  Each
+    collection has its own checkpoint.  A batch that is retried after a failure
+    may add its documents again.
+    """
+    stats = destination_stats(event_stream(messages, keep=(), fields=STATS_FIELDS), watermark=WATERMARK)
+    collections = {"raw_events": (event_stream(messages, keep=()), "append"), "city_stats": (stats, "update")}
+
+    def start(name: str, rows: DataFrame, mode: str) -> StreamingQuery:
+        options = {k: v.replace("{collection}", name) for k, v in store.items()}
+
+        def write(batch: DataFrame, _batch_id: int) -> None:
+            batch.write.format(fmt).options(**options).mode("append").save()
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+        return _trigger(writer.option("checkpointLocation", f"{checkpoints}/{name}"), trigger).start()
+
+    return {name: start(name, rows, mode) for name, (rows, mode) in collections.items()}
+
+
 def start_message_count(messages: DataFrame, counts_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Count consumed messages per trigger, in one read: the counts are
     observed on the stream (see ``lastProgress['observedMetrics']``) and the

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("wire_messages", "clickstream_flat", "clickstream_nested")
+TABLES = ("wire_messages", "hot_session_messages", "clickstream_flat", "clickstream_nested")
 
 
 def duckdb_for(base_dir: str):
