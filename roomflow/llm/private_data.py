@@ -37,9 +37,11 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 _SPELLED = "|".join(SPELLED)
 
 _look = re.compile(f"[{re.escape(''.join(LOOKALIKES))}{INVISIBLE}]")
-_number_words = re.compile(rf"\b(?:{_SPELLED})(?:[\s-]+(?:{_SPELLED}))" + r"{6,}\b", re.I)
-_number_word = re.compile(rf"({_SPELLED})[\s-]*", re.I)
-_at_or_dot = re.compile(r"\s*[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|\s+(?:(at)(?=\s+(?!(?:the|a|an|this|that|your|our|my)\b)[a-z0-9-]+\s+dot\s+[a-z])|dot(?=\s+[a-z]{2,}\b))\s+", re.I)
+#: A number word with the gap to a number word or lone digit after it (after "plus": to any digit), or the gap between a lone digit and a number word.
+#: A word that begins a sentence does not go on with the number before it.
+_number_word = re.compile(rf"(?<![.!?]\s)\b(?:(plus)\b(?:[\s-]+(?=[0-9]|(?:{_SPELLED})\b))?|({_SPELLED})\b(?:[\s-]+(?=(?:[0-9]|{_SPELLED})\b))?)|(?<=\b[0-9])[\s-]+(?=(?:{_SPELLED})\b)", re.I)
+_bracketed = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]").search
+_at_or_dot = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|(?<!\s)\s+(?:(at)(?=\s+(?!(?:the|a|an|this|that|your|our|my)\b)[a-z0-9-]+\s+dot\s+[a-z])|dot(?=\s+(?:[a-z]{2,}\b|[0-9])))\s+", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -108,10 +110,10 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     if not text.isascii():
         plain.replace(_look, lambda m: LOOKALIKES.get(m[0], ""))
     lower = plain.text.lower()
-    if "dot" in lower or "at" in lower and re.search(r"[\[({<]\s*(?:at|@)\s*[\])}>]", lower):
+    if "dot" in lower or _bracketed(lower):
         plain.replace(_at_or_dot, lambda m: "@" if m[1] or m[2] else ".")
-    if any(f"{w} " in lower or f"{w}-" in lower for w in ("zero", "two", "three", "four", "five", "six", "seven", "eight", "nine", "one", "oh")):
-        plain.replace(_number_words, lambda m: _number_word.sub(lambda w: SPELLED[w[1].lower()], m[0]))
+    if any(w in lower for w in SPELLED):
+        plain.replace(_number_word, lambda m: SPELLED[(m[1] or m[2]).lower()] if m[1] or m[2] else "")
     if not plain.layers:
         return []
     return [(kind, *plain.source(start, end)) for kind, start, end in plain_spans(plain.text)]

@@ -18,6 +18,14 @@ DISGUISED = {
     "a.b [at] ex-ample (dot) org": ["a.b [at] ex-ample (dot) org"],
     "plus one two one two five five five zero one two three four": ["plus one two one two five five five zero one two three four"],
     "jоhn@example.com": ["jоhn@example.com", "hn@example.com"],
+    "ping 192[.]168[.]1[.]1 now": ["192[.]168[.]1[.]1"],
+    "ask ann@site[.]org now": ["ann@site[.]org"],
+    "ask ann(@)site.org now": ["ann(@)site.org"],
+    "host one nine two dot one six eight dot one dot one": ["one nine two dot one six eight dot one dot one"],
+    "host 192 dot 168 dot one dot 1 nine": ["192 dot 168 dot one dot 1 nine"],
+    "card 4111 1111 1111 one one one one.": ["4111 1111 1111 one one one one"],
+    "call plus 1 (two one two) 555 zero one 23 today": ["plus 1 (two one two) 555 zero one 23"],
+    "call +1 212 555 0123. One of us answers": ["+1 212 555 0123"],
     "look at the dot com": [],
     "one two three, at last": [],
 }
