@@ -28,9 +28,17 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
-    copies = similar_texts(docs, "doc_id", "text").where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of exact and near copies: the one with the lowest id, or any if none has an id."""
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_texts(numbered, row, "text").select(F.col(row).alias("member"), F.col("component_id").alias("group"))
+    groups = stored(groups.join(numbered.select(F.col(row).alias("member"), F.col("doc_id").alias("id")), "member"), "document-groups")
+    shared = groups.where("member != group").select("group").distinct()
+    best = groups.join(shared, "group").groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "member")).alias("best"))
+    copies = groups.join(best, "group").where("member != best.member").select(F.col("member").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -91,6 +91,7 @@ def _chunks(buckets: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        # A chunk has the number of its first row, so every row has a number of its own.
         chunk, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for whole in batches:
             for batch in slices(whole):
@@ -99,7 +100,7 @@ def _chunks(buckets: int):
                 held += len(grams)
                 if held >= CHUNK_GRAMS:
                     yield _chunk_rows(chunk, parts, buckets)
-                    chunk, parts, held = chunk + 1, [], 0
+                    chunk, parts, held = chunk + sum(len(ids) for ids, _, _ in parts), [], 0
         if parts:
             yield _chunk_rows(chunk, parts, buckets)
 
@@ -118,7 +119,7 @@ def _texts_with_gram(rows: pa.Table) -> pa.Table:
 
 
 def _ordered_sets(rows: pa.Table) -> pa.Table:
-    """Each text of a chunk with its size, marks of its set and, if it may have partners, its shared n-grams, rare ones first."""
+    """Each text of a chunk with its row number as `id`, the id it was given, its size, marks of its set and, if it may have partners, its shared n-grams, rare ones first."""
     rows = sorted(rows.to_pylist(), key=lambda r: r["bucket"])
     texts, answers = rows[0], rows[1:]
     keys = np.concatenate([unpack(r["grams"], np.uint32) | np.uint64(r["bucket"] << 32) for r in answers])
@@ -134,7 +135,7 @@ def _ordered_sets(rows: pa.Table) -> pa.Table:
     order = np.lexsort((keys[at], counts[at], owner))
     grams, ends = keys[at][order], np.cumsum(np.where(maybe, n_shared, 0))
     sets = [pack(grams[b - n : b]) if m else None for b, n, m in zip(ends.tolist(), n_shared.tolist(), maybe.tolist(), strict=True)]
-    return pa.table({"id": ids, "n": sizes, "mark": marks[: len(ids)], "other_mark": marks[len(ids) :], "grams": pa.array(sets, pa.binary())})
+    return pa.table({"id": texts["chunk"] + np.arange(len(ids)), "given": ids, "n": sizes, "mark": marks[: len(ids)], "other_mark": marks[len(ids) :], "grams": pa.array(sets, pa.binary())})
 
 
 def _first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,10 +263,11 @@ def _linked(sets: DataFrame) -> DataFrame:
 def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Group texts connected by links; two texts link when their n-gram sets have a Jaccard similarity of 75 percent or more.
 
-    Returns the id column (unique whole numbers), n_shingles (distinct n-grams of the
-    text) and component_id, the lowest id that links lead to. Null texts and texts
-    without words have no n-grams and link with nothing. Ids should be unique; rows
-    with the same or no id count as one node. Other columns are not read.
+    Returns for each row the id column (whole numbers), n_shingles (distinct n-grams of
+    the text) and component_id, the lowest id that links lead to. Null texts and texts
+    without words have no n-grams and link with nothing. Ids may repeat or be null, each
+    row is linked by itself; component_id is null only where no linked row has an id.
+    Other columns are not read.
     """
     rows = texts.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -273,7 +275,7 @@ def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFra
     chunks = stored(rows.mapInArrow(_chunks(buckets), _CHUNK_SCHEMA), "text-grams")
     counts = chunks.where("bucket >= 0").groupBy("bucket").applyInArrow(_texts_with_gram, "chunk long, bucket int, grams binary, sizes binary")
     answered = chunks.where("bucket < 0").unionByName(counts, allowMissingColumns=True)
-    sets = stored(answered.groupBy("chunk").applyInArrow(_ordered_sets, "id long, n long, mark long, other_mark long, grams binary"), "gram-sets")
+    sets = stored(answered.groupBy("chunk").applyInArrow(_ordered_sets, "id long, given long, n long, mark long, other_mark long, grams binary"), "gram-sets")
 
     marks = ["n", "mark", "other_mark"]
     equal = sets.where("n > 0").groupBy(*marks).agg(F.min("id").alias("same"), F.count("*").alias("copies"))
@@ -284,9 +286,11 @@ def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFra
     lowest = first.groupBy("gram").agg(F.min("id").alias("low"), F.count("*").alias("texts")).where("texts > 1")
     blocks = components(first.join(lowest, "gram").select(F.col("id").alias("a"), F.col("low").alias("b")))
     links = _linked(alone.join(blocks.withColumnsRenamed({"node": "id", "component": "block"}), "id"))
-    joined = components(links.union(same.select("id", "same")))
-    found = sets.select("id", F.col("n").alias("n_shingles")).join(joined.withColumnsRenamed({"node": "id", "component": "joined"}), "id", "left")
-    return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_column), "n_shingles", F.nullif(F.coalesce("joined", "id"), F.lit(NO_ID)).alias("component_id"))
+    joined = components(links.union(same.select("id", "same"))).withColumnRenamed("node", "id")
+    sets = sets.select("id", F.nullif("given", F.lit(NO_ID)).alias("given"), F.col("n").alias("n_shingles"))
+    lowest = joined.join(sets, "id").groupBy("component").agg(F.min("given").alias("lowest"))
+    named = joined.join(lowest, "component").select("id", "lowest", F.lit(True).alias("linked"))
+    return sets.join(named, "id", "left").select(F.col("given").alias(id_column), "n_shingles", F.when(F.col("linked"), F.col("lowest")).otherwise(F.col("given")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:

@@ -46,6 +46,15 @@ def test_text_groups_equal_brute_force(spark, monkeypatch, grams):
     assert {r.doc: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), expected[i]) for i in texts}
 
 
+def test_texts_with_repeated_or_no_ids_are_linked_by_themselves(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = spark.createDataFrame([(None, a), (7, a), (5, a + " more"), (None, b), (5, b), (5, c), (None, c + " x"), (None, "alone"), (None, None), (9, "no id"), (None, "No id")], "doc long, body string")
+    found = sorted(((r.doc or 0, r.n_shingles, r.component_id) for r in ngram_join.similar_texts(rows, "doc", "body").collect()), key=str)
+    assert found == sorted([(0, 26, 5), (7, 26, 5), (5, 27, 5), (0, 26, 5), (5, 26, 5), (5, 26, 5), (0, 27, 5), (0, 1, None), (0, 0, None), (9, 1, 9), (0, 1, 9)], key=str)
+    none = spark.createDataFrame([(None, a), (None, a), (3, b)], "doc long, body string")
+    assert {(r.doc, r.component_id) for r in ngram_join.similar_texts(none, "doc", "body").collect()} == {(None, None), (3, 3)}
+
+
 def test_vector_groups_find_the_links_of_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = [v for base in rng.normal(size=(120, 32)) for v in (base, base + rng.normal(size=32) * 0.15, base + rng.normal(size=32) * 0.3)]

@@ -20,3 +20,11 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
     assert set(kept) == {i for i in range(100) if i % 5} | {101, 102}
     assert kept[102].text == "mail me at [EMAIL]" and kept[102].n_chars == 18 and kept[101].text is None
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir).collect()} == set(kept)
+
+
+def test_one_copy_stays_when_ids_repeat_or_are_missing(spark, scratch_dir):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(None, a), (4, a), (4, a), (3, a + " more"), (None, b), (None, b), (4, c), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_copies(spark, docs, scratch_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a + " more"), (None, b), (4, c), (None, None), (None, None)], key=str)
