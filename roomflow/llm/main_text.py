@@ -32,16 +32,21 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SIBLINGS = {"p": "", "li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr", "th": "tr", "option": "select"}
 BOILERPLATE = frozenset("nav footer aside form button dialog menu head".split())
 CONTENT = frozenset("article main".split())
-#: Words in class, id and role that mark boilerplate and content.
-_bad_name = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words in class, id and role that mark boilerplate and content. Names such as has-sidebar tell what else the page has.
+_bad_name = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _good_name = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+#: What a boilerplate word in the names of an element adds to the leaning of each block inside.
+NAMED = -2.0
 #: Costs of different labels for blocks next to each other, and of one parent.
 NEAR, SAME_PARENT = 0.6, 0.8
 
 
-def blocks_of(page: str) -> list[tuple[str, float, int]]:
-    """Text, leaning (above 0: content) and parent of each block, in page order."""
+def blocks_of(page: str, named: float = NAMED) -> list[tuple[str, float, int]]:
+    """Text, leaning (above 0: content) and parent of each block, in page order.
+
+    With `named` at 0, words that mark boilerplate in the names of elements do not count.
+    """
     out, text, linked, letters = [], [], 0, 0
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     elements, at, links = 0, 0, 0
@@ -50,7 +55,9 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked, letters
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            leaning = stack[-1][1] or (0.5 if letters > 120 else -0.2) + 0.5 * (joined[-1] in ".!?") - 2.0 * (linked > letters / 2)
+            leaning = stack[-1][1]
+            if leaning in (0.0, named):
+                leaning += (0.5 if letters > 120 else -0.2) + 0.5 * (joined[-1] in ".!?") - 2.0 * (linked > letters / 2)
             out.append((joined, leaning, stack[-1][2]))
         text.clear()
         linked = letters = 0
@@ -88,12 +95,16 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
         elements += 1
         leaning = stack[-1][1]
         names = " ".join(a or b or c for a, b, c in _names.findall(m[4])) if m[4] else ""
-        if leaning >= 0:  # nothing inside boilerplate is content
-            in_content = leaning > 0
-            if name in BOILERPLATE or name == "header" and not in_content or names and _bad_name.search(names) and name not in ("html", "body") or m[4] and _hidden.search(m[4]):
+        if leaning > -8.0:  # nothing inside a boilerplate element is content
+            bad, good = named and names and _bad_name.search(names) and name not in ("html", "body"), names and _good_name.search(names)
+            if name in BOILERPLATE or name == "header" and leaning <= 0 or m[4] and _hidden.search(m[4]):
                 leaning = -8.0
-            elif name in CONTENT or names and _good_name.search(names):
-                leaning = max(leaning, 4.0 if name in CONTENT else 1.5)
+            elif name in CONTENT and (good or not bad):
+                leaning = 4.0
+            elif bad:
+                leaning = named
+            elif good and leaning >= 0:
+                leaning = max(leaning, 1.5)
         stack.append((name, leaning, elements if name not in SIBLINGS and name[0] != "h" else stack[-1][2]))
     text.append(page[at:])
     letters += len(page) - at
@@ -131,9 +142,8 @@ def minimum_cut(leanings: list[float], edges: dict[tuple[int, int], float]) -> l
             free[b][a] += flow
 
 
-def main_text(page: str | None) -> str:
-    """The main text of a page, its blocks joined by one space; empty for null, empty and text-free pages."""
-    blocks = blocks_of(page or "")
+def kept_text(blocks: list[tuple[str, float, int]]) -> str:
+    """The blocks that the minimum cut labels content, joined by one space."""
     nodes: list[list] = []  # neighbours of one parent that lean the same way are one node
     for i, (_, leaning, parent) in enumerate(blocks):
         if nodes and nodes[-1][1] == parent and (nodes[-1][0] > 0) == (leaning > 0):
@@ -152,6 +162,14 @@ def main_text(page: str | None) -> str:
     return " ".join(blocks[i][0] for node, kept in zip(nodes, keep, strict=True) if kept for i in node[2])
 
 
+def main_text(page: str | None) -> str:
+    """The main text of a page, its blocks joined by one space; empty for null, empty and text-free pages.
+
+    Where nothing is left because of the names of elements, these name the whole page, and the cut is made without them.
+    """
+    return kept_text(blocks_of(page or "")) or kept_text(blocks_of(page or "", 0.0))
+
+
 def extracted(page: Column) -> Column:
     """The main text of each page; never null."""
 

@@ -71,6 +71,18 @@ def test_main_text_of_odd_pages(spark):
     assert len(main_text("<p" * 300_000)) == 600_000
 
 
+# Made-up pages whose wrappers have names that often mark boilerplate.
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'><article>{}</article><div class=sidebar><p>More</div></div>",
+    "<div class='sidebar-layout'><article>{}</article></div>",
+    "<article class='post comments-open'>{}</article><div class=comments><article class=comment-body><p>I agree with all of this!</article></div>",
+    "<div class='page sidebar-right'><div>{}</div></div><footer>me</footer>",
+])
+def test_names_of_wrappers_do_not_lose_the_text(page):
+    text = "The first paragraph tells at length what the page is about, with all the words that it takes to make it a long one, and then some more."
+    assert main_text("<nav><a href=/>Home</a></nav>" + page.format(f"<h1>Title</h1><p>{text}<p>{text}")).removeprefix("Title ") == f"{text} {text}"
+
+
 def test_toxicity_of_texts_not_learnt_from(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in ("mora", "tilu", "sande", "korve", "belin") for b in ("s", "ta", "nor", "", "le")]
