@@ -8,6 +8,7 @@ production the same start functions run on the 10-minute trigger.
 import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +52,42 @@ def run_raw_archive(spark: SparkSession, base_dir: str, run: str | None = None)
     return f"{run}/archive"
 
 
+def _archive_edition(spark: SparkSession, base_dir: str, folder: str) -> int:
+    """Number of the archive in ``folder`` that fits the topic's files.
+
+    A file stream knows files by path alone. So the files that an archive was made
+    from are kept with their sizes and times, and once one of them has changed or
+    vanished, the next number stands for a new archive."""
+    columns = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, MESSAGES)).select(columns)
+    try:
+        known = spark.read.schema("path string, length long, modificationTime timestamp, edition int").parquet(f"{folder}/files")
+        edition = known.agg(F.max("edition")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known, edition = None, 0
+    if edition:
+        known = known.where(F.col("edition") == edition)
+        if known.join(files, columns, "left_anti").isEmpty():
+            files = files.join(known, columns, "left_anti")
+        else:
+            edition += 1
+    edition = edition or 1
+    if not files.isEmpty():
+        files.withColumn("edition", F.lit(edition)).write.mode("append").parquet(f"{folder}/files")
+    return edition
+
+
 def stored_archive(spark: SparkSession, base_dir: str, archive: str | None = None) -> str:
     """The archive that a report reads: the one at ``archive``, as it is, or the
-    lasting archive of the topic in ``base_dir`` after adding its new messages."""
+    lasting archive of the topic in ``base_dir`` after adding its new messages, made
+    anew if files that it was made from have changed or vanished."""
     if archive:
         return archive
     topic = hashlib.sha256(f"{base_dir.rstrip('/')}".encode()).hexdigest()[:16]
-    return run_raw_archive(spark, base_dir, f"{shared_dir(spark)}/archives/{topic}")
+    folder = f"{shared_dir(spark)}/archives/{topic}"
+    return run_raw_archive(spark, base_dir, f"{folder}/{_archive_edition(spark, base_dir, folder)}")
 
 
 def stream_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:

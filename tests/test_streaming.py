@@ -5,15 +5,18 @@ the triggers are known.  The real stream is checked against hand-worked
 results and against the batch changelog model run on the same schedule.
 """
 
+import os
 import time
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roomflow.operators import changelog as cl
 from roomflow.operators.normalize import normalize_event_types
+from roomflow.plans.stream import stored_archive
 from roomflow.schema import MESSAGE_SCHEMA
 from roomflow.sources.messages import parse_messages
 from roomflow.streaming import jobs
@@ -299,3 +302,23 @@ def test_merge_is_idempotent_and_ignores_older_batches(spark, scratch_dir):
         changes = spark.createDataFrame(rows, jobs.CHANGELOG_SCHEMA)
         changes.write.mode("append").partitionBy("date").parquet(f"{scratch_dir}/changelog")
         assert sorted(map(tuple, _merge(spark, scratch_dir).collect())) == expected
+
+
+@pytest.mark.parametrize("name", ["one file", "folder"])
+def test_lasting_archive_follows_rewritten_messages(spark, data_root, scratch_dir, name):
+    table = pq.read_table(f"{data_root}/sf0.001/wire_messages.parquet").slice(0, 60)
+    path = f"{scratch_dir}/wire_messages.parquet"
+    if name == "folder":
+        os.mkdir(path)
+        path += "/part-0.parquet"
+    archived = lambda: spark.read.parquet(stored_archive(spark, scratch_dir)).count()
+    pq.write_table(table.slice(0, 20), path)
+    few = archived()
+    assert 0 < few == archived()
+    pq.write_table(table, path)
+    assert archived() > few
+    pq.write_table(table.slice(0, 20), path)
+    assert archived() == few
+    if name == "folder":
+        pq.write_table(table.slice(20), path.replace("part-0", "part-1"))
+        assert archived() > few
