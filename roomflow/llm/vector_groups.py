@@ -10,6 +10,7 @@ each vector allowed for, and the exact cosine decides about the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,15 @@ from roomflow.llm.components import components
 from roomflow.llm.storage import stored
 from roomflow.llm.words import NO_ID, read_table
 
-#: Vectors that centres and codebooks are fitted on, at most; all vectors are indexed.
-SAMPLE = 20_000
-#: Vectors for each list, and lists at most.
-LIST_SIZE, MOST_LISTS = 200, 1024
+#: Vectors that centres and codebooks are fitted on, and for each list if that is more; all vectors are indexed.
+SAMPLE, LIST_SAMPLE = 20_000, 20
+#: Vectors for each list, up to so many lists; from there on lists grow with the square root of the vectors.
+LIST_SIZE, MANY_LISTS = 200, 1024
 #: Parts of a vector that are coded apart, and codes of each part.
 PARTS, CODES = 8, 64
 #: A partner lies at most this many standard deviations beyond the border between two lists, for a random direction.
 REACH = 4.0
-#: Vectors of one list that a task compares at once.
+#: Vectors of one list, and queries to it, that a task compares at once.
 TASK_VECTORS = 4000
 
 
@@ -46,7 +47,13 @@ def centres(x: np.ndarray, k: int, rounds: int = 8, seed: int = 3) -> np.ndarray
 
 
 def nearest(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return np.argmin((c**2).sum(1) - 2 * x @ c.T, axis=1)
+    size, step = (c**2).sum(1), 1 + 20_000_000 // len(c)
+    return np.concatenate([np.argmin(size - 2 * x[i : i + step] @ c.T, axis=1) for i in range(0, max(1, len(x)), step)])
+
+
+def list_count(vectors: int) -> int:
+    """Lists for so many vectors."""
+    return max(min(MANY_LISTS, 1 + vectors // LIST_SIZE), isqrt(vectors) if vectors > MANY_LISTS**2 else 1)
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -71,7 +78,8 @@ class VectorIndex:
         """Home list of each vector, and which lists it visits."""
         apart = (x**2).sum(1)[:, None] + (self.coarse**2).sum(1) - 2 * x @ self.coarse.T
         home = np.argmin(apart, axis=1)
-        between = np.sqrt(((self.coarse[:, None] - self.coarse[None]) ** 2).sum(2))[home]
+        size = (self.coarse**2).sum(1)
+        between = np.sqrt(np.maximum(size[home][:, None] + size - 2 * self.coarse[home] @ self.coarse.T, 0))
         border = (apart - apart[np.arange(len(x)), home][:, None]) / (2 * np.maximum(between, 1e-12))
         return home, border <= REACH * self.radius / np.sqrt(x.shape[1])
 
@@ -94,8 +102,9 @@ class VectorIndex:
 def _placed(index: VectorIndex):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
+            step = min(1000, 1 + 4_000_000 // len(index.coarse))
+            for i in range(0, whole.num_rows, step):
+                batch = whole.slice(i, step)
                 home, visits = index.visits(_rows(batch.column("vector")))
                 lists = pa.array([np.flatnonzero(row) for row in visits], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home.astype(np.int32)), lists], [*batch.schema.names, "home", "visits"])
@@ -136,6 +145,22 @@ def _compared(index: VectorIndex):
     return compare
 
 
+def dealt(placed: DataFrame) -> DataFrame:
+    """Held vectors and queries of each list, dealt out so that every pair meets in one group of (list, part, block).
+
+    A list's vectors are split into parts and its queries into blocks, so no group grows with the list.
+    """
+    groups = lambda name: F.ceil(F.count("*") / TASK_VECTORS).cast("int").alias(name)
+    parts = placed.groupBy(F.col("home").alias("list")).agg(groups("parts"))
+    blocks = placed.select(F.explode("visits").alias("list")).groupBy("list").agg(groups("blocks"))
+    shares = F.broadcast(parts.join(blocks, "list"))
+    share = lambda of, name: F.pmod(F.xxhash64("id"), of).cast("int").alias(name)
+    each = lambda of, name: F.explode(F.sequence(F.lit(0), F.col(of) - 1)).alias(name)
+    held = placed.withColumnRenamed("home", "list").join(shares, "list").select("list", share("parts", "part"), each("blocks", "block"), "id", "vector", "copies", F.lit(True).alias("held"))
+    queries = placed.select(F.explode("visits").alias("list"), "id", "vector").join(shares, "list")
+    return held.union(queries.select("list", each("parts", "part"), share("blocks", "block"), "id", "vector", F.lit(0).cast("long").alias("copies"), F.lit(False).alias("held")))
+
+
 def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosine: float = 0.95) -> DataFrame:
     """Link vectors with at least this cosine and group what the links connect.
 
@@ -152,14 +177,11 @@ def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, cosi
     rows = rows.withColumn("vector", F.when(sound & (F.size("vector") == length), F.transform("vector", lambda x: x + F.lit(0.0).cast("float"))))
     distinct = stored(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    index = VectorIndex(_rows(sample["vector"].combine_chunks()), min(MOST_LISTS, 1 + total // LIST_SIZE), cosine)
+    lists = list_count(total)
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(max(SAMPLE, LIST_SAMPLE * lists)).select("vector").toArrow()
+    index = VectorIndex(_rows(sample["vector"].combine_chunks()), lists, cosine)
     placed = stored(distinct.mapInArrow(_placed(index), "vector array<float>, id long, copies long, home int, visits array<int>"), "placed-vectors")
-    parts = placed.groupBy(F.col("home").alias("list")).agg(F.ceil(F.count("*") / TASK_VECTORS).cast("int").alias("parts"))
-    held = placed.withColumnRenamed("home", "list").join(F.broadcast(parts), "list").select("list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "id", "vector", "copies", F.lit(True).alias("held"))
-    queries = placed.select(F.explode("visits").alias("list"), "id", "vector").join(F.broadcast(parts), "list")
-    queries = queries.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector", F.lit(0).cast("long").alias("copies"), F.lit(False).alias("held"))
-    found = stored(held.union(queries).groupBy("list", "part").applyInArrow(_compared(index), "a long, b long, n long"), "vector-links")
+    found = stored(dealt(placed).groupBy("list", "part", "block").applyInArrow(_compared(index), "a long, b long, n long"), "vector-links")
     joined = components(found.select("a", "b")).withColumnsRenamed({"node": "same", "component": "joined"})
     counts = found.groupBy(F.col("a").alias("same")).agg(F.sum("n").alias("n"))
     same = distinct.select("vector", F.col("id").alias("same")).join(counts, "same", "left").join(joined, "same", "left")

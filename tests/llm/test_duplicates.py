@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomflow.llm import ngram_join
+from roomflow.llm import ngram_join, vector_groups
 from roomflow.llm.fingerprints import fingerprint, likeness
 from roomflow.llm.vector_groups import similar_vectors
 
@@ -55,7 +55,19 @@ def test_texts_with_repeated_or_no_ids_are_linked_by_themselves(spark):
     assert {(r.doc, r.component_id) for r in ngram_join.similar_texts(none, "doc", "body").collect()} == {(None, None), (3, 3)}
 
 
-def test_vector_groups_find_the_links_of_brute_force(spark):
+def test_queries_of_a_dense_list_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "TASK_VECTORS", 500)
+    placed = spark.range(3000).selectExpr("array(1f) vector", "id", "1L copies", "int(id % 30 = 0) home", "array(0, 1) visits")
+    groups = vector_groups.dealt(placed).groupBy("list", "part", "block", "held").count().collect()
+    assert max(r["count"] for r in groups) < 700
+    size = {(r.list, r.part, r.block, r.held): r["count"] for r in groups}
+    assert sum(n * size.get((*key, False), 0) for (*key, held), n in size.items() if held) == 3000 * 3000
+    assert vector_groups.list_count(10**8) > 5 * vector_groups.list_count(10**6)
+
+
+@pytest.mark.parametrize("most", [40, 4000])
+def test_vector_groups_find_the_links_of_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(vector_groups, "TASK_VECTORS", most)
     rng = np.random.default_rng(7)
     vectors = [v for base in rng.normal(size=(120, 32)) for v in (base, base + rng.normal(size=32) * 0.15, base + rng.normal(size=32) * 0.3)]
     vectors = [[float(np.float32(x)) for x in v] for v in vectors]
