@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
+from collections.abc import Callable
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ _markup = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)/?>|<[/!?a-z][^<>]*+>", re.I | re.S)
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_hidden = re.compile(r"\shidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_hidden = re.compile(r"""(?:[^"']|"[^"]*"|'[^']*')*?\s(?:hidden(?=[\s=/]|\Z)|style\s*=\s*["'][^"']*display\s*:\s*none|aria-hidden\s*=\s*["']?true)""", re.I).match
 
 #: Elements that do not end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark meta link q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -32,20 +34,28 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SIBLINGS = {"p": "", "li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr", "th": "tr", "option": "select"}
 BOILERPLATE = frozenset("nav footer aside form button dialog menu head".split())
 CONTENT = frozenset("article main".split())
-#: Words in class, id and role that mark boilerplate and content. Names such as has-sidebar tell what else the page has.
-_bad_name = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-_good_name = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
+#: Words in class, id and role that tell where an element stands on the page, and those that tell what boilerplate it holds.
+PLACES = "banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation pagination sidebar toolbar widget"
+EXTRAS = r"ads? advert\w* comments? consent cookies? disqus gdpr newsletter notice popup promo\w* related replies share sharing social sponsor\w* subscribe"
 
-#: What a boilerplate word in the names of an element adds to the leaning of each block inside.
-NAMED = -2.0
+
+def _named(words: str) -> Callable[[str], re.Match | None]:
+    """Finds such words in names; names such as has-sidebar or comments-open tell what else the page has."""
+    return re.compile(rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:{'|'.join(words.split())})(?:$|[\s_-](?!open|closed))", re.I).search
+
+
+_place, _extra, _good_name = _named(PLACES), _named(EXTRAS), _named("article content entry main post story")
+
+#: Leanings of each block in elements with such names: a place may wrap the whole page, but not inside content.
+PLACED, NO_CONTENT = -2.0, -8.0
 #: Costs of different labels for blocks next to each other, and of one parent.
 NEAR, SAME_PARENT = 0.6, 0.8
 
 
-def blocks_of(page: str, named: float = NAMED) -> list[tuple[str, float, int]]:
+def blocks_of(page: str, placed: float = PLACED) -> list[tuple[str, float, int]]:
     """Text, leaning (above 0: content) and parent of each block, in page order.
 
-    With `named` at 0, words that mark boilerplate in the names of elements do not count.
+    With `placed` at 0, names that tell the place of an element do not count outside content.
     """
     out, text, linked, letters = [], [], 0, 0
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
@@ -56,7 +66,7 @@ def blocks_of(page: str, named: float = NAMED) -> list[tuple[str, float, int]]:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
             leaning = stack[-1][1]
-            if leaning in (0.0, named):
+            if leaning in (0.0, placed):
                 leaning += (0.5 if letters > 120 else -0.2) + 0.5 * (joined[-1] in ".!?") - 2.0 * (linked > letters / 2)
             out.append((joined, leaning, stack[-1][2]))
         text.clear()
@@ -95,15 +105,17 @@ def blocks_of(page: str, named: float = NAMED) -> list[tuple[str, float, int]]:
         elements += 1
         leaning = stack[-1][1]
         names = " ".join(a or b or c for a, b, c in _names.findall(m[4])) if m[4] else ""
-        if leaning > -8.0:  # nothing inside a boilerplate element is content
-            bad, good = named and names and _bad_name.search(names) and name not in ("html", "body"), names and _good_name.search(names)
-            if name in BOILERPLATE or name == "header" and leaning <= 0 or m[4] and _hidden.search(m[4]):
-                leaning = -8.0
-            elif name in CONTENT and (good or not bad):
+        if leaning > NO_CONTENT:  # nothing inside boilerplate is content
+            place, extra, good = (find(names) if names and name not in ("html", "body") else None for find in (_place, _extra, _good_name))
+            if name in BOILERPLATE or name == "header" and leaning <= 0 or m[4] and _hidden(m[4]):
+                leaning = NO_CONTENT
+            elif name in CONTENT and (good or not (place or extra)):
                 leaning = 4.0
-            elif bad:
-                leaning = named
-            elif good and leaning >= 0:
+            elif extra or place and leaning > 0:
+                leaning = NO_CONTENT
+            elif place:
+                leaning = placed
+            elif good:
                 leaning = max(leaning, 1.5)
         stack.append((name, leaning, elements if name not in SIBLINGS and name[0] != "h" else stack[-1][2]))
     text.append(page[at:])
@@ -123,23 +135,34 @@ def minimum_cut(leanings: list[float], edges: dict[tuple[int, int], float]) -> l
         free[a][b] = free[a].get(b, 0.0) + cost
         free[b][a] = free[b].get(a, 0.0) + cost
     while True:
-        came, queue = {n: n}, deque([n])
-        while queue and n + 1 not in came:
+        # Flows along all shortest paths at once, until no path is left.
+        depth, queue = {n: 0}, deque([n])
+        while queue:
             a = queue.popleft()
             for b, capacity in free[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
+                if capacity > 1e-9 and b not in depth:
+                    depth[b] = depth[a] + 1
                     queue.append(b)
-        if n + 1 not in came:
-            return [i in came for i in range(n)]
-        path, b = [], n + 1
-        while b != n:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(free[a][b] for a, b in path)
-        for a, b in path:
-            free[a][b] -= flow
-            free[b][a] += flow
+        if n + 1 not in depth:
+            return [i in depth for i in range(n)]
+        ahead, path = [[*others] for others in free], [n]
+        while path:
+            a = path[-1]
+            if a == n + 1:
+                steps = [*pairwise(path)]
+                flow = min(free[a][b] for a, b in steps)
+                for a, b in steps:
+                    free[a][b] -= flow
+                    free[b][a] += flow
+                del path[next(i for i, (a, b) in enumerate(steps, 1) if free[a][b] <= 1e-9) :]
+            elif not ahead[a]:
+                path.pop()
+                if path:
+                    ahead[path[-1]].pop()
+            elif free[a][b := ahead[a][-1]] > 1e-9 and depth.get(b) == depth[a] + 1:
+                path.append(b)
+            else:
+                ahead[a].pop()
 
 
 def kept_text(blocks: list[tuple[str, float, int]]) -> str:
@@ -165,9 +188,14 @@ def kept_text(blocks: list[tuple[str, float, int]]) -> str:
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by one space; empty for null, empty and text-free pages.
 
-    Where nothing is left because of the names of elements, these name the whole page, and the cut is made without them.
+    Where nothing is left, but an element named after a place, such as sidebar-layout, holds a
+    paragraph as long as those of articles, the name is that of the whole page and does not count.
     """
-    return kept_text(blocks_of(page or "")) or kept_text(blocks_of(page or "", 0.0))
+    text = kept_text(blocks_of(page or ""))
+    if text or not page:
+        return text
+    blocks = blocks_of(page, 0.0)
+    return kept_text(blocks) if any(leaning > 0.5 for _, leaning, _ in blocks) else ""
 
 
 def extracted(page: Column) -> Column:

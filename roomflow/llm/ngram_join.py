@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm.components import components
-from roomflow.llm.storage import stored
+from roomflow.llm.storage import briefly_stored, stored
 from roomflow.llm.words import NO_ID, mix, pack, read_table, slices, unpack, word_hashes
 
 #: Words of an n-gram, and the least similarity of linked texts in percent.
 WORDS, PERCENT = 5, 75
-#: N-grams that a chunk holds before the text that passes this number.
-CHUNK_GRAMS = 3_000_000
+#: N-grams that a chunk holds before the text that passes this number, and text bytes read at a time.
+CHUNK_GRAMS, READ_BYTES = 1_000_000, 1 << 20
 #: Buckets for each so many bytes of text.
 BUCKETS, BUCKETS_BYTES = 256, 8 << 30
 #: N-grams of a block that one task takes.
@@ -94,7 +94,7 @@ def _chunks(buckets: int):
         # A chunk has the number of its first row, so every row has a number of its own.
         chunk, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=READ_BYTES):
                 grams, sizes = gram_sets(batch.column("text"))
                 parts.append((batch.column("id").to_numpy(), grams, sizes))
                 held += len(grams)
@@ -272,10 +272,10 @@ def similar_texts(texts: DataFrame, id_column: str, text_column: str) -> DataFra
     rows = texts.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = BUCKETS * (1 + size // BUCKETS_BYTES)
-    chunks = stored(rows.mapInArrow(_chunks(buckets), _CHUNK_SCHEMA), "text-grams")
-    counts = chunks.where("bucket >= 0").groupBy("bucket").applyInArrow(_texts_with_gram, "chunk long, bucket int, grams binary, sizes binary")
-    answered = chunks.where("bucket < 0").unionByName(counts, allowMissingColumns=True)
-    sets = stored(answered.groupBy("chunk").applyInArrow(_ordered_sets, "id long, given long, n long, mark long, other_mark long, grams binary"), "gram-sets")
+    with briefly_stored(rows.mapInArrow(_chunks(buckets), _CHUNK_SCHEMA), "text-grams") as chunks:
+        counts = chunks.where("bucket >= 0").groupBy("bucket").applyInArrow(_texts_with_gram, "chunk long, bucket int, grams binary, sizes binary")
+        answered = chunks.where("bucket < 0").unionByName(counts, allowMissingColumns=True)
+        sets = stored(answered.groupBy("chunk").applyInArrow(_ordered_sets, "id long, given long, n long, mark long, other_mark long, grams binary"), "gram-sets")
 
     marks = ["n", "mark", "other_mark"]
     equal = sets.where("n > 0").groupBy(*marks).agg(F.min("id").alias("same"), F.count("*").alias("copies"))

@@ -20,7 +20,6 @@ from roomflow.llm.words import read_table
 KINDS = ("email", "ip", "card", "phone")
 
 _domain = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
-_local = re.compile(r"[A-Za-z0-9._%+-]+\Z").search
 #: A match that fails at the first digit of a run fails at the others too, so runs are tried once.
 _ip = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
@@ -40,8 +39,10 @@ _look = re.compile(f"[{re.escape(''.join(LOOKALIKES))}{INVISIBLE}]")
 #: A number word with the gap to a number word or lone digit after it (after "plus": to any digit), or the gap between a lone digit and a number word.
 #: A word that begins a sentence does not go on with the number before it.
 _number_word = re.compile(rf"(?<![.!?]\s)\b(?:(plus)\b(?:[\s-]+(?=[0-9]|(?:{_SPELLED})\b))?|({_SPELLED})\b(?:[\s-]+(?=(?:[0-9]|{_SPELLED})\b))?)|(?<=\b[0-9])[\s-]+(?=(?:{_SPELLED})\b)", re.I)
-_bracketed = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]").search
-_at_or_dot = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|(?<!\s)\s+(?:(at)(?=\s+(?!(?:the|a|an|this|that|your|our|my)\b)[a-z0-9-]+\s+dot\s+[a-z])|dot(?=\s+(?:[a-z]{2,}\b|[0-9])))\s+", re.I)
+_at_sign = re.compile(r"[\[({<]\s*(?:at|@|\.)\s*[\])}>]|\s@\s").search
+#: What a domain ends with where spaces stand around its dots; other words after "dot" are taken for prose.
+_ENDING = "(?:com|net|org|edu|gov|info|biz|io|ai|dev|app|eu|uk|us|ca|au|de|fr|es|nl|ch|pl|br|cn|jp|ru)\\b"
+_at_or_dot = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(?:(at|@)|(?:dot|\.))\s*[\])}>]\s*|(?<!\s)\s+(?:(at|@)(?=\s+(?!(?:the|a|an|this|that|your|our|my)\b)(?:[a-z0-9-]+(?:\s+dot\s+|\s*\.\s*))+" + _ENDING + r")|dot(?=\s+(?:[a-z]{2,}\b|[0-9]))|\.(?=\s+" + _ENDING + r"))\s+", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -62,7 +63,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
             out.append((0, start, done))
         at = text.find("@", max(at + 1, done))
     for m in _ip(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             out.append((1, *m.span()))
     for m in _card(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -110,7 +111,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     if not text.isascii():
         plain.replace(_look, lambda m: LOOKALIKES.get(m[0], ""))
     lower = plain.text.lower()
-    if "dot" in lower or _bracketed(lower):
+    if "dot" in lower or _at_sign(lower):
         plain.replace(_at_or_dot, lambda m: "@" if m[1] or m[2] else ".")
     if any(w in lower for w in SPELLED):
         plain.replace(_number_word, lambda m: SPELLED[(m[1] or m[2]).lower()] if m[1] or m[2] else "")

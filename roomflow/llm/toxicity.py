@@ -159,8 +159,9 @@ def _gathered(texts: DataFrame, wanted: np.ndarray | None = None) -> tuple[np.nd
 class ToxicityModel:
     """A grammar and the weights of its features."""
 
-    def __init__(self, grammar: Grammar, weights: np.ndarray) -> None:
-        self.grammar, self.weights = grammar, weights
+    def __init__(self, grammar: Grammar, weights: np.ndarray, both_kinds: bool) -> None:
+        #: Whether there were toxic and clean texts to learn from.
+        self.grammar, self.weights, self.both_kinds = grammar, weights, both_kinds
 
     @classmethod
     def learn(cls, texts: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str) -> ToxicityModel:
@@ -190,7 +191,7 @@ class ToxicityModel:
         rows = known.select("text", "label").mapInArrow(measured, "x array<double>, y int").collect()
         known.unpersist()
         x = np.array([r["x"] for r in rows]).reshape(len(rows), len(FEATURES))
-        return cls(grammar, fit_logistic(x, np.array([r["y"] for r in rows], float)))
+        return cls(grammar, fit_logistic(x, np.array([r["y"] for r in rows], float)), min(totals) > 0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""

@@ -28,3 +28,10 @@ def test_one_copy_stays_when_ids_repeat_or_are_missing(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_copies(spark, docs, scratch_dir).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(3, a + " more"), (None, b), (4, c), (None, None), (None, None)], key=str)
+
+
+def test_all_stay_without_labels_of_both_kinds(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "a harmless text"), (2, "another one")], "doc_id long, text string")
+    for i, labels in enumerate(([], [(1, 1, 1)], [(1, 1, 0), (2, 1, None)])):
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/{i}/labels.parquet")
+        assert corpus_pipeline.without_toxic(spark, docs, f"{scratch_dir}/{i}").count() == 2

@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roomflow.llm import language_model
-from roomflow.llm.main_text import extracted, main_text, minimum_cut
+from roomflow.llm.main_text import blocks_of, extracted, kept_text, main_text, minimum_cut
 from roomflow.llm.private_data import KINDS, find_spans, masked, plain_spans
 from roomflow.llm.toxicity import ToxicityModel, score_texts
 
@@ -26,6 +27,8 @@ DISGUISED = {
     "card 4111 1111 1111 one one one one.": ["4111 1111 1111 one one one one"],
     "call plus 1 (two one two) 555 zero one 23 today": ["plus 1 (two one two) 555 zero one 23"],
     "call +1 212 555 0123. One of us answers": ["+1 212 555 0123"],
+    "write ann @ site . org today": ["ann @ site . org"],
+    "we met at noon dot matrix printers": [],
     "look at the dot com": [],
     "one two three, at last": [],
 }
@@ -47,6 +50,11 @@ def test_plain_spans_equal_the_patterns():
         assert [s[1:] for s in found if s[0] == 1] == [m.span() for m in ip.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
 
 
+def test_numbers_of_any_length():
+    zeros = "0" * 5000
+    assert plain_spans(f"{zeros}1.2.3.{zeros}") == [(1, 0, 10006)] and plain_spans(f"{zeros}256.2.3.4") == []
+
+
 def test_masking_keeps_the_rest(spark):
     rows = spark.createDataFrame([("x@y.org, +1 (212) 555-0123, 4111 1111 1111 1111, 10.0.0.1 end",), (None,), ("",), ("4111 1111 1111 1112",)], "text string")
     assert [r[0] for r in rows.select(masked(F.col("text"))).collect()] == ["[EMAIL], [PHONE], [CARD], [IP] end", None, "", "4111 1111 1111 1112"]
@@ -83,6 +91,32 @@ def test_names_of_wrappers_do_not_lose_the_text(page):
     assert main_text("<nav><a href=/>Home</a></nav>" + page.format(f"<h1>Title</h1><p>{text}<p>{text}")).removeprefix("Title ") == f"{text} {text}"
 
 
+PARAGRAPH = "A paragraph tells at length what the page is about, with all the words that it takes to make it a long one, and then a few more."
+
+
+@pytest.mark.parametrize("name", ["newsletter", "comments", "sponsored-ad", "cookie-notice", "related", "sidebar"])
+def test_boilerplate_inside_an_article_goes(name):
+    page = f"<article><h1>Title</h1><p>{PARAGRAPH}</p><div class='{name}'><p>{PARAGRAPH.upper()}</p></div><p>{PARAGRAPH}</p></article>"
+    assert main_text(page) == f"Title {PARAGRAPH} {PARAGRAPH}"
+
+
+def test_hidden_is_an_attribute_not_a_word():
+    for start in ("<article title='A hidden gem'>", "<main class='flex hidden md:block'>", "<article data-x=\"it's hidden\">"):
+        assert main_text(f"{start}<p>{PARAGRAPH}") == PARAGRAPH
+    assert main_text(f"<article><p>{PARAGRAPH}</p><div hidden>x</div><div class=a style='color:red; display: none'>y</div>") == PARAGRAPH
+
+
+def test_pages_of_comments_or_notices_have_no_main_text():
+    assert main_text(f"<div class=comments><p>{PARAGRAPH}<p>{PARAGRAPH}</div>") == main_text(f"<div id='cookie-notice'>{PARAGRAPH}</div>") == ""
+
+
+def test_long_pages_take_little_time():
+    page = "".join(f"<div><p>{'word ' * (i % 40)}{'.' * (i % 2)}</p><a href=x>link {i}</a></div>" for i in range(6000))
+    start = time.perf_counter()
+    kept_text(blocks := blocks_of(page))
+    assert len(blocks) >= 11_000 and time.perf_counter() - start < 5
+
+
 def test_toxicity_of_texts_not_learnt_from(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in ("mora", "tilu", "sande", "korve", "belin") for b in ("s", "ta", "nor", "", "le")]
