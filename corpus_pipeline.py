@@ -19,8 +19,13 @@ from roomflow.llm.words import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Reject documents that are more likely toxic than not, judged by a model of the labelled ones."""
+    """Reject documents that are more likely toxic than not, judged by a model of the labelled ones.
+
+    Without both toxic and clean labelled documents there is nothing to judge by, and all stay.
+    """
     model = ToxicityModel.learn(docs, read_table(spark, base, "labels"), "doc_id", "text", "toxic")
+    if not model.both_kinds:
+        return docs
     score = "toxicity"
     while score in docs.columns:
         score += "_"
@@ -29,10 +34,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of exact and near copies: the one with the lowest id, or any if none has an id."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     row = "row"
     while row in docs.columns:
         row += "_"
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    # Ids that are missing or repeat cannot tell rows apart; then a copy with numbered rows is made.
+    numbered = docs.withColumn(row, F.col("doc_id")) if rows == ids else stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_texts(numbered, row, "text").select(F.col(row).alias("member"), F.col("component_id").alias("group"))
     groups = stored(groups.join(numbered.select(F.col(row).alias("member"), F.col("doc_id").alias("id")), "member"), "document-groups")
     shared = groups.where("member != group").select("group").distinct()
@@ -43,7 +50,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 def without_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Mask personal data in all texts and bring their lengths up to date; null texts stay null."""
-    changed = stored(docs.withColumn("text", masked(F.col("text"))), "masked-texts")
+    changed = docs.withColumn("text", masked(F.col("text")))
     return changed.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else changed
 
 
