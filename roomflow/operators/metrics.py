@@ -8,7 +8,7 @@ costs no more than any other key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions.parsing import money_sum
+from roomflow.functions.parsing import large_money, money, money_sum, money_total
 from roomflow.functions.time import seconds_between
 from roomflow.operators.normalize import with_present
 from roomflow.schema import ADD_PAYMENT, ADD_TO_CART, BOOKING, SEARCH, VIEW_HOTEL, WINDOW
@@ -56,6 +56,39 @@ def destination_stats(
     )
 
 
+# Sums over part of the events, which add up exactly over any number of parts.
+PARTIAL_SUMS = ("searches", "bookings", "exact", "large")
+PARTIAL_SCHEMA = "searches long, bookings long, exact decimal(28,6), large double"
+
+
+def partial_sums(counted: DataFrame, *keys: str) -> DataFrame:
+    """Searches, bookings and sales of counted events, for ``total_stats`` to add up."""
+    booked = F.col("event_type") == BOOKING
+    return counted.groupBy(*keys).agg(
+        F.count_if(F.col("event_type") == SEARCH).alias("searches"),
+        F.count_if(booked).alias("bookings"),
+        F.sum(F.when(booked, money("total_price"))).alias("exact"),
+        F.sum(F.when(booked, large_money("total_price"))).alias("large"),
+    )
+
+
+def total_stats(parts: DataFrame, names: dict[str, str | None]) -> DataFrame:
+    """Window totals from partial sums with ``time`` and ``location``.
+
+    ``names`` gives three columns (searches, bookings, sales) for each condition on
+    the parts; null as a condition takes all."""
+    columns = []
+    for three, condition in names.items():
+        total = lambda c, kept=condition: F.sum(F.when(F.expr(kept), F.col(c)) if kept else F.col(c))
+        searches, bookings, sales = three.split()
+        columns += [
+            F.coalesce(total("searches"), F.lit(0)).cast("bigint").alias(searches),
+            F.coalesce(total("bookings"), F.lit(0)).cast("bigint").alias(bookings),
+            F.coalesce(money_total(total("exact"), total("large")), F.lit(0.0)).alias(sales),
+        ]
+    return parts.groupBy("time", F.col("location").alias("destination_name")).agg(*columns)
+
+
 def daily_destination_summary(events: DataFrame) -> DataFrame:
     """Per UTC day and destination: searches, bookings, sales and distinct users."""
     kept = counted_events(events)

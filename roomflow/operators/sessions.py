@@ -115,13 +115,14 @@ def session_context(
     since the segment start).  A resetting event keeps its own context.
 
     Each value is a running maximum over the session order (of the latest
-    reset, search and view positions), so it is computed as a chunked scan: a
-    session is cut into event-time chunks of length ``chunk``, and a chunk
-    holding more than ``target_rows`` events is cut again into equal time
-    slices; each chunk's maxima are aggregated map-side, the carry from
-    earlier chunks comes from a small per-chunk table, and the running window
-    runs within a chunk only.  A very long or very busy session is thus spread
-    over many tasks.
+    reset, search and view positions), so it is computed as a parallel prefix
+    scan: a session is cut into pieces that follow each other, each piece is
+    summed up by its maxima, the maxima of earlier pieces are carried into each
+    piece, and the running window runs within a piece only.  A piece is a
+    stretch of event time of length ``chunk``; where a session has more than
+    ``target_rows`` events in one, these are dealt out in order of position,
+    about ``target_rows`` to a piece.  However many events a session holds, and
+    however densely, they are spread over many tasks.
     """
     step = parse_duration_micros(chunk)
     is_search = F.col("event_type") == SEARCH
@@ -148,28 +149,23 @@ def session_context(
         )
     )
     # One aggregate per (session, span) gives both the span's size and its
-    # maxima.  Spans above target_rows are sliced evenly in time and only their
-    # rows are aggregated again; the table of such spans is small, so joining
-    # it back is a broadcast at run time.
+    # maxima, which serve as they are for all spans of one piece.
     maxima = [F.max("_reset").alias("_c_reset"), F.max("_search").alias("_c_search"), F.max("_view").alias("_c_view")]
-    spans = marked.groupBy("session_id", "_span").agg(F.count(F.lit(1)).alias("_n"), *maxima)
-    hot = spans.where(F.col("_n") > target_rows).select(
-        "session_id", "_span", F.ceil(F.col("_n") / F.lit(target_rows)).alias("_pieces")
-    )
-    width = F.greatest(F.ceil(F.lit(step) / F.col("_pieces")), F.lit(1))
-    slice_ = F.when(F.col("_pieces").isNull(), F.lit(0)).otherwise(
-        F.floor((micros - F.col("_span") * F.lit(step)) / width).cast("bigint")
-    )
-    marked = marked.join(hot, ["session_id", "_span"], "left").withColumn(
-        "_chunk", F.col("_span") * F.lit(1 << 32) + slice_
-    )
+    span = F.col("_span") * F.lit(1 << 32)
+    spans = materialize(marked.groupBy("session_id", "_span").agg(F.count(F.lit(1)).alias("_n"), *maxima))
+    busy = spans.where(F.col("_n") > target_rows)
+    chunks = spans.where(F.col("_n") <= target_rows).select("session_id", span.alias("_chunk"), "_c_reset", "_c_search", "_c_view")
+    busy_rows = busy.agg(F.sum("_n")).first()[0]
     keys = ["session_id", "_chunk"]
-    cold_chunks = spans.where(F.col("_n") <= target_rows).select(
-        "session_id", (F.col("_span") * F.lit(1 << 32)).alias("_chunk"), "_c_reset", "_c_search", "_c_view"
-    )
-    hot_chunks = marked.where(F.col("_pieces").isNotNull()).groupBy(*keys).agg(*maxima)
-    chunks = cold_chunks.unionByName(hot_chunks)
-    marked = marked.drop("_pieces")
+    if busy_rows:
+        # Few spans can hold more than target_rows events, so their table is small.
+        busy = busy.select("session_id", "_span")
+        dealt = marked.join(busy, ["session_id", "_span"]).repartitionByRange(2 + busy_rows // target_rows, "session_id", *order)
+        dealt = materialize(dealt.withColumn("_chunk", span + F.spark_partition_id()))
+        chunks = chunks.unionByName(dealt.groupBy(*keys).agg(*maxima))
+        marked = marked.join(busy, ["session_id", "_span"], "left_anti").withColumn("_chunk", span).unionByName(dealt)
+    else:
+        marked = marked.withColumn("_chunk", span)
     earlier = Window.partitionBy("session_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         *keys,

@@ -53,6 +53,8 @@ JOBS = {
     "booked_nights_calendar": batch.booked_nights_calendar,
     "campaign_conversion": batch.campaign_conversion,
     "correct_late_stats": stream.correct_late_stats,
+    "reports_for_many_ranges": stream.reports_for_many_ranges,
+    "stream_stats_with_late": stream.stream_stats_with_late,
     "stream_to_document_store": stream.stream_to_document_store,
     "replay_to_stats": stream.replay_to_stats,
     "blanks_to_null": exports.blanks_to_null,

@@ -642,6 +642,41 @@ SELECT campaign, count(*) AS sessions, count(*) FILTER (WHERE booked) AS booked_
 FROM per_session GROUP BY campaign
 """
 
+# Totals of rows in time and of late ones, per window and destination.
+STATS_WITH_LATE_SQL = "WITH " + ASSESSED_CTE + """
+SELECT "time", location AS destination_name,
+       count(*) FILTER (WHERE accepted AND event_type = 'search') AS search_volume,
+       count(*) FILTER (WHERE accepted AND event_type = 'booking') AS bookings_volume,
+       coalesce(CAST(sum(CAST(total_price AS DECIMAL(18,6))) FILTER (WHERE accepted AND event_type = 'booking') AS DOUBLE), 0.0) AS sales_volume,
+       count(*) FILTER (WHERE NOT accepted AND event_type = 'search') AS late_searches,
+       count(*) FILTER (WHERE NOT accepted AND event_type = 'booking') AS late_bookings,
+       coalesce(CAST(sum(CAST(total_price AS DECIMAL(18,6))) FILTER (WHERE NOT accepted AND event_type = 'booking') AS DOUBLE), 0.0) AS late_sales
+FROM assessed GROUP BY "time", location
+"""
+
+# The three reports for each range from 09:30 on a day to 17:45 on the same or a later day.
+MANY_RANGES_SQL = "WITH " + PARSED_MESSAGES_CTE + f""",
+days AS (SELECT TIMESTAMP '2026-03-02' + to_days(CAST(d AS INTEGER)) AS day FROM range(10) r(d)),
+ranges AS (
+    SELECT a.day + INTERVAL '9 hours 30 minutes' AS range_start, b.day + INTERVAL '17 hours 45 minutes' AS range_end
+    FROM days a JOIN days b ON a.day <= b.day
+),
+found AS (
+    SELECT range_start, range_end, event_type, location, {STAY_DAYS} AS stay
+    FROM e JOIN ranges ON e."timestamp" BETWEEN range_start AND range_end
+    WHERE location IS NOT NULL AND event_type IN ('search', 'booking')
+),
+tops AS (
+    SELECT range_start, range_end, CASE event_type WHEN 'search' THEN 'top_search' ELSE 'top_booking' END AS report,
+           location, CAST(count(*) AS DOUBLE) AS value
+    FROM found GROUP BY range_start, range_end, event_type, location
+    QUALIFY row_number() OVER (PARTITION BY range_start, range_end, event_type ORDER BY count(*) DESC, location) = 1
+)
+SELECT * FROM tops UNION ALL
+SELECT range_start, range_end, 'average_stay', location, sum(stay) / count(*)
+FROM found WHERE event_type = 'booking' AND stay >= 0 GROUP BY range_start, range_end, location
+"""
+
 CORRECTED_STATS_SQL = "WITH " + ASSESSED_CTE + ", whole AS (" + DESTINATION_WINDOW_STATS_SQL.replace(
     "WITH " + COUNTED_CTE, ""
 ).replace("FROM counted", "FROM (SELECT * FROM assessed)") + """)
@@ -714,6 +749,8 @@ ORACLES: dict[str, str] = {
     "booked_nights_calendar": BOOKED_NIGHTS_SQL,
     "campaign_conversion": CAMPAIGNS_SQL,
     "correct_late_stats": CORRECTED_STATS_SQL,
+    "stream_stats_with_late": STATS_WITH_LATE_SQL,
+    "reports_for_many_ranges": MANY_RANGES_SQL,
     "stream_to_document_store": DOCUMENT_STORE_SQL,
     "replay_to_stats": REPLAYED_STATS_SQL,
     "blanks_to_null": FLAT_BLANKS_SQL,

@@ -7,6 +7,7 @@ production the same start functions run on the 10-minute trigger.
 
 import hashlib
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomflow.operators import changelog as cl
 from roomflow.operators import reports as rp
+from roomflow.operators import rollups
 from roomflow.operators.messages import write_quarantine
 from roomflow.operators.replay import blanks_to_null
 from roomflow.plans.batch import build_current_stats
@@ -23,7 +25,7 @@ from roomflow.schema import BOOKING, EVENT_SCHEMA, SEARCH
 from roomflow.session import new_run_dir, shared_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
 from roomflow.sources.tables import table_path
-from roomflow.streaming import jobs
+from roomflow.streaming import jobs, late
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +138,32 @@ def archive_reports(spark: SparkSession, archive: str, start=DEFAULT_START, end=
     return first
 
 
+def opening_hours(first=datetime(2026, 3, 2), days: int = 10) -> list[tuple[datetime, datetime]]:
+    """Every range from 09:30 on one of the days to 17:45 on the same or a later one."""
+    dates = [first + timedelta(days=i) for i in range(days)]
+    return [(a + timedelta(hours=9, minutes=30), b + timedelta(hours=17, minutes=45)) for a in dates for b in dates if a <= b]
+
+
+def reports_for_many_ranges(spark: SparkSession, base_dir: str, ranges=None, archive=None) -> DataFrame:
+    """Dashboard job: the three reports for each of many time ranges, from sums stored
+    beside the archive.  Raw events are read only for the hours that a range cuts."""
+    use_utc(spark)
+    archive = stored_archive(spark, base_dir, archive)
+    sums = f"{archive.rstrip('/')}-sums"
+    jobs.start_range_sums(spark, archive, f"{sums}/table", f"{sums}/checkpoint", DRAIN).awaitTermination()
+    stored = spark.read.schema(rollups.SUMS_SCHEMA).parquet(f"{sums}/table")
+    return rollups.range_reports(read_archive(spark, archive), stored, ranges or opening_hours())
+
+
+def stream_stats_with_late(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics stream that keeps late events in a table of their own; returns the
+    totals of events in time and of late ones per window and destination."""
+    run = new_run_dir(spark, "stats-with-late")
+    events = jobs.event_stream(_source(spark, base_dir), ("partition", "offset", ("timestamp", "sent_at")), jobs.STATS_FIELDS)
+    late.start_stats_with_late(events, f"{run}/stats", f"{run}/checkpoint", DRAIN).awaitTermination()
+    return late.read_totals(spark, f"{run}/stats")
+
+
 def correct_late_stats(spark: SparkSession, base_dir: str, current=None, archive=None) -> DataFrame:
     """Correction job: bring the current statistics in line with the archive, late
     events included; returns what changed.  Without paths, both tables are built first."""

@@ -8,6 +8,8 @@ is parsed once per message, against an all-text schema, and the typed fields
 are derived from that text.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,10 @@ from pyspark.sql import types as T
 from roomflow.functions.parsing import decimal_number, event_time, integer_number
 from roomflow.schema import EVENT_FIELDS
 
-# The key that marks the end of a message while it is parsed.
+# The key that marks the end of a message while it is parsed, and its value,
+# which no message can know.
 _END = "_end"
+_END_VALUE = uuid.uuid4().hex
 _ITEMS = "_items"
 _USABLE = "_usable"
 _TEXT = "_text"
@@ -63,15 +67,15 @@ def _decode(df: DataFrame, text: Column, keep, fields=EVENT_FIELDS) -> DataFrame
     cannot be pushed below; otherwise Catalyst would inline the JSON parse
     into every pushed-down predicate and parse each message many times.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"' + _END + '":"1"}]'))
-    items = F.from_json(listed, T.ArrayType(payload_schema(fields)), {"allowSingleQuotes": "false"})
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END_VALUE}"}}]'))
+    items = F.from_json(listed, T.ArrayType(payload_schema(fields)), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     kept = [F.col(k[0]).alias(k[1]) if isinstance(k, tuple) else F.col(k) for k in keep]
     decoded = df.select(*kept, text.alias(_TEXT), F.explode(F.array(items)).alias(_ITEMS))
     usable = (
         F.col(_TEXT).isNotNull()
         & F.coalesce(F.is_valid_utf8(F.col(_TEXT)), F.lit(False))
         & F.coalesce(
-            (F.size(_ITEMS) == 2) & F.get(_ITEMS, F.lit(0)).isNotNull() & (F.get(_ITEMS, F.lit(1))[_END] == "1"),
+            (F.size(_ITEMS) == 2) & F.get(_ITEMS, F.lit(0)).isNotNull() & (F.get(_ITEMS, F.lit(1))[_END] == _END_VALUE),
             F.lit(False),
         )
     )

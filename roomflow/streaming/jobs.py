@@ -12,13 +12,15 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from roomflow.operators.changelog import latest_stats
 from roomflow.operators.messages import partition_progress
 from roomflow.operators.metrics import destination_stats
 from roomflow.operators.normalize import normalize_event_types
-from roomflow.schema import EVENT_FIELDS, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
+from roomflow.operators.rollups import hour_and_day_sums
+from roomflow.schema import EVENT_FIELDS, EVENT_SCHEMA, MESSAGE_SCHEMA, TRIGGER, WATERMARK, WINDOW
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.session import materialize
 from roomflow.sources.messages import NOT_JSON, NULL_VALUE, parse_messages, with_outcome
@@ -53,15 +55,15 @@ def _trigger(writer, trigger):
     return writer.trigger(**(trigger or PROCESSING_TRIGGER))
 
 
-def _replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Write ``df`` in place of the partitions that it has rows for; others stay."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
     """Replace the ``batch_id`` partition of a table with ``df``; a retried
     batch rewrites the same partition instead of adding rows."""
-    _replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *by, "batch_id")
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, *by, "batch_id")
 
 
 def with_date(stats: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def start_destination_stats(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0 and _has_later_batches(batch.sparkSession, changelog_path):
             raise ValueError(f"{changelog_path} holds the changelog of another checkpoint; use a new folder")
-        _write_batch_partition(with_date(batch), changelog_path, batch_id, "date")
+        write_batch_partition(with_date(batch), changelog_path, batch_id, "date")
 
     writer = stats.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if query_name:
@@ -177,12 +179,28 @@ def start_current_stats(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
         touched = read_changelog(batch.sparkSession, changelog_path).where(F.col("date").isin(dates))
-        _replace_partitions(with_date(latest_stats(touched)).hint("rebalance", "date"), current_path, "date")
+        replace_partitions(with_date(latest_stats(touched)).hint("rebalance", "date"), current_path, "date")
 
     changes = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(changelog_path)
     return _trigger(changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger).start()
 
 
+def start_range_sums(spark: SparkSession, archive_path: str, sums_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Follow a raw archive and keep its sums per hour and day in step.
+
+    Each trigger looks which dates the new files hold and sums those dates anew
+    from the archive, so a retried trigger or a new checkpoint changes nothing."""
+
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        dates = [r[0] for r in batch.select(ARCHIVE_PARTITION).distinct().collect() if r[0]]
+        touched = batch.sparkSession.read.schema(schema).parquet(archive_path).where(F.col(ARCHIVE_PARTITION).isin(dates))
+        replace_partitions(hour_and_day_sums(touched).hint("rebalance", ARCHIVE_PARTITION), sums_path, ARCHIVE_PARTITION)
+
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField(ARCHIVE_PARTITION, T.DateType())])
+    files = spark.readStream.schema(schema).parquet(archive_path)
+    return _trigger(files.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def correct_current_stats(events: DataFrame, current_path: str) -> DataFrame:
     """Bring the current-statistics table in line with all ``events``, also those
     that the stream dropped as late; returns the added and changed rows.
@@ -203,7 +221,7 @@ def correct_current_stats(events: DataFrame, current_path: str) -> DataFrame:
     dates = [r["date"] for r in changed.select("date").distinct().collect()]
     if dates:
         rows = compared.where(F.col("date").isin(dates)).select(*CHANGELOG_COLUMNS, "date", "batch_id")
-        _replace_partitions(rows.hint("rebalance", "date"), current_path, "date")
+        replace_partitions(rows.hint("rebalance", "date"), current_path, "date")
     return changed.select(*CHANGELOG_COLUMNS, *[f"old_{c}" for c in totals])
 
 
@@ -246,7 +264,7 @@ def start_message_count(messages: DataFrame, counts_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         totals = batch.agg(F.count(F.lit(1)).alias("messages"), F.count_if("parsed").alias("parsed"))
-        _write_batch_partition(totals, counts_path, batch_id)
+        write_batch_partition(totals, counts_path, batch_id)
 
     writer = observed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -258,7 +276,7 @@ def start_backfill(messages: DataFrame, progress_path: str, checkpoint: str, tri
     reads only what arrived since."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(partition_progress(batch), progress_path, batch_id)
+        write_batch_partition(partition_progress(batch), progress_path, batch_id)
 
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger or {"availableNow": True}).start()

@@ -31,8 +31,10 @@ def test_large_amounts_count_in_every_sum(spark):
 def test_only_one_complete_object_is_a_message(spark):
     good = '{"timestamp": "%s", "user_id": "u"}' % TIME
     payloads = [good, good + "\n", good + " trailing", good + good, good + "," + good, good[:-1], "{'timestamp': 'x'}", "", "  ", "[]", "1", "null", "{}"]
+    # Made up: one closes the list that the parser reads it in, one holds a number that JSON lacks.
+    payloads += [good + ',{"_end":"1"}]', '{"timestamp": "%s", "price": NaN}' % TIME]
     outcomes = [r["outcome"] for r in with_outcome(messages_df(spark, payloads)).orderBy("offset").collect()]
-    assert outcomes == ["ok", "ok"] + ["not_json"] * 10 + ["bad_timestamp"]
+    assert outcomes == ["ok", "ok"] + ["not_json"] * 10 + ["bad_timestamp"] + ["not_json"] * 2
 
 
 def test_stay_date_with_a_line_break_is_unusable(spark):

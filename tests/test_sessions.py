@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from roomflow.operators import sessions
 from roomflow.schema import EVENT_SCHEMA
 
@@ -104,6 +106,27 @@ def test_funnel_and_context_match_brute_force(spark):
     assert {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in sliced} == truth_ctx
 
 
+def test_a_burst_in_one_session_is_spread_over_many_pieces(spark):
+    rng = random.Random(3)
+    kinds = ["page_view"] * 30 + ["search", "view_hotel_details", "logout"]
+    seq = []
+    for off in range(20_000):
+        kind = rng.choice(kinds)
+        seq.append((off, kind, f"L{off}" if kind == "search" else None, f"H{off}" if kind == "view_hotel_details" else None))
+    # Twenty seconds with a thousand events each, all at the same instant.
+    rows = [_event(off, "busy", kind, ts=BASE + timedelta(seconds=off // 1000), location=loc, hotel=hotel) for off, kind, loc, hotel in seq]
+    rows += [_event(20_000 + i, f"s{i}", "page_view", ts=BASE) for i in range(50)]
+    found = sessions.session_context(_df(spark, rows), target_rows=1_500)
+    # Otherwise Spark joins the tasks of so small a table again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = found.where("session_id = 'busy'").select(F.spark_partition_id().alias("task")).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = [r.task for r in sizes]
+    assert len(set(tasks)) > 4 and max(map(tasks.count, set(tasks))) < 10_000
+    truth = _brute_context(seq) | {20_000 + i: (None, None) for i in range(50)}
+    assert {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in found.collect()} == truth
+
+
 def test_cart_abandonment_uses_last_cart(spark):
     rows = [
         _event(0, "a", "add_to_cart", location="Paris"),
