@@ -3,6 +3,7 @@
     python -m roomflow list
     python -m roomflow run batch_destination_stats /data/clickstream --out /data/out/stats
     python -m roomflow run report_average_stay /data/clickstream --show 20
+    python -m roomflow publish /data/clickstream --servers broker:9092 --topic clicks
     python -m roomflow pipeline --servers broker:9092 --topic clicks --store s3://lake/clicks
 
 Run it through ``spark-submit`` to use a cluster's settings; the session is
@@ -24,6 +25,11 @@ def main(argv=None) -> int:
     run.add_argument("--format", default="parquet", help="output format for --out")
     run.add_argument("--mode", default="errorifexists", help="save mode for --out")
     run.add_argument("--show", type=int, default=20, help="rows to show without --out")
+    publish = sub.add_parser("publish", help="replay the flat export onto a Kafka topic, in order of time")
+    publish.add_argument("base_dir", help="folder holding the exports")
+    publish.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    publish.add_argument("--topic", required=True)
+    publish.add_argument("--anchor", help="time that the earliest event is moved to, as yyyy-MM-dd HH:mm:ss")
     pipe = sub.add_parser("pipeline", help="start the archive and statistics streams and wait")
     source = pipe.add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help="Kafka topic (with --servers)")
@@ -40,6 +46,9 @@ def main(argv=None) -> int:
     if args.command == "pipeline":
         return _pipeline(parser, args)
 
+    if args.command == "publish":
+        return _publish(args)
+
     from roomflow.plans.catalog import JOBS
 
     if args.command == "list":
@@ -61,6 +70,20 @@ def main(argv=None) -> int:
     return 0
 
 
+def _publish(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from roomflow.plans.common import DEFAULT_ANCHOR
+    from roomflow.plans.exports import replay_publish
+    from roomflow.session import use_utc
+    from roomflow.sources.kafka import publish_events, send_in_order
+
+    spark = use_utc(SparkSession.builder.appName("roomflow publish").getOrCreate())
+    messages = replay_publish(spark, args.base_dir, args.anchor or DEFAULT_ANCHOR)
+    send_in_order(messages, lambda block: publish_events(block, args.servers, args.topic))
+    return 0
+
+
 def _pipeline(parser, args) -> int:
     from pyspark.sql import SparkSession
 

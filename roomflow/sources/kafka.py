@@ -5,7 +5,10 @@ the readers return the standard Kafka columns (``partition``, ``offset``,
 ``timestamp``, ``value`` ...), which every message operator accepts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def kafka_options(servers: str, topic: str, starting: str = "latest", **extra) -> dict:
@@ -28,6 +31,23 @@ def kafka_backfill(spark: SparkSession, servers: str, topic: str, **extra) -> Da
     return spark.read.format("kafka").options(**opts).load()
 
 
+def send_in_order(messages: DataFrame, send: Callable[[DataFrame], None], ticks: int = 720) -> int:
+    """Send ``(tick, value)`` messages block by block of so many ticks, an hour at
+    the usual poll interval; returns the number of blocks.
+
+    A block is sent once the one before it has arrived, and in order of ticks within
+    each task, so messages of different blocks never change places, whichever
+    partitions of the topic they land in."""
+    first, last = messages.agg(F.min("tick"), F.max("tick")).first()
+    if first is None:
+        return 0
+    starts = range(first, last + 1, ticks)
+    for start in starts:
+        block = messages.where(F.col("tick").between(start, start + ticks - 1))
+        send(block.repartitionByRange("tick").sortWithinPartitions("tick"))
+    return len(starts)
+
+
 def publish_events(messages: DataFrame, servers: str, topic: str) -> None:
     """Write a ``value`` column as keyless messages to a topic."""
     (
