@@ -1,4 +1,4 @@
-"""Session analytics: context, flow classes, ordered funnels, summaries.
+"""Session analytics: context, flow classes, summaries.
 
 Sessions are the events sharing a ``session_id``; they are never derived from
 time gaps.  Within a session, events are ordered by event time, then by their
@@ -6,8 +6,7 @@ message position (partition, offset), so ties are broken the same way on
 every run.  Events without an event time have no place in that order.
 
 The flow, summary and cart queries are hash aggregates per session, combined
-map-side.  The funnel walks its steps with one aggregate-and-join round per
-step, and the context query is a chunked running scan, so no session is ever
+map-side.  The context query is a chunked running scan, so no session is ever
 gathered into a single task.
 """
 
@@ -21,7 +20,6 @@ from roomflow.schema import (
     ADD_TO_CART,
     BOOKING,
     CONTEXT_RESET_TYPES,
-    DEFAULT_FUNNEL,
     SEARCH,
     VIEW_HOTEL,
 )
@@ -205,95 +203,6 @@ def session_context(
     )
 
 
-def session_steps(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
-    """Ordered session events, narrowed to session, type, position and the
-    destination of searches, and written once to the shared checkpoint
-    folder: the funnel reads it several times without parsing again."""
-    location = F.col("location") if "location" in events.columns else F.lit(None).cast("string")
-    narrow = ordered_events(events).select(
-        "session_id",
-        "event_type",
-        _position(order).alias("pos"),
-        F.when(F.col("event_type") == SEARCH, location).alias("search_location"),
-    )
-    return materialize(narrow)
-
-
-def _reached(table: DataFrame, steps) -> list[DataFrame]:
-    """Per step k, the sessions that reach it, with the position of the
-    earliest match (``mark``).
-
-    Matching each step at its earliest occurrence after the previous one is
-    optimal, so step k is found with one aggregate (earliest position per
-    session, combined map-side) and one join against the sessions that
-    reached step k-1.  Each step's result is stored, so none is computed
-    twice.  No session is gathered into one task, and a very large
-    session is split by the adaptive skew-join handling.
-    """
-    reached, levels = None, []
-    for step in steps:
-        hits = table.where(F.col("event_type") == F.lit(step)).select("session_id", "pos")
-        if reached is not None:
-            hits = hits.join(reached, "session_id").where(F.col("pos") > F.col("mark"))
-        reached = materialize(hits.groupBy("session_id").agg(F.min("pos").alias("mark")))
-        levels.append(reached)
-    return levels
-
-
-def funnel_depths(events: DataFrame, steps=DEFAULT_FUNNEL, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
-    """Per session with at least one ordered event: ``depth``, the largest k
-    such that steps 1..k occur in that order (other events may fall between)."""
-    table = session_steps(events, order) if steps_table is None else steps_table
-    sessions = table.select("session_id").distinct()
-    deepest = None
-    for k, level in enumerate(_reached(table, steps), start=1):
-        tagged = level.select("session_id", F.lit(k).alias("depth"))
-        deepest = tagged if deepest is None else deepest.unionByName(tagged)
-    deepest = deepest.groupBy("session_id").agg(F.max("depth").alias("depth"))
-    return sessions.join(deepest, "session_id", "left").select(
-        "session_id", F.coalesce("depth", F.lit(0)).cast("int").alias("depth")
-    )
-
-
-def funnel(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
-    """Sessions per funnel depth 0..len(steps), zero counts included.
-
-    Sessions at depth k are those reaching step k less those reaching step
-    k+1, so only one count per step is needed (depth 0 starts from all
-    sessions with an ordered event)."""
-    table = session_steps(events)
-    levels = [table.select("session_id").distinct()] + _reached(table, steps)
-    sizes = None
-    for k, level in enumerate(levels):
-        size = level.agg(F.count(F.lit(1)).alias("_n")).select(F.lit(k).alias("depth"), "_n")
-        sizes = size if sizes is None else sizes.unionByName(size)
-    # At most len(steps) + 1 rows.
-    deeper = F.lead("_n", 1, 0).over(Window.orderBy("depth"))
-    return sizes.select(F.col("depth").cast("int"), (F.col("_n") - deeper).cast("bigint").alias("sessions"))
-
-
-def first_search_location(events: DataFrame, order=ORDER_COLUMNS, steps_table=None) -> DataFrame:
-    """Per session, the destination of its first search that names one."""
-    table = session_steps(events, order) if steps_table is None else steps_table
-    return (
-        table.where(F.col("search_location").isNotNull())
-        .groupBy("session_id")
-        .agg(F.min_by("search_location", "pos").alias("location"))
-    )
-
-
-def funnel_by_destination(events: DataFrame, steps=DEFAULT_FUNNEL) -> DataFrame:
-    """Funnel depth counts split by the destination a session first searched."""
-    table = session_steps(events)
-    depths = funnel_depths(events, steps, steps_table=table)
-    firsts = first_search_location(events, steps_table=table)
-    return (
-        depths.join(firsts, "session_id", "left")
-        .groupBy("location", "depth")
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
-
-
 def cart_abandonment(events: DataFrame, order=ORDER_COLUMNS) -> DataFrame:
     """Per destination of a session's last cart event: carted sessions, those
     that never booked, and the abandonment rate.

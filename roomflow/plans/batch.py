@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.operators import changelog as cl
+from roomflow.operators import funnels
 from roomflow.operators import messages as mo
 from roomflow.operators import metrics as mt
 from roomflow.operators import reports as rp
@@ -147,12 +148,12 @@ def session_flows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def funnel(spark: SparkSession, base_dir: str, steps=DEFAULT_FUNNEL) -> DataFrame:
     """Sessions per depth of the ordered booking funnel."""
-    return ss.funnel(events(spark, base_dir, fields=SESSION_FIELDS), steps)
+    return funnels.funnel(events(spark, base_dir, fields=SESSION_FIELDS), steps)
 
 
 def funnel_by_destination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funnel depth counts split by the destination a session first searched."""
-    return ss.funnel_by_destination(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
+    return funnels.funnel_by_destination(events(spark, base_dir, fields=SESSION_FIELDS + ("location",)))
 
 
 def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from roomflow.operators import sessions
+from roomflow.operators import funnels, sessions
 from roomflow.schema import EVENT_SCHEMA
 
 BASE = datetime(2026, 3, 2, 10, 0, 0)
@@ -45,7 +45,7 @@ def test_session_script(spark):
     ]
     assert ctx[1].ctx_num_guests == 2 and ctx[3].ctx_num_guests is None
     assert [tuple(r) for r in sessions.session_flows(df).collect()] == [("browse_and_book", 1)]
-    depths = {r.depth: r.sessions for r in sessions.funnel(df).collect()}
+    depths = {r.depth: r.sessions for r in funnels.funnel(df).collect()}
     assert depths == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0}
 
 
@@ -94,7 +94,7 @@ def test_funnel_and_context_match_brute_force(spark):
     # a row without event time takes no part in the order
     rows.append(_event(off, "s0", "page_view", ts=None))
     rows_df = _df(spark, rows)
-    got = {r.session_id: r.depth for r in sessions.funnel_depths(rows_df, steps).collect()}
+    got = {r.session_id: r.depth for r in funnels.funnel_depths(rows_df, steps).collect()}
     assert got == truth_depth
     ctx = {r.offset: (r.ctx_location, r.ctx_hotel_id) for r in sessions.session_context(rows_df).collect()}
     assert ctx == truth_ctx
@@ -155,5 +155,34 @@ def test_summary_and_first_search(spark):
     summary = sessions.session_summary(df).first()
     assert (summary.events, summary.searches, summary.bookings, summary.flow) == (5, 3, 1, "browse_and_book")
     assert summary.duration_seconds == 240.0
-    by_dest = [tuple(r) for r in sessions.funnel_by_destination(df).collect()]
+    by_dest = [tuple(r) for r in funnels.funnel_by_destination(df).collect()]
     assert by_dest == [("Oslo", 2, 1)]
+
+
+def test_funnel_of_a_session_spread_over_many_tasks(spark):
+    rng = random.Random(11)
+    # A type may stand for two steps.
+    steps = ("search", "add_to_cart", "search", "booking", "page_view")
+    rare = ["page_view"] * 4000 + ["search", "add_to_cart", "booking"]
+    busy = [rng.choice(rare) for _ in range(15_000)]
+    rows = [_event(i, "busy", kind, ts=BASE + timedelta(seconds=i // 5000), location=f"L{i}") for i, kind in enumerate(busy)]
+    truth = {"busy": _brute_depth(busy, steps)}
+    for s in range(400):
+        kinds = [rng.choice([*steps, "logout"]) for _ in range(rng.randint(1, 12))]
+        rows += [_event(20_000 + i, f"s{s}", kind) for i, kind in enumerate(kinds)]
+        truth[f"s{s}"] = _brute_depth(kinds, steps)
+    first = next((f"L{i}" for i, kind in enumerate(busy) if kind == "search"), None)
+    # Small batches cut sessions within a task, too.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = funnels.funnel_depths(_df(spark, rows), steps).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.session_id: r.depth for r in found} == truth
+    assert {r.location for r in found} == {first, None}
+
+
+def test_funnel_without_events_and_its_shuffles(spark):
+    assert [tuple(r) for r in funnels.funnel(_df(spark, []), ("search",)).collect()] == [(0, 0), (1, 0)]
+    plan = funnels.funnel(_df(spark, [_event(0, "s", "search")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 3
