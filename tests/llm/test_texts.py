@@ -145,3 +145,20 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(w in known for w in tokens), len(train))
         assert row.base_score == pytest.approx(base) and row.held_out == (key is None or key >= 50)
     assert sum(scored[i].score for i in range(50, 60)) > 0.6 * sum(scored[i].base_score for i in range(50, 60))
+
+
+def test_predicted_probabilities_sum_to_one():
+    rng = np.random.default_rng(5)
+    words, classes = 30, 8
+    pairs = np.sort(rng.choice(words * classes, 90, replace=False))
+    word_of, contexts, counts = np.unique(pairs // classes, return_inverse=True)[1], pairs % classes, rng.integers(1, 50, 90)
+    words = word_of.max() + 1
+    seats = language_model.sample(word_of, contexts, counts, words, classes, 1, 0)
+    totals = {"customers": np.bincount(contexts, weights=counts, minlength=classes), "known_words": words, **seats}
+    for context in range(classes):
+        # All known words and, last, an unknown one.
+        own = np.zeros(words + 1)
+        own[word_of[contexts == context]] = seats["own"][contexts == context]
+        parent = np.pad(seats["parent"], ((0, 0), (0, 1)))
+        chances = language_model.predicted(own, parent, np.arange(words + 1), np.full(words + 1, context), totals)
+        assert (chances > 0).all() and abs(chances.sum() - 1) < 1e-9
