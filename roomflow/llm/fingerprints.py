@@ -14,15 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomflow.llm.words import read_table
+from roomflow.llm.words import NO_ID, read_table
 
 #: Words of an n-gram.
 WORDS = 5
 #: Bins are chosen by so many bits of a hash; so many bits of each bin are kept.
 BIN_BITS, KEPT_BITS = 7, 8
 BINS, REST = 1 << BIN_BITS, 64 - BIN_BITS
-#: Ids in a span whose texts are brought together to find each text's successor.
-ID_SPAN = 4096
+#: Rows of a span, whose texts are brought together to find each text's successor.
+SPAN_ROWS = 4096
+#: Spans double in number as the rows do, up to this; beyond it they grow.
+MOST_SPANS = 1 << 14
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -74,25 +76,51 @@ def printed(marks: Column) -> Column:
     return F.array_join(F.transform(marks, lambda x: F.lpad(F.hex(x.cast("int")), 2, "0")), "")
 
 
+def span_of(texts: DataFrame) -> Column:
+    """The number of a row's span: stretches of ids with about equally many rows, however the ids are spread.
+
+    The bounds are approximate quantiles of all ids, found in a pass over the ids alone.
+    """
+    halvings = min(MOST_SPANS, 1 + texts.count() // SPAN_ROWS).bit_length() - 1
+    if not halvings:
+        return F.lit(0)
+    spans = 1 << halvings
+    shares = ",".join(f"{k / spans}D" for k in range(1, spans))
+    bounds = texts.agg(F.expr(f"percentile_approx(id, array({shares}), {20 * spans})")).first()[0]
+    bounds = F.expr(f"array({','.join(f'{b}L' for b in bounds)})")
+    # Bounds up to the id are counted by halving.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(halvings))])
+    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(F.get(bounds, below + step - 1) <= F.col("id"), below + step).otherwise(below))
+
+
 def with_successors(texts: DataFrame) -> DataFrame:
     """Add next_text and next_marks, those of the row with the next id; after the last comes the first.
 
-    The first row of each span of ids is also put at the end of the span before, so
-    that each span finds its successors alone.
+    Ids are whole numbers and not null; rows with the same id follow each other by a
+    hash of their texts. A single row is its own successor. The first rows of each span
+    of ids are also put at the end of the span before, so that each span finds its
+    successors alone.
     """
-    spans = texts.groupBy(F.floor(F.col("id") / ID_SPAN).alias("span")).agg(F.min("id").alias("id"))
+    texts = texts.select("id", "text", span_of(texts).alias("span"))
+    spans = texts.groupBy("span").agg(F.min("id").alias("id"))
     order = Window.orderBy("span")  # one row for each span
-    ends = spans.select("id", F.coalesce(F.lag("span").over(order), F.max("span").over(Window.partitionBy())).alias("span"))
-    copies = texts.join(F.broadcast(ends), "id").select("id", "text", "span", F.lit(1).alias("copy"))
-    both = texts.select("id", "text", F.floor(F.col("id") / ID_SPAN).alias("span"), F.lit(0).alias("copy")).union(copies)
+    ends = spans.select("id", F.coalesce(F.lag("span").over(order), F.max("span").over(Window.partitionBy())).alias("end_of"))
+    copies = texts.join(F.broadcast(ends), "id").select("id", "text", F.col("end_of").alias("span"), F.lit(1).alias("copy"))
+    both = texts.withColumn("copy", F.lit(0)).union(copies)
     marked = both.withColumn("marks", fingerprint(F.col("text")))
-    following = Window.partitionBy("span").orderBy("copy", "id")
+    following = Window.partitionBy("span").orderBy("copy", "id", F.xxhash64("text"))
     return marked.withColumns({"next_text": F.lead("text").over(following), "next_marks": F.lead("marks").over(following)}).where("copy = 0")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of every document and of the same document with its last quarter taken from the next one."""
-    texts = read_table(spark, base, "documents").select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    """Fingerprints of every document and of the same document with its last quarter taken from the next one.
+
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited
+    and near_next. A null text counts as empty, a null id comes before all others, each
+    of several equal rows has a row of its own, and an empty table gives no rows. Other
+    columns are not read.
+    """
+    texts = read_table(spark, base, "documents").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter))
@@ -101,6 +129,6 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     # A generator keeps the fingerprint of the edited text from being computed again for each use below.
     rows = rows.select("id", "n_chars", "edited_sha256", F.inline(F.array(F.struct("marks", "next_marks", "edited_marks"))))
     return rows.select(
-        F.col("id").alias("doc_id"), "n_chars", "edited_sha256", printed(F.col("marks")).alias("fingerprint"), printed(F.col("edited_marks")).alias("edited_fingerprint"),
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_chars", "edited_sha256", printed(F.col("marks")).alias("fingerprint"), printed(F.col("edited_marks")).alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"), likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )

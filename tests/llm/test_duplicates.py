@@ -1,12 +1,13 @@
 """Near duplicates of texts and vectors against brute force."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomflow.llm import ngram_join, vector_groups
+from roomflow.llm import fingerprints, ngram_join, vector_groups
 from roomflow.llm.fingerprints import fingerprint, likeness
 from roomflow.llm.vector_groups import similar_vectors
 
@@ -90,3 +91,24 @@ def test_fingerprints_estimate_similarity(spark):
     near = [r[0] for r in rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
     assert near[0] == pytest.approx(296 / 396, abs=0.15)
     assert near[1:4] == [1.0, 1.0, 0.0] and near[4] < 0.1
+
+
+@pytest.mark.parametrize("ids", [
+    [7], [], [3, 9], [None, 5, 5, -2], range(40),
+    # Far apart, with one dense stretch.
+    [k**11 for k in range(-30, 30)] + list(range(100_000, 100_040)),
+])
+def test_edited_texts_take_their_end_from_the_next_document(spark, tmp_path, monkeypatch, ids):
+    monkeypatch.setattr(fingerprints, "SPAN_ROWS", 6)
+    texts = {i: "" if k % 7 == 3 else f"é{k} " * (k % 9 + 1) for k, i in enumerate(ids)}
+    rows = [(i, texts[i] or None, "other") for i in ids]
+    spark.createDataFrame(rows, "doc_id long, text string, id string").write.parquet(f"{tmp_path}/documents.parquet")
+    order = sorted(ids, key=lambda i: (i is not None, i or 0))
+    expected = []
+    for here, after in zip(order, [*order[1:], *order[:1]], strict=True):
+        cut = len(texts[here]) // 4
+        edited = texts[here][: len(texts[here]) - cut] + texts[after][:cut]
+        expected.append((here, len(texts[here]), hashlib.sha256(edited.encode()).hexdigest()))
+    found = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted([(r.doc_id, r.n_chars, r.edited_sha256) for r in found], key=str) == sorted(expected, key=str)
+    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
