@@ -1,6 +1,6 @@
 """Message-level operators: re-sends, counts, validation and quarantine."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roomflow.sources.messages import BAD_TIMESTAMP, NOT_JSON, NULL_VALUE, OK, with_outcome
@@ -66,6 +66,16 @@ def write_quarantine(messages: DataFrame, path: str, name: str = "outcomes") ->
     return {o: int(n) for o, n in outcomes.get.items()}
 
 
+def names_any(value: str, users: list[str]) -> Column:
+    """Whether a message's bytes contain one of the user ids anywhere; false for null.
+
+    Broken messages have no fields to compare, so an id is also found inside a longer one."""
+    if not all(users):
+        raise ValueError("an empty user id is part of every message")
+    ids = F.array(*[F.lit(u.encode()) for u in users]).cast("array<binary>")
+    return F.coalesce(F.exists(ids, lambda user: F.contains(F.col(value), user)), F.lit(False))
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Every message whose outcome is not ok, with its position, send time,
     unchanged bytes and outcome."""

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomflow.operators import bookings
 from roomflow.operators import changelog as cl
 from roomflow.operators import funnels
 from roomflow.operators import messages as mo
 from roomflow.operators import metrics as mt
 from roomflow.operators import reports as rp
+from roomflow.operators import retention
 from roomflow.operators import sessions as ss
+from roomflow.operators import spellings
 from roomflow.plans.common import (
     DEFAULT_END,
     DEFAULT_START,
@@ -231,3 +234,20 @@ def booked_nights_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions, booked sessions and sales per marketing campaign."""
     return ss.campaign_conversion(events(spark, base_dir, fields=SESSION_FIELDS + ("page_url", "total_price")))
+
+
+def booking_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One line per booking for accounting, cancellations applied and re-sent messages counted once."""
+    fields = ("timestamp", "event_type", "booking_id", *bookings.LEDGER_FIELDS)
+    sent = parse_messages(messages(spark, base_dir), keep=("partition", "offset", ("timestamp", "sent_at")), fields=fields)
+    return bookings.booking_ledger(sent)
+
+
+def destination_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings that split a destination over several rows of the statistics, and the name to merge them under."""
+    return spellings.destination_spellings(events(spark, base_dir, keep=(), fields=("location",)))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of first visit, how many of its new users are active on each later day."""
+    return retention.user_retention(events(spark, base_dir, keep=(), fields=("user_id", "timestamp")))

@@ -52,6 +52,10 @@ JOBS = {
     "hotels_viewed_together": batch.hotels_viewed_together,
     "booked_nights_calendar": batch.booked_nights_calendar,
     "campaign_conversion": batch.campaign_conversion,
+    "booking_ledger": batch.booking_ledger,
+    "destination_spellings": batch.destination_spellings,
+    "user_retention": batch.user_retention,
+    "erase_users": stream.erase_users,
     "correct_late_stats": stream.correct_late_stats,
     "reports_for_many_ranges": stream.reports_for_many_ranges,
     "stream_stats_with_late": stream.stream_stats_with_late,

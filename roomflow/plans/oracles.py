@@ -700,6 +700,52 @@ GROUP BY 1, 2
 """
 
 # Job name -> statement of its result.
+# Details of each booking from the message sent first; cancellations by booking id.
+BOOKING_LEDGER_SQL = "WITH " + PARSED_MESSAGES_CTE + """,
+first_sent AS (
+    SELECT * FROM parsed WHERE event_type = 'complete_booking' AND booking_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY sent_at, "partition", "offset") = 1
+),
+cancelled AS (
+    SELECT booking_id, min("timestamp") AS cancelled_at FROM parsed
+    WHERE event_type = 'cancel_booking' AND booking_id IS NOT NULL GROUP BY booking_id
+)
+SELECT coalesce(b.booking_id, c.booking_id) AS booking_id,
+       CASE WHEN b.booking_id IS NULL THEN 'unmatched' WHEN c.booking_id IS NULL THEN 'booked' ELSE 'cancelled' END AS status,
+       user_id, hotel_id, location, check_in_date, check_out_date, total_price, "timestamp" AS booked_at, cancelled_at
+FROM first_sent b FULL JOIN cancelled c ON b.booking_id = c.booking_id
+"""
+
+SPELLINGS_SQL = "WITH " + PARSED_MESSAGES_CTE + """,
+spelt AS (SELECT location, trim(location, ' ') AS name, count(*) AS events FROM e WHERE location IS NOT NULL GROUP BY ALL),
+names AS (
+    SELECT name, lower(name) AS same FROM spelt GROUP BY name
+    QUALIFY row_number() OVER (PARTITION BY lower(name) ORDER BY sum(events) DESC, name) = 1
+)
+SELECT location, names.name AS destination, events FROM spelt JOIN names ON lower(spelt.name) = names.same
+"""
+
+RETENTION_SQL = "WITH " + PARSED_MESSAGES_CTE + """,
+active AS (SELECT DISTINCT user_id, CAST("timestamp" AS DATE) AS day FROM e WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+users AS (SELECT user_id, min(day) AS first_day FROM active GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS new_users FROM users GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS users, new_users, count(*) / new_users AS share
+FROM active JOIN users USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, new_users
+"""
+
+# Events of the ten users, and broken messages whose text has one of their names in it.
+ERASED_SQL = "WITH " + OUTCOME_CTE + """,
+flagged AS (
+    SELECT 'archive' AS store, CAST("timestamp" AS DATE) AS archive_date,
+           coalesce(regexp_full_match(user_id, 'user_000000(0[1-9]|10)'), false) AS gone FROM parsed
+    UNION ALL
+    SELECT 'quarantine', NULL, coalesce(regexp_matches(hex(value), '757365725F303030303030(303[1-9]|3130)'), false)
+    FROM outcomes WHERE outcome <> 'ok'
+)
+SELECT store, archive_date, count(*) FILTER (WHERE gone) AS removed, count(*) FILTER (WHERE NOT gone) AS remaining
+FROM flagged GROUP BY store, archive_date
+"""
+
 ORACLES: dict[str, str] = {
     "parse_messages": PARSED_MESSAGES_SQL,
     "normalize_event_types": EVENTS_PER_TYPE_SQL,
@@ -748,6 +794,10 @@ ORACLES: dict[str, str] = {
     "hotels_viewed_together": HOTELS_TOGETHER_SQL,
     "booked_nights_calendar": BOOKED_NIGHTS_SQL,
     "campaign_conversion": CAMPAIGNS_SQL,
+    "booking_ledger": BOOKING_LEDGER_SQL,
+    "destination_spellings": SPELLINGS_SQL,
+    "user_retention": RETENTION_SQL,
+    "erase_users": ERASED_SQL,
     "correct_late_stats": CORRECTED_STATS_SQL,
     "stream_stats_with_late": STATS_WITH_LATE_SQL,
     "reports_for_many_ranges": MANY_RANGES_SQL,

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 from roomflow.operators import changelog as cl
 from roomflow.operators import reports as rp
 from roomflow.operators import rollups
-from roomflow.operators.messages import write_quarantine
+from roomflow.operators.messages import names_any, write_quarantine
 from roomflow.operators.replay import blanks_to_null
 from roomflow.plans.batch import build_current_stats
 from roomflow.plans.common import DEFAULT_ANCHOR, DEFAULT_END, DEFAULT_START, MESSAGES, flat_events, messages
 from roomflow.plans.exports import publish_replay
 from roomflow.schema import BOOKING, EVENT_SCHEMA, SEARCH
-from roomflow.session import new_run_dir, shared_dir, use_utc
+from roomflow.session import delete_made, materialize, new_run_dir, shared_dir, use_utc
 from roomflow.sources.archive import archive_scan, read_archive
 from roomflow.sources.tables import table_path
 from roomflow.streaming import jobs, late
+from roomflow.streaming.compaction import CompactableArchive
 
 log = logging.getLogger(__name__)
 
@@ -275,6 +276,24 @@ def validate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "outcome string, messages long")
 
 
+def erase_users(spark: SparkSession, base_dir: str, users=tuple(f"user_{i:08}" for i in range(1, 11))) -> DataFrame:
+    """Privacy job: archive the topic, set its broken messages aside, and delete from both what names ``users``.
+
+    Returns the rows removed and remaining per store and date.  The archive stays one that the
+    stream appends to; the quarantine is written anew and its old table deleted."""
+    run, users = new_run_dir(spark, "erasure"), list(users)
+    archive = CompactableArchive(spark, f"{run}/archive")
+    archive.start(jobs.event_stream(_source(spark, base_dir)), f"{run}/checkpoint", DRAIN).awaitTermination()
+    archived = archive.erase(users).select(F.lit("archive").alias("store"), "*")
+    _, path = run_validation(spark, base_dir)
+    flagged = spark.read.parquet(path).withColumn("gone", names_any("value", users))
+    flagged.where("not gone").drop("gone").write.parquet(f"{run}/quarantine")
+    counts = flagged.agg(F.count_if("gone").alias("removed"), F.count_if(~F.col("gone")).alias("remaining"))
+    quarantined = materialize(counts.where("removed + remaining > 0").select(F.lit("quarantine").alias("store"), F.lit(None).cast("date").alias("archive_date"), "*"))
+    delete_made(spark, path)
+    return archived.unionByName(quarantined)
+
+
 def stream_console_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print each trigger's updated totals to the console; returns the
     per-trigger progress (batch, input rows, rows dropped as late)."""

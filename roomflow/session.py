@@ -42,6 +42,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run, wherever the cluster stores it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomflow.schema import EVENT_SCHEMA
+from roomflow.session import delete_made, materialize
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.streaming.jobs import replace_partitions
 from roomflow.streaming.once import last_committed, start_sinks
@@ -78,19 +79,50 @@ class CompactableArchive:
         last = last_committed(self.spark, f"{self.path}/commits/archive")
         if last == through:
             return
+        merged = self._replace(self._rows(folder, through, last), version, last, file_bytes)
+        for made in [made for made, holds in self._made.items() if holds <= through and made != f"{self.path}/{folder}"]:
+            self._delete(made)
+        self._made[f"{self.path}/{merged}"] = last
+
+    def erase(self, users: list[str], file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Forget users: merge all files into new ones without their events, and delete the old ones.
+
+        Returns the events removed and remaining per date.  Readers that are under way lose
+        their files and must start again, as nothing of the users may stay.  Only folders that
+        this object wrote are deleted; ``replaced`` lists those of earlier runs, which the
+        storage's own clean-up has to remove.  Events that the stream adds later need another call."""
+        version, folder, through = self._version()
+        last = last_committed(self.spark, f"{self.path}/commits/archive")
+        rows, gone = self._rows(folder, through, last), F.coalesce(F.col("user_id").isin(users), F.lit(False))
+        counts = materialize(rows.groupBy(ARCHIVE_PARTITION).agg(F.count_if(gone).alias("removed"), F.count_if(~gone).alias("remaining")))
+        if not counts.where("removed > 0").isEmpty():
+            merged = self._replace(rows.where(~gone), version, last, file_bytes)
+            for made in [made for made, holds in self._made.items() if holds <= last]:
+                self._delete(made)
+            self._made[f"{self.path}/{merged}"] = last
+        return counts
+
+    def replaced(self) -> list[str]:
+        """Folders, below the archive's, whose events newer folders hold by now."""
+        _, folder, through = self._version()
+        old = [f"triggers/{name}" for name in self._folders("triggers") if name.startswith("batch_id=") and int(name[9:]) <= through]
+        return old + [name for name in self._folders("") if name.startswith("merged-") and name != folder]
+
+    def _replace(self, rows: DataFrame, version: int, last: int, file_bytes: int) -> str:
+        """Write ``rows``, which stand for all triggers up to ``last``, to a new folder and switch readers to it."""
         pieces = self.files().select(F.col(ARCHIVE_PARTITION).alias("_date"), F.least("files", F.ceil(F.col("bytes") / file_bytes)).cast("int").alias("_files"))
-        rows = self._rows(folder, through, last).drop("_metadata")
-        rows = rows.join(pieces, F.col(ARCHIVE_PARTITION).eqNullSafe(F.col("_date")))
+        rows = rows.drop("_metadata").join(pieces, F.col(ARCHIVE_PARTITION).eqNullSafe(F.col("_date")))
         rows = rows.withColumn("_file", F.pmod(F.xxhash64("session_id", "timestamp"), "_files")).repartition(ARCHIVE_PARTITION, "_file")
         merged = f"merged-{uuid.uuid4().hex[:12]}"
         rows.select(*_ROWS.names).write.partitionBy(ARCHIVE_PARTITION).parquet(f"{self.path}/{merged}")
         # The one row that switches readers over.
         self.spark.createDataFrame([(version + 1, merged, last)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
-        for made in [made for made, holds in self._made.items() if holds <= through and made != f"{self.path}/{folder}"]:
-            self._delete(made)
-        self._made[f"{self.path}/{merged}"] = last
+        return merged
+
+    def _folders(self, below: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{below}")
+        return sorted(f.getPath().getName() for f in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path) if f.isDirectory())
 
     def _delete(self, folder: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        delete_made(self.spark, folder)
         del self._made[folder]
