@@ -42,7 +42,7 @@ def _power(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64; kept for the next call while short."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        steps = np.full(max(n, BLOCK_BYTES), base, np.uint64)
+        steps = np.full(-(-n >> 20) << 20, base, np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
         if len(have) <= 2 * BLOCK_BYTES:
