@@ -6,15 +6,37 @@ from pyspark.sql import functions as F
 from roomflow.sources.messages import BAD_TIMESTAMP, NOT_JSON, NULL_VALUE, OK, with_outcome
 
 
+#: Payload bytes that one task groups.
+PART_BYTES = 64 << 20
+
+
+def _by_payload(messages: DataFrame, part: dict[str, Column], whole: dict[str, Column]) -> DataFrame:
+    """Messages grouped by payload, byte for byte; null payloads are dropped.
+
+    Most payloads occur once, so a task that groups them holds nearly all that it
+    reads.  Messages are therefore dealt out by position, about ``PART_BYTES`` to a
+    task, and ``part`` sums up each payload there; then equal payloads are brought
+    together and ``whole`` sums up the parts.  A payload sent very often reaches the
+    second step as one row per task."""
+    rows = messages.where(F.col("value").isNotNull()).select("partition", "offset", "timestamp", "value")
+    size = rows.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    parts = max(messages.sparkSession.sparkContext.defaultParallelism, 1 + size // PART_BYTES)
+    dealt = F.pmod(F.xxhash64("partition", "offset", "timestamp"), F.lit(parts)).cast("int")
+    pieces = (
+        rows.withColumn("part", dealt)
+        .repartitionById(parts, F.col("part"))
+        .groupBy("part", "value")
+        .agg(*[c.alias(name) for name, c in part.items()])
+    )
+    return pieces.repartition(parts, "value").groupBy("value").agg(*[c.alias(name) for name, c in whole.items()])
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One message per distinct payload (byte for byte): the first sent, ties
     broken by partition, then offset.  Null payloads are dropped."""
-    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-    return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(first)
-        .select("first.partition", "first.offset", "first.timestamp", "value")
+    first = {"first": F.min(F.struct("timestamp", "partition", "offset"))}
+    return _by_payload(messages, first, {"first": F.min("first")}).select(
+        "first.partition", "first.offset", "first.timestamp", "value"
     )
 
 
