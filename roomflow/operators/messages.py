@@ -42,16 +42,11 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Payloads sent more than once, with copies and the send-time span."""
-    return (
-        messages.where(F.col("value").isNotNull())
-        .groupBy("value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("timestamp").alias("first_sent"),
-            F.max("timestamp").alias("last_sent"),
-        )
-        .where(F.col("copies") >= 2)
-    )
+    return _by_payload(
+        messages,
+        {"copies": F.count(F.lit(1)), "first_sent": F.min("timestamp"), "last_sent": F.max("timestamp")},
+        {"copies": F.sum("copies"), "first_sent": F.min("first_sent"), "last_sent": F.max("last_sent")},
+    ).where(F.col("copies") >= 2)
 
 
 def message_count(messages: DataFrame) -> DataFrame:

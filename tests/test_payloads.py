@@ -27,3 +27,15 @@ def test_first_copies_are_found_in_small_tasks(sent, monkeypatch):
             first[value] = min(first.get(value, (at, partition, offset)), (at, partition, offset))
     assert sorted((r.timestamp, r.partition, r.offset, bytes(r.value)) for r in found.collect()) == sorted((*k, v) for v, k in first.items())
     assert found.rdd.getNumPartitions() >= sum(len(r[3] or b"") for r in rows) // 200
+
+
+def test_copies_are_counted_in_small_tasks(sent, monkeypatch):
+    rows, frame = sent
+    monkeypatch.setattr(mo, "PART_BYTES", 200, raising=False)
+    found = mo.duplicate_messages(frame)
+    times = {}
+    for _, _, at, value in rows:
+        if value is not None:
+            times.setdefault(value, []).append(at)
+    assert {bytes(r.value): (r.copies, r.first_sent, r.last_sent) for r in found.collect()} == {v: (len(t), min(t), max(t)) for v, t in times.items() if len(t) > 1}
+    assert found.rdd.getNumPartitions() >= sum(len(r[3] or b"") for r in rows) // 200
