@@ -50,10 +50,12 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_count(messages: DataFrame) -> DataFrame:
-    """Messages, distinct non-null payloads and null payloads, in one row."""
+    """Messages, distinct non-null payloads and null payloads, in one row.
+
+    Payloads are told apart by their SHA-256 digests, which take a task far less memory."""
     return messages.agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_distinct(F.unhex(F.sha2("value", 256))).alias("distinct_values"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
     )
 

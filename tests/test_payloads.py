@@ -39,3 +39,11 @@ def test_copies_are_counted_in_small_tasks(sent, monkeypatch):
             times.setdefault(value, []).append(at)
     assert {bytes(r.value): (r.copies, r.first_sent, r.last_sent) for r in found.collect()} == {v: (len(t), min(t), max(t)) for v, t in times.items() if len(t) > 1}
     assert found.rdd.getNumPartitions() >= sum(len(r[3] or b"") for r in rows) // 200
+
+
+def test_distinct_payloads_are_counted_without_moving_them(sent, capsys):
+    counted = mo.message_count(sent[1])
+    assert tuple(counted.first()) == (902, 301, 2)
+    counted.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("sha2" in line for line in shuffles)
