@@ -10,7 +10,7 @@ folders, which count from the trigger after the compacted ones.
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -110,9 +110,13 @@ class CompactableArchive:
 
     def _replace(self, rows: DataFrame, version: int, last: int, file_bytes: int) -> str:
         """Write ``rows``, which stand for all triggers up to ``last``, to a new folder and switch readers to it."""
+        # One task for each file, so a task never reads the events of two.
         pieces = self.files().select(F.col(ARCHIVE_PARTITION).alias("_date"), F.least("files", F.ceil(F.col("bytes") / file_bytes)).cast("int").alias("_files"))
+        pieces = materialize(pieces.withColumn("_next", F.sum("_files").over(Window.orderBy("_date"))))
+        tasks = pieces.agg(F.max("_next")).first()[0] or 1
         rows = rows.drop("_metadata").join(pieces, F.col(ARCHIVE_PARTITION).eqNullSafe(F.col("_date")))
-        rows = rows.withColumn("_file", F.pmod(F.xxhash64("session_id", "timestamp"), "_files")).repartition(ARCHIVE_PARTITION, "_file")
+        file = F.col("_next") - 1 - F.pmod(F.xxhash64("session_id", "timestamp"), "_files")
+        rows = rows.withColumn("_file", file.cast("int")).repartitionById(tasks, F.col("_file"))
         merged = f"merged-{uuid.uuid4().hex[:12]}"
         rows.select(*_ROWS.names).write.partitionBy(ARCHIVE_PARTITION).parquet(f"{self.path}/{merged}")
         # The one row that switches readers over.

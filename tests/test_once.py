@@ -79,3 +79,13 @@ def test_an_archive_is_compacted_while_it_is_read_and_grows(spark, scratch_dir):
     archive.compact()
     assert totals(archive.read()) == [*expected, 99] and {r.files for r in archive.files().collect()} == {1}
     assert totals(CompactableArchive(spark, f"{scratch_dir}/archive").read()) == [*expected, 99]
+
+
+def test_no_task_merges_the_files_of_two_dates(spark, scratch_dir):
+    source, archive = f"{scratch_dir}/source", CompactableArchive(spark, f"{scratch_dir}/archive")
+    _deliver(spark, source, [_booking(day, 9, float(day)) for day in range(1, 25)], 1)
+    archive.start(_stream(spark, source), f"{scratch_dir}/checkpoint", DRAIN).awaitTermination()
+    archive.compact()
+    files = [r.name for r in archive.read().select(F.col("_metadata.file_name").alias("name")).distinct().collect()]
+    # The name of a file begins with the number of the task that wrote it.
+    assert len({name.split("-")[1] for name in files}) == 24
