@@ -1,6 +1,8 @@
 """Session settings and shared storage locations."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +50,19 @@ def delete_made(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int = 16) -> Iterator[None]:
+    """Within the block, a task that writes to at most ``folders`` partition folders keeps a
+    file open in each, where it would otherwise sort all its rows by folder in memory first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, folders)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 

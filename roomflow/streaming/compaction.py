@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomflow.schema import EVENT_SCHEMA
-from roomflow.session import delete_made, materialize
+from roomflow.session import delete_made, materialize, unsorted_writes
 from roomflow.sources.archive import ARCHIVE_PARTITION, archive_rows
 from roomflow.streaming.jobs import replace_partitions
 from roomflow.streaming.once import last_committed, start_sinks
@@ -39,7 +39,8 @@ class CompactableArchive:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             rows = archive_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            replace_partitions(rows, f"{self.path}/triggers", "batch_id", ARCHIVE_PARTITION)
+            with unsorted_writes(batch.sparkSession):
+                replace_partitions(rows, f"{self.path}/triggers", "batch_id", ARCHIVE_PARTITION)
             self._made[f"{self.path}/triggers/batch_id={batch_id}"] = batch_id
 
         return start_sinks(events, {"archive": write}, f"{self.path}/commits", checkpoint, trigger)
@@ -118,7 +119,8 @@ class CompactableArchive:
         file = F.col("_next") - 1 - F.pmod(F.xxhash64("session_id", "timestamp"), "_files")
         rows = rows.withColumn("_file", file.cast("int")).repartitionById(tasks, F.col("_file"))
         merged = f"merged-{uuid.uuid4().hex[:12]}"
-        rows.select(*_ROWS.names).write.partitionBy(ARCHIVE_PARTITION).parquet(f"{self.path}/{merged}")
+        with unsorted_writes(self.spark):
+            rows.select(*_ROWS.names).write.partitionBy(ARCHIVE_PARTITION).parquet(f"{self.path}/{merged}")
         # The one row that switches readers over.
         self.spark.createDataFrame([(version + 1, merged, last)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
         return merged

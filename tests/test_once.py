@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roomflow.operators.metrics import destination_stats
-from roomflow.streaming import jobs, once
+from roomflow.streaming import compaction, jobs, once
 from roomflow.streaming.compaction import CompactableArchive
 from tests.helpers import messages_df
 
@@ -89,3 +89,21 @@ def test_no_task_merges_the_files_of_two_dates(spark, scratch_dir):
     files = [r.name for r in archive.read().select(F.col("_metadata.file_name").alias("name")).distinct().collect()]
     # The name of a file begins with the number of the task that wrote it.
     assert len({name.split("-")[1] for name in files}) == 24
+
+
+def test_archive_files_are_written_without_a_sort(spark, scratch_dir):
+    source, archive = f"{scratch_dir}/source", CompactableArchive(spark, f"{scratch_dir}/archive")
+    _deliver(spark, source, [{**_booking(5 + i % 2, 9, float(i)), "user_id": f"user {i % 3}"} for i in range(12)], 1)
+    open_files, key = [], "spark.sql.maxConcurrentOutputFileWriters"
+    write = compaction.replace_partitions
+
+    def watched(rows, *where):
+        open_files.append(int(rows.sparkSession.conf.get(key)))
+        write(rows, *where)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(compaction, "replace_partitions", watched)
+        archive.start(_stream(spark, source), f"{scratch_dir}/checkpoint", DRAIN).awaitTermination()
+    assert open_files and min(open_files) > 0 and int(spark.conf.get(key)) == 0
+    assert sum(r.removed for r in archive.erase(["user 1"]).collect()) == 4
+    assert sorted(r.total_price for r in archive.read().collect()) == [0, 2, 3, 5, 6, 8, 9, 11]
