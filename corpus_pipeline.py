@@ -17,6 +17,9 @@ from roomflow.llm.storage import stored
 from roomflow.llm.toxicity import ToxicityModel, score_texts
 from roomflow.llm.words import read_table
 
+#: Ids of copies that are sent to every task, about 100 MB, so that no text has to move; more are joined by a shuffle.
+MOST_SENT = 4_000_000
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Reject documents that are more likely toxic than not, judged by a model of the labelled ones.
@@ -44,7 +47,9 @@ def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     groups = stored(groups.join(numbered.select(F.col(row).alias("member"), F.col("doc_id").alias("id")), "member"), "document-groups")
     shared = groups.where("member != group").select("group").distinct()
     best = groups.join(shared, "group").groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "member")).alias("best"))
-    copies = groups.join(best, "group").where("member != best.member").select(F.col("member").alias(row))
+    copies = stored(groups.join(best, "group").where("member != best.member").select(F.col("member").alias(row)), "document-copies")
+    if copies.count() <= MOST_SENT:
+        copies = F.broadcast(copies)
     return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 

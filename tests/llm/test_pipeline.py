@@ -35,3 +35,20 @@ def test_all_stay_without_labels_of_both_kinds(spark, scratch_dir):
     for i, labels in enumerate(([], [(1, 1, 1)], [(1, 1, 0), (2, 1, None)])):
         spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/{i}/labels.parquet")
         assert corpus_pipeline.without_toxic(spark, docs, f"{scratch_dir}/{i}").count() == 2
+
+
+def test_removing_copies_moves_no_text(spark, capsys):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a), (3, b)], "doc_id long, text string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    # Spark's own choice for tables that it takes for large.
+    spark.conf.set(key, -1)
+    try:
+        kept = corpus_pipeline.without_copies(spark, docs, "")
+        capsys.readouterr()
+        kept.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert {r.doc_id for r in kept.collect()} == {1, 3}
+    finally:
+        spark.conf.set(key, before)
