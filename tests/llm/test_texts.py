@@ -147,6 +147,23 @@ def test_language_model_counts_and_beats_word_frequencies(spark):
     assert sum(scored[i].score for i in range(50, 60)) > 0.6 * sum(scored[i].base_score for i in range(50, 60))
 
 
+def test_every_previous_word_is_a_context_of_its_own(spark):
+    # After a word always comes its partner; contexts that mixed several words would have to guess among partners.
+    rows = spark.createDataFrame([(i, f"left{i} right{i} " * 100) for i in range(600)], "id int, text string")
+    scored = language_model.score_texts(rows, "id", "text", F.lit(True)).agg(F.sum("score"), F.sum("n_tokens")).first()
+    assert scored[0] / scored[1] > np.log10(0.7)
+
+
+def test_pairs_of_a_frequent_word_are_shared_by_buckets():
+    rng = np.random.default_rng(5)
+    names, known = np.arange(50) * 8 + 3, np.full(50, 10)
+    known[7] = 4 * language_model.PART_TOKENS
+    tokens = rng.integers(0, 50, 5000).astype(np.uint32)
+    word, context, bucket, pair_of = language_model._pairs(tokens, names, known, 8)
+    assert (word[pair_of] == tokens).all() and (context[pair_of] == np.roll(tokens, 1)).all()
+    assert set(bucket[word != 7]) == {3} and len(set(bucket[word == 7])) == 5
+
+
 def test_predicted_probabilities_sum_to_one():
     rng = np.random.default_rng(5)
     words, classes = 30, 8
