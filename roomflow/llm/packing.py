@@ -29,8 +29,10 @@ from roomflow.llm.words import located_words, read_table, slices
 SEQUENCE, END_ID = 4096, 2
 #: Length of the hashed count vectors, and bits of the curve in each of three dimensions.
 HASHED, CURVE_BITS = 256, 10
-#: Words that a worker remembers before it starts anew.
-MOST_WORDS = 3_000_000
+#: Words that a worker remembers before it starts anew; a million take about 35 MB.
+MOST_WORDS = 1_000_000
+#: Text bytes that are tokenised at a time; the arrays for it take about 60 times as much.
+READ_BYTES = 1 << 20
 
 _word_parts = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 _FACTORS = np.random.default_rng(11).standard_normal((HASHED, 3))
@@ -129,7 +131,7 @@ def _coded(vocabulary: str):
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=READ_BYTES):
                 ids = [x + end for x in tokenizer(vocabulary).ids_of(batch.column("text"))]
                 sizes = np.array([len(x) // 2 for x in ids], np.int64)
                 factors = _FACTORS[np.frombuffer(b"".join(ids), "<u2") * np.int64(40503) % 65521 % HASHED]

@@ -12,12 +12,15 @@ import re
 from bisect import bisect_right
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.llm.words import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: Texts that are masked at a time.
+MASKED_TEXTS = 256
 
 _domain = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
 #: A match that fails at the first digit of a run fails at the others too, so runs are tried once.
@@ -151,8 +154,8 @@ def private_spans(text: Column) -> Column:
 def masked(text: Column) -> Column:
     """The text with personal data replaced by its kind in brackets, such as [EMAIL]; null stays null."""
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
         def one(text: str | None) -> str | None:
             parts, at = [], 0
             for kind, start, end, _ in find_spans(text):
@@ -161,7 +164,9 @@ def masked(text: Column) -> Column:
                 at = max(at, end)
             return "".join([*parts, text[at:]]) if parts else text
 
-        return texts.map(one, na_action="ignore")
+        # Few texts at a time, as strings of a whole batch take several times its memory.
+        parts = [pa.array([one(t) for t in texts[i : i + MASKED_TEXTS].to_pylist()], pa.string()) for i in range(0, len(texts), MASKED_TEXTS)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return mask(text)
 

@@ -26,6 +26,8 @@ MOST_LABELLED = 12_000
 STEM_BYTES = (4, 5, 6, 7, 8, 10)
 #: Toxic texts that a stem must occur in, and the least log-odds of one that counts.
 LEAST_TEXTS, LEAST_ODDS = 3, 1.2
+#: Text bytes whose stems are held at a time; the arrays for it take about 60 times as much.
+READ_BYTES = 1 << 20
 
 #: Words of English, German, French and Spanish for each symbol.
 THREATS = "kill hurt beat destroy shoot stab burn töten umbringen schlagen tuer frapper brûler matar golpear quemar"
@@ -140,7 +142,7 @@ def _distinct_stems(batch: pa.RecordBatch) -> np.ndarray:
 def _stem_counts(wanted: np.ndarray | None):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole):
+            for batch in slices(whole, most=READ_BYTES):
                 found = _distinct_stems(batch)
                 keys, counts = np.unique(found if wanted is None else found[np.isin(found, wanted)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([pack(keys)]), pa.array([pack(counts.astype(np.uint32))])], ["keys", "counts"])
@@ -184,7 +186,7 @@ class ToxicityModel:
 
         def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                for batch in slices(whole):
+                for batch in slices(whole, most=READ_BYTES):
                     y = batch.column("label").to_numpy()
                     yield pa.RecordBatch.from_arrays([pa.array(list(grammar.features(batch.column("text"), y))), pa.array(y)], ["x", "y"])
 
@@ -209,7 +211,7 @@ def score_texts(texts: DataFrame, model: ToxicityModel, text_column: str, score_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, text_column):
+            for batch in slices(whole, text_column, READ_BYTES):
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch.column(text_column)))], [*batch.schema.names, score_column])
 
     return texts.mapInArrow(score, texts.withColumn(score_column, F.lit(0.0)).schema)

@@ -1,8 +1,12 @@
 """The corpus pipeline over a small invented corpus with extra columns."""
 
+import os
 import random
 
 import corpus_pipeline
+import pyarrow as pa
+
+from roomflow.llm import packing, toxicity
 
 
 def test_stages_keep_clean_documents_and_columns(spark, scratch_dir):
@@ -52,3 +56,12 @@ def test_removing_copies_moves_no_text(spark, capsys):
         assert {r.doc_id for r in kept.collect()} == {1, 3}
     finally:
         spark.conf.set(key, before)
+
+
+def test_stages_hold_a_megabyte_of_text_at_a_time():
+    # Many columns of numbers are made for each byte of text, in every worker at once.
+    texts = pa.record_batch({"id": list(range(40)), "text": ["red fish swims by " * 5000] * 40})
+    counted = list(toxicity._stem_counts(None)(iter([texts])))
+    coded = list(packing._coded(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))(iter([texts])))
+    assert len(counted) >= 3 and len(coded) >= 3 and max(b.num_rows for b in coded) * 90_000 <= (1 << 20) + 90_000
+    assert [i for b in coded for i in b.column("id").to_pylist()] == list(range(40))
